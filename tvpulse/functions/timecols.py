@@ -37,3 +37,12 @@ def utc_minute(ts: Column) -> Column:
 def day_start(day: Column) -> Column:
     """Midnight UTC of a date, as an instant."""
     return F.timestamp_micros(F.unix_date(day).cast("bigint") * F.lit(DAY_US))
+
+
+def utc_instant(text: str) -> Column:
+    """Literal instant for a ``YYYY-MM-DD[ HH:MM[:SS]]`` text read as UTC."""
+    from datetime import datetime, timezone
+
+    moment = datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
+    micros = int(moment.timestamp()) * 1_000_000 + moment.microsecond
+    return F.timestamp_micros(F.lit(micros))

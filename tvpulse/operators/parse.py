@@ -189,11 +189,13 @@ def resolve_field(name: str) -> Column:
     return P.field_with_fallback(F.col("top"), F.col("nested"), name)
 
 
-def wide_from_parsed(parsed: DataFrame, fields: Sequence[str], ranges: RangeTable | None) -> DataFrame:
+def wide_from_parsed(
+    parsed: DataFrame, fields: Sequence[str], ranges: RangeTable | None, carry: Sequence[str] = ()
+) -> DataFrame:
     """Project a parsed frame to ``fields`` then ``partition, offset, eventtime``.
 
-    Adds ``status`` after the bus columns; callers drop it when they need the
-    plain wide table.
+    Adds ``status`` and ``topic`` after the bus columns, then the parsed
+    columns named in ``carry``; callers drop them for the plain wide table.
     """
     if any(f in PLACE_COLUMNS for f in fields):
         if ranges is None:
@@ -208,9 +210,10 @@ def wide_from_parsed(parsed: DataFrame, fields: Sequence[str], ranges: RangeTabl
         F.col("timestamp").alias("eventtime"),
         "status",
         "topic",
+        *carry,
     )
-    return _barrier(staged, ("partition", "offset", "eventtime", "topic"), (*fields, "status")).select(
-        *fields, "partition", "offset", "eventtime", "status", "topic"
+    return _barrier(staged, ("partition", "offset", "eventtime", "topic"), (*fields, "status", *carry)).select(
+        *fields, "partition", "offset", "eventtime", "status", "topic", *carry
     )
 
 
@@ -219,17 +222,18 @@ def wide_events(
     ranges: RangeTable | None,
     fields: Sequence[str] = DEFAULT_FIELDS,
     keep_status: bool = False,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """The configured wide event table, one row per bus record.
 
-    With ``keep_status`` the frame also carries ``status`` and ``topic`` for
-    downstream filters and audits.
+    With ``keep_status`` the frame also carries ``status`` and ``topic`` (and
+    the parsed columns named in ``carry``) for downstream filters and audits.
     """
     check_fields(fields)
-    wide = wide_from_parsed(parse_envelopes(envelopes, fields), fields, ranges)
+    wide = wide_from_parsed(parse_envelopes(envelopes, fields), fields, ranges, carry)
     if keep_status:
         return wide
-    return wide.drop("status", "topic")
+    return wide.drop("status", "topic", *carry)
 
 
 def check_fields(fields: Sequence[str]) -> None:
