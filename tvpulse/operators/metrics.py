@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 
 from tvpulse.functions.timecols import utc_date, utc_hour, utc_instant
 
-OK = F.col("status") == "ok"
+
+
+def _ok() -> Column:
+    """Rows that parsed cleanly."""
+    return F.col("status") == "ok"
 
 
 def _windowed(df: DataFrame, ts: str, size: str, slide: str | None, keys: list[str]) -> DataFrame:
@@ -43,7 +47,7 @@ def geo_distribution(wide: DataFrame) -> DataFrame:
 def behaviour_counts(wide: DataFrame) -> DataFrame:
     """Good rows per app and event type in one-minute windows."""
     keys = ["appkey", "ltype"]
-    counted = _windowed(wide.where(OK), "eventtime", "1 minute", None, keys).count()
+    counted = _windowed(wide.where(_ok()), "eventtime", "1 minute", None, keys).count()
     return _flat(counted, keys, "count")
 
 
@@ -54,7 +58,7 @@ def entrance_views(wide: DataFrame, field: str = "entrance", predicate: Column |
     events (default: ``ltype = 'view'``).
     """
     pred = predicate if predicate is not None else F.col("ltype") == "view"
-    rows = wide.where(OK & pred).select("eventtime", F.col(field).alias("entrance"))
+    rows = wide.where(_ok() & pred).select("eventtime", F.col(field).alias("entrance"))
     counted = _windowed(rows, "eventtime", "5 minutes", None, ["entrance"]).agg(F.count(F.lit(1)).alias("views"))
     return _flat(counted, ["entrance"], "views")
 
@@ -81,7 +85,7 @@ def app_minute_dense(wide: DataFrame, start: str, end: str) -> DataFrame:
     to the sparse counts, so no cross join is needed.
     """
     lo, hi = utc_instant(start), utc_instant(end)
-    rows = wide.where(OK & (F.col("eventtime") >= lo) & (F.col("eventtime") < hi))
+    rows = wide.where(_ok() & (F.col("eventtime") >= lo) & (F.col("eventtime") < hi))
     counts = _windowed(rows, "eventtime", "1 minute", None, ["appkey"]).count().select(
         F.col("w.start").alias("minute"), "appkey", "count"
     )
@@ -103,7 +107,7 @@ def moving_average(dense: DataFrame, minutes: int = 5) -> DataFrame:
 
 def geo_rollup_hourly(wide: DataFrame) -> DataFrame:
     """Hourly good rows by country, province and city with every subtotal."""
-    rows = wide.where(OK).select(utc_hour(F.col("eventtime")).alias("hour_start"), "country", "province", "city")
+    rows = wide.where(_ok()).select(utc_hour(F.col("eventtime")).alias("hour_start"), "country", "province", "city")
     rolled = rows.rollup("hour_start", "country", "province", "city").agg(
         F.count(F.lit(1)).alias("rows"),
         F.grouping("hour_start").alias("g_h"),
@@ -116,7 +120,7 @@ def geo_rollup_hourly(wide: DataFrame) -> DataFrame:
 
 def isp_share_hourly(wide: DataFrame) -> DataFrame:
     """Each ISP's share of the good rows of every hour."""
-    rows = wide.where(OK).select(utc_hour(F.col("eventtime")).alias("hour_start"), "isp")
+    rows = wide.where(_ok()).select(utc_hour(F.col("eventtime")).alias("hour_start"), "isp")
     counted = rows.groupBy("hour_start", "isp").agg(F.count(F.lit(1)).alias("rows"))
     hour = Window.partitionBy("hour_start")
     return counted.withColumn("share", F.col("rows") / F.sum("rows").over(hour))
@@ -124,7 +128,7 @@ def isp_share_hourly(wide: DataFrame) -> DataFrame:
 
 def top_cities_per_app(wide: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` cities sending most good rows per app and day."""
-    rows = wide.where(OK).select(utc_date(F.col("eventtime")).alias("day"), "appkey", "province", "city")
+    rows = wide.where(_ok()).select(utc_date(F.col("eventtime")).alias("day"), "appkey", "province", "city")
     counted = rows.groupBy("day", "appkey", "province", "city").agg(F.count(F.lit(1)).alias("rows"))
     order = Window.partitionBy("day", "appkey").orderBy(F.desc("rows"), "province", "city")
     ranked = counted.withColumn("rank", F.row_number().over(order))
@@ -133,7 +137,7 @@ def top_cities_per_app(wide: DataFrame, k: int = 5) -> DataFrame:
 
 def ltype_mix_daily(wide: DataFrame) -> DataFrame:
     """Event type counts per app and day, with their share of the app's day."""
-    rows = wide.where(OK).select(utc_date(F.col("eventtime")).alias("day"), "appkey", "ltype")
+    rows = wide.where(_ok()).select(utc_date(F.col("eventtime")).alias("day"), "appkey", "ltype")
     counted = rows.groupBy("day", "appkey", "ltype").agg(F.count(F.lit(1)).alias("rows"))
     app_day = Window.partitionBy("day", "appkey")
     return counted.withColumn("share", F.col("rows") / F.sum("rows").over(app_day))
