@@ -122,7 +122,7 @@ def realtime_active_job(spark: SparkSession, base: str) -> DataFrame:
     cfg = load_config(T.read_table(spark, base, T.CONFIGS), MAIN_JOB)
     fmt = get_format(cfg.formator)
     rt = ranges(spark, base)
-    wide = fmt(_records(spark, base, cfg.topics), rt, cfg.fields).withWatermark("eventtime", S.WATERMARK)
+    wide = fmt(S.with_watermark(_records(spark, base, cfg.topics)), rt, cfg.fields)
     counts = metrics.active_by_app(wide)
     work = new_workdir(spark, "realtime_active_job")
     S.run_available(counts, f"{work}/checkpoint", "append", batch_fn=S.batch_folder_writer(f"{work}/out", 20))
@@ -132,8 +132,8 @@ def realtime_active_job(spark: SparkSession, base: str) -> DataFrame:
 def _upsert_job(spark: SparkSession, base: str, name: str, table, count_fn) -> DataFrame:
     cfg = load_config(T.read_table(spark, base, T.CONFIGS), MAIN_JOB)
     fmt = get_format(cfg.formator)
-    wide = fmt(_records(spark, base, cfg.topics), ranges(spark, base), cfg.fields)
-    counts = count_fn(wide.withWatermark("eventtime", S.WATERMARK))
+    wide = fmt(S.with_watermark(_records(spark, base, cfg.topics)), ranges(spark, base), cfg.fields)
+    counts = count_fn(wide)
     work = new_workdir(spark, name)
     S.run_available(counts, f"{work}/checkpoint", "update", batch_fn=S.upsert_writer(table))
     return table.read()

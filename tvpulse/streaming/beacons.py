@@ -73,9 +73,19 @@ def wide_stream(
     fields: Sequence[str] = DEFAULT_FIELDS,
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Parsed, located wide events with ``status`` and a watermark on ``eventtime``."""
-    wide = wide_events(records, ranges, fields, keep_status=True, carry=carry)
-    return wide.withWatermark("eventtime", WATERMARK)
+    """Parsed, located wide events with ``status`` and a watermark on ``eventtime``.
+
+    The watermark is declared on the raw records, below the parse, so every
+    record advances it. Declared on the wide table, Spark would push
+    filters such as ``status = 'ok'`` below it and track only the rows that
+    pass them.
+    """
+    return wide_events(with_watermark(records), ranges, fields, keep_status=True, carry=carry)
+
+
+def with_watermark(records: DataFrame) -> DataFrame:
+    """Records with the one-minute watermark on their bus time."""
+    return records.withWatermark("timestamp", WATERMARK)
 
 
 def run_available(
