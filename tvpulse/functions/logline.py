@@ -83,10 +83,19 @@ def query_valid(query: Column) -> Column:
     return query.rlike(_VALID_QUERY)
 
 
-def query_param(query: Column, key: str) -> Column:
-    """Value of the last ``key=`` token, cut at its next '='; NULL if absent."""
-    pattern = rf"(?:\A|&){key}=([^&=]*)"
-    return F.try_element_at(F.regexp_extract_all(query, F.lit(pattern), 1), F.lit(-1))
+def query_tokens(query: Column, keys: tuple[str, ...] = QUERY_KEYS) -> Column:
+    """``key=value`` tokens of the wanted keys, in order, values cut at their next '='.
+
+    One regex pass over the query, however many keys are wanted.
+    """
+    pattern = rf"(?:\A|&)((?:{'|'.join(keys)})=[^&=]*)"
+    return F.regexp_extract_all(query, F.lit(pattern), 1)
+
+
+def query_param(tokens: Column, key: str) -> Column:
+    """Value of the last ``key=`` token of :func:`query_tokens`; NULL if absent."""
+    last = F.try_element_at(F.filter(tokens, lambda t: F.startswith(t, F.lit(key + "="))), F.lit(-1))
+    return F.substr(last, F.lit(len(key) + 2))
 
 
 def form_decode(text: Column) -> Column:

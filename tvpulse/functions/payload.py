@@ -62,7 +62,7 @@ def time_minute(itime: Column) -> Column:
 
 def client_time(itime: Column) -> Column:
     """The client ``itime`` text read as a UTC timestamp; NULL when not a valid one."""
-    part = [F.regexp_extract(itime, _ITIME, i) for i in range(1, 7)]
+    part = [F.get(F.split(itime, "[- :]"), i) for i in range(6)]
     second = part[5].try_cast("decimal(16,6)")
     ts = F.try_make_timestamp(
         part[0].try_cast("int"),

@@ -72,11 +72,16 @@ def log_parts(envelopes: DataFrame) -> DataFrame:
 
 def with_params(df: DataFrame) -> DataFrame:
     """Adds ``ip_num``, ``valid`` and one ``q_<key>`` column per known parameter."""
-    valid = L.query_valid(F.col("query"))
+    staged = df.select(
+        "*",
+        L.ip_to_long(F.col("ip")).alias("ip_num"),
+        L.query_valid(F.col("query")).alias("valid"),
+        L.query_tokens(F.col("query")).alias("__tokens"),
+    )
     params = [
-        F.when(valid, L.query_param(F.col("query"), k)).alias("q_" + k) for k in L.QUERY_KEYS
+        F.when(F.col("valid"), L.query_param(F.col("__tokens"), k)).alias("q_" + k) for k in L.QUERY_KEYS
     ]
-    return df.select("*", L.ip_to_long(F.col("ip")).alias("ip_num"), valid.alias("valid"), *params)
+    return staged.select(*df.columns, "ip_num", "valid", *params)
 
 
 def with_payload(df: DataFrame) -> DataFrame:

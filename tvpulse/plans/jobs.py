@@ -53,7 +53,7 @@ def ranges(spark: SparkSession, base: str) -> RangeTable:
 
 
 def envelopes(spark: SparkSession, base: str) -> DataFrame:
-    return T.read_envelopes(spark, base)
+    return T.spread(T.read_envelopes(spark, base))
 
 
 def wide(spark: SparkSession, base: str) -> DataFrame:

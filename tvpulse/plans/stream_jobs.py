@@ -28,7 +28,8 @@ ENVELOPE_FILE = f"{T.ENVELOPES}.parquet"
 
 
 def _records(spark: SparkSession, base: str, topics=None) -> DataFrame:
-    return S.file_stream(spark, base, ENVELOPE_FILE, topics)
+    slots = spark.sparkContext.defaultParallelism
+    return S.file_stream(spark, base, ENVELOPE_FILE, topics, min_partitions=slots)
 
 
 def _read(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
@@ -155,7 +156,7 @@ def stream_resume(spark: SparkSession, base: str) -> DataFrame:
     rt = ranges(spark, base)
     for write_half in halves:
         write_half()
-        records = S.file_stream(spark, f"{work}/source")
+        records = S.file_stream(spark, f"{work}/source", min_partitions=spark.sparkContext.defaultParallelism)
         counts = S.active_counts_stream(S.wide_stream(records, rt))
         S.run_available(counts, f"{work}/checkpoint", "update", batch_fn=S.upsert_writer(table))
     return table.read()
@@ -168,7 +169,7 @@ def stream_parse_rejects(spark: SparkSession, base: str) -> DataFrame:
     rt = ranges(spark, base)
     for write_half in halves:
         write_half()
-        wide = S.wide_stream(S.file_stream(spark, f"{work}/source"), rt, carry=("line",))
+        wide = S.wide_stream(S.file_stream(spark, f"{work}/source", min_partitions=spark.sparkContext.defaultParallelism), rt, carry=("line",))
         counts = [F.count_if(F.col("status") == s).alias(s) for s in STATUSES if s != "ok"]
         rejects = wide.where(F.col("status") != "ok").observe("rejects_by_status", *counts)
         rejects = rejects.select("topic", "partition", "offset", F.col("line").alias("value"), "status")
@@ -187,7 +188,7 @@ def stream_wide_events_landing(spark: SparkSession, base: str) -> DataFrame:
 
     for write_half in halves:
         write_half()
-        wide = S.wide_stream(S.file_stream(spark, f"{work}/source"), rt, carry=("line",))
+        wide = S.wide_stream(S.file_stream(spark, f"{work}/source", min_partitions=spark.sparkContext.defaultParallelism), rt, carry=("line",))
         S.run_available(wide, f"{work}/checkpoint", "append", batch_fn=land)
     landed = read_landed(spark, f"{work}/wide", batched=True)
     return landed.select(*DEFAULT_FIELDS, "partition", "offset", "eventtime", "event_date")

@@ -48,3 +48,16 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 def read_envelopes(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(table_path(base, ENVELOPES))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than task slots over all slots.
+
+    Parsing costs far more CPU per byte than reading, and a small file of a
+    single row group is read by one task. Large inputs already have many
+    more splits than slots and are returned unchanged, without a shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)

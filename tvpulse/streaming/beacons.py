@@ -31,6 +31,7 @@ def bus_stream(
     group_id: str | None = None,
     starting: str = "latest",
     max_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Subscribe to ``topics`` on the bus; the consumer group id is used as prefix."""
     reader = (
@@ -43,6 +44,8 @@ def bus_stream(
         reader = reader.option("groupIdPrefix", group_id)
     if max_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     return reader.load()
 
 
@@ -52,11 +55,15 @@ def file_stream(
     name_glob: str = "*.parquet",
     topics: Sequence[str] | None = None,
     max_files: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Envelope records from Parquet files arriving in ``folder``.
 
     Files are taken oldest first; ``max_files`` caps files per micro-batch.
-    Only records of ``topics`` are kept when given.
+    Only records of ``topics`` are kept when given. ``min_partitions``
+    spreads each micro-batch over that many tasks before parsing, for feeds
+    that arrive as few, large files (the bus source's ``minPartitions``
+    plays the same role).
     """
     reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("pathGlobFilter", name_glob)
     if max_files:
@@ -64,6 +71,8 @@ def file_stream(
     df = reader.parquet(folder)
     if topics is not None:
         df = df.where(F.col("topic").isin(*topics))
+    if min_partitions:
+        df = df.repartition(min_partitions)
     return df
 
 
