@@ -330,3 +330,19 @@ def test_sketches_within_bounds(case):
             ranks = [i + 1 for i, v in enumerate(vals) if v == pytest.approx(r[col], abs=1e-6)]
             lo, hi = int(q * len(vals) - 0.01 * len(vals)) - 1, int(q * len(vals) + 0.01 * len(vals)) + 2
             assert any(lo <= k <= hi for k in ranks), (r["appkey"], col)
+
+
+def test_added_daily_mixes(case):
+    spark, base, rows, _ = case
+    good = ok_rows(rows)
+    net = Counter((day_of(r["ts"]), r["appkey"], r["net"]) for r in good)
+    app_day = Counter((day_of(r["ts"]), r["appkey"]) for r in good)
+    got = {(r["day"], r["appkey"], r["net"]): (r["rows"], r["share"]) for r in run(spark, base, "net_mix_daily")}
+    assert got.keys() == net.keys()
+    for k, (n, share) in got.items():
+        assert n == net[k] and share == pytest.approx(n / app_day[k[:2]])
+    ver = defaultdict(set)
+    for r in device_rows(rows):
+        ver[(day_of(r["ts"]), r["ver"])].add(r["uuid"])
+    got = keyed(run(spark, base, "version_adoption_daily"), ["day", "ver"], "users")
+    assert got == {k: len(v) for k, v in ver.items()}

@@ -141,3 +141,11 @@ def ltype_mix_daily(wide: DataFrame) -> DataFrame:
     counted = rows.groupBy("day", "appkey", "ltype").agg(F.count(F.lit(1)).alias("rows"))
     app_day = Window.partitionBy("day", "appkey")
     return counted.withColumn("share", F.col("rows") / F.sum("rows").over(app_day))
+
+
+def net_mix_daily(wide: DataFrame) -> DataFrame:
+    """Good rows per network type, app and day, with their share of the app's day."""
+    rows = wide.where(_ok()).select(utc_date(F.col("eventtime")).alias("day"), "appkey", "net")
+    counted = rows.groupBy("day", "appkey", "net").agg(F.count(F.lit(1)).alias("rows"))
+    app_day = Window.partitionBy("day", "appkey")
+    return counted.withColumn("share", F.col("rows") / F.sum("rows").over(app_day))

@@ -56,6 +56,12 @@ def entrance_users(wide: DataFrame) -> DataFrame:
     return rows.groupBy("day", "entrance").agg(F.count_distinct("uuid").alias("users"))
 
 
+def version_adoption_daily(wide: DataFrame) -> DataFrame:
+    """Distinct devices per client version and UTC day."""
+    rows = device_rows(wide).select(utc_date(F.col("eventtime")).alias("day"), "ver", "uuid")
+    return rows.groupBy("day", "ver").agg(F.count_distinct("uuid").alias("users"))
+
+
 def _device_days(wide: DataFrame) -> DataFrame:
     """One row per app, device and UTC day with activity."""
     rows = device_rows(wide).select("appkey", "uuid", utc_date(F.col("eventtime")).alias("day"))

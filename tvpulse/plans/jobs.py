@@ -244,6 +244,10 @@ def ltype_mix_daily(spark: SparkSession, base: str) -> DataFrame:
     return metrics.ltype_mix_daily(wide(spark, base))
 
 
+def net_mix_daily(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.net_mix_daily(wide(spark, base))
+
+
 def sql_over_events(spark: SparkSession, base: str) -> DataFrame:
     """The wide table as the SQL view ``heart`` and the distinct-device estimate over it."""
     wide(spark, base).drop("status", "topic").createOrReplaceTempView("heart")
@@ -297,6 +301,10 @@ def entrance_users(spark: SparkSession, base: str) -> DataFrame:
     return users.entrance_users(wide(spark, base))
 
 
+def version_adoption_daily(spark: SparkSession, base: str) -> DataFrame:
+    return users.version_adoption_daily(wide(spark, base))
+
+
 def approx_users_by_app_daily(spark: SparkSession, base: str) -> DataFrame:
     return users.approx_users_by_app_daily(wide(spark, base))
 
