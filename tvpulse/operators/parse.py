@@ -228,14 +228,20 @@ def wide_events(
     fields: Sequence[str] = DEFAULT_FIELDS,
     keep_status: bool = False,
     carry: Sequence[str] = (),
+    status_fields: Sequence[str] | None = None,
 ) -> DataFrame:
     """The configured wide event table, one row per bus record.
 
     With ``keep_status`` the frame also carries ``status`` and ``topic`` (and
     the parsed columns named in ``carry``) for downstream filters and audits.
+    ``status_fields`` judges records against another field list than the one
+    projected, so a query can resolve only the fields it reads while rows
+    keep the status of the full job configuration; the IP range join then
+    runs only when a place field is projected.
     """
     check_fields(fields)
-    wide = wide_from_parsed(parse_envelopes(envelopes, fields), fields, ranges, carry)
+    judged = parse_envelopes(envelopes, status_fields if status_fields is not None else fields)
+    wide = wide_from_parsed(judged, fields, ranges, carry)
     if keep_status:
         return wide
     return wide.drop("status", "topic", *carry)

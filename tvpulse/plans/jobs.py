@@ -56,9 +56,14 @@ def envelopes(spark: SparkSession, base: str) -> DataFrame:
     return T.spread(T.read_envelopes(spark, base))
 
 
-def wide(spark: SparkSession, base: str) -> DataFrame:
-    """Wide events of the main field list, with ``status`` and ``topic``."""
-    return build_wide_events(envelopes(spark, base), ranges(spark, base), keep_status=True)
+def wide(spark: SparkSession, base: str, fields: tuple[str, ...] = DEFAULT_FIELDS) -> DataFrame:
+    """Wide events with ``status`` and ``topic``, resolving only ``fields``.
+
+    Status always follows the main job's field list.
+    """
+    return build_wide_events(
+        envelopes(spark, base), ranges(spark, base), fields, keep_status=True, status_fields=DEFAULT_FIELDS
+    )
 
 
 def parsed(spark: SparkSession, base: str) -> DataFrame:
@@ -197,23 +202,23 @@ def config_audit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def active_by_app(spark: SparkSession, base: str) -> DataFrame:
-    return metrics.active_by_app(wide(spark, base))
+    return metrics.active_by_app(wide(spark, base, ("appkey",)))
 
 
 def geo_distribution(spark: SparkSession, base: str) -> DataFrame:
-    return metrics.geo_distribution(wide(spark, base))
+    return metrics.geo_distribution(wide(spark, base, ("appkey", "province", "city")))
 
 
 def behaviour_counts(spark: SparkSession, base: str) -> DataFrame:
-    return metrics.behaviour_counts(wide(spark, base))
+    return metrics.behaviour_counts(wide(spark, base, ("appkey", "ltype")))
 
 
 def entrance_views(spark: SparkSession, base: str) -> DataFrame:
-    return metrics.entrance_views(wide(spark, base))
+    return metrics.entrance_views(wide(spark, base, ("entrance", "ltype")))
 
 
 def entrance_ranking(spark: SparkSession, base: str) -> DataFrame:
-    return metrics.rank_entrances(metrics.entrance_views(wide(spark, base)), 3)
+    return metrics.rank_entrances(metrics.entrance_views(wide(spark, base, ("entrance", "ltype"))), 3)
 
 
 def parse_status_by_minute(spark: SparkSession, base: str) -> DataFrame:
@@ -221,7 +226,7 @@ def parse_status_by_minute(spark: SparkSession, base: str) -> DataFrame:
 
 
 def app_minute_dense(spark: SparkSession, base: str) -> DataFrame:
-    return metrics.app_minute_dense(wide(spark, base), SPAN_START, SPAN_END)
+    return metrics.app_minute_dense(wide(spark, base, ("appkey",)), SPAN_START, SPAN_END)
 
 
 def app_moving_average(spark: SparkSession, base: str) -> DataFrame:
@@ -229,23 +234,23 @@ def app_moving_average(spark: SparkSession, base: str) -> DataFrame:
 
 
 def geo_rollup_hourly(spark: SparkSession, base: str) -> DataFrame:
-    return metrics.geo_rollup_hourly(wide(spark, base))
+    return metrics.geo_rollup_hourly(wide(spark, base, ("country", "province", "city")))
 
 
 def isp_share_hourly(spark: SparkSession, base: str) -> DataFrame:
-    return metrics.isp_share_hourly(wide(spark, base))
+    return metrics.isp_share_hourly(wide(spark, base, ("isp",)))
 
 
 def top_cities_per_app(spark: SparkSession, base: str) -> DataFrame:
-    return metrics.top_cities_per_app(wide(spark, base), 5)
+    return metrics.top_cities_per_app(wide(spark, base, ("appkey", "province", "city")), 5)
 
 
 def ltype_mix_daily(spark: SparkSession, base: str) -> DataFrame:
-    return metrics.ltype_mix_daily(wide(spark, base))
+    return metrics.ltype_mix_daily(wide(spark, base, ("appkey", "ltype")))
 
 
 def net_mix_daily(spark: SparkSession, base: str) -> DataFrame:
-    return metrics.net_mix_daily(wide(spark, base))
+    return metrics.net_mix_daily(wide(spark, base, ("appkey", "net")))
 
 
 def sql_over_events(spark: SparkSession, base: str) -> DataFrame:
@@ -258,67 +263,67 @@ def sql_over_events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_users(spark: SparkSession, base: str) -> DataFrame:
-    return users.approx_users(wide(spark, base))
+    return users.approx_users(wide(spark, base, ("uuid",)))
 
 
 def active_users_sliding(spark: SparkSession, base: str) -> DataFrame:
-    return users.active_users_sliding(wide(spark, base))
+    return users.active_users_sliding(wide(spark, base, ("appkey", "uuid")))
 
 
 def daily_active_users(spark: SparkSession, base: str) -> DataFrame:
-    return users.daily_active_users(wide(spark, base))
+    return users.daily_active_users(wide(spark, base, ("appkey", "uuid")))
 
 
 def hourly_active_users(spark: SparkSession, base: str) -> DataFrame:
-    return users.hourly_active_users(wide(spark, base))
+    return users.hourly_active_users(wide(spark, base, ("appkey", "uuid", "dt", "hour")))
 
 
 def new_users_daily(spark: SparkSession, base: str) -> DataFrame:
-    return users.new_users_daily(wide(spark, base))
+    return users.new_users_daily(wide(spark, base, ("appkey", "uuid")))
 
 
 def next_day_retention(spark: SparkSession, base: str) -> DataFrame:
-    return users.next_day_retention(wide(spark, base))
+    return users.next_day_retention(wide(spark, base, ("appkey", "uuid")))
 
 
 def province_users_daily(spark: SparkSession, base: str) -> DataFrame:
-    return users.province_users_daily(wide(spark, base))
+    return users.province_users_daily(wide(spark, base, ("country", "province", "uuid")))
 
 
 def user_activity_summary(spark: SparkSession, base: str) -> DataFrame:
-    return users.user_activity_summary(wide(spark, base))
+    return users.user_activity_summary(wide(spark, base, ("appkey", "uuid")))
 
 
 def user_sessions(spark: SparkSession, base: str) -> DataFrame:
-    return users.user_sessions(wide(spark, base))
+    return users.user_sessions(wide(spark, base, ("uuid",)))
 
 
 def heavy_devices(spark: SparkSession, base: str) -> DataFrame:
-    return users.heavy_devices(wide(spark, base), 100)
+    return users.heavy_devices(wide(spark, base, ("uuid",)), 100)
 
 
 def entrance_users(spark: SparkSession, base: str) -> DataFrame:
-    return users.entrance_users(wide(spark, base))
+    return users.entrance_users(wide(spark, base, ("uuid", "ltype", "entrance")))
 
 
 def version_adoption_daily(spark: SparkSession, base: str) -> DataFrame:
-    return users.version_adoption_daily(wide(spark, base))
+    return users.version_adoption_daily(wide(spark, base, ("uuid", "ver")))
 
 
 def approx_users_by_app_daily(spark: SparkSession, base: str) -> DataFrame:
-    return users.approx_users_by_app_daily(wide(spark, base))
+    return users.approx_users_by_app_daily(wide(spark, base, ("appkey", "uuid")))
 
 
 def approx_users_by_province(spark: SparkSession, base: str) -> DataFrame:
-    return users.approx_users_by_province(wide(spark, base))
+    return users.approx_users_by_province(wide(spark, base, ("country", "province", "uuid")))
 
 
 def approx_clock_skew_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    return users.approx_clock_skew_quantiles(wide(spark, base))
+    return users.approx_clock_skew_quantiles(wide(spark, base, ("appkey", "itime")))
 
 
 def approx_heavy_devices(spark: SparkSession, base: str) -> DataFrame:
-    return users.approx_heavy_devices(wide(spark, base))
+    return users.approx_heavy_devices(wide(spark, base, ("uuid",)))
 
 
 # -- feed health --------------------------------------------------------------
@@ -345,12 +350,12 @@ def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
 
 def exact_active_by_app(spark: SparkSession, base: str) -> DataFrame:
     deduped = quality.dedupe_envelopes(envelopes(spark, base))
-    w = build_wide_events(deduped, ranges(spark, base), keep_status=True)
+    w = build_wide_events(deduped, ranges(spark, base), ("appkey",), keep_status=True, status_fields=DEFAULT_FIELDS)
     return metrics.active_by_app(w)
 
 
 def client_backlog(spark: SparkSession, base: str) -> DataFrame:
-    return quality.client_backlog(wide(spark, base))
+    return quality.client_backlog(wide(spark, base, ("appkey", "itime")))
 
 
 def unlocated_ips(spark: SparkSession, base: str) -> DataFrame:

@@ -89,7 +89,9 @@ def wide_stream(
     filters such as ``status = 'ok'`` below it and track only the rows that
     pass them.
     """
-    return wide_events(with_watermark(records), ranges, fields, keep_status=True, carry=carry)
+    return wide_events(
+        with_watermark(records), ranges, fields, keep_status=True, carry=carry, status_fields=DEFAULT_FIELDS
+    )
 
 
 def with_watermark(records: DataFrame) -> DataFrame:
