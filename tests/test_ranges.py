@@ -78,3 +78,32 @@ def test_audit(spark):
     assert [out[i]["out_of_order"] for i in range(1, 7)] == [False, False, True, False, False, False]
     assert out[3]["had_cr"] and not out[1]["had_cr"]
     assert out[2]["ip_start"] is None and out[3]["ip_start"] == 167772160
+
+
+def test_shuffled_join_when_listing_is_large(spark, monkeypatch):
+    from tvpulse.sources import ip_ranges
+
+    rnd = random.Random(11)
+    edges = sorted(rnd.sample(range(0, 1 << 32), 200))
+    lines = [f"c\tp\tcity{i}\ti\t{edges[2 * i]}\t{edges[2 * i + 1]}" for i in range(100)]
+    probes = [rnd.randrange(0, 1 << 32) for _ in range(500)]
+    ref = Ranges(lines)
+    expected = [None if ref.find(p) is None else ref.find(p)[2] for p in probes]
+    monkeypatch.setattr(ip_ranges, "BROADCAST_MAX_ROWS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rt = load_ip_ranges(lines_df(spark, lines))
+        df = spark.createDataFrame([(i, n) for i, n in enumerate(probes)], "id int, ip_num bigint")
+        joined = attach_location(df, "ip_num", rt)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastNestedLoopJoin" not in plan and "BroadcastHashJoin" not in plan
+        assert [r["geo_city"] for r in joined.orderBy("id").collect()] == expected
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_broadcast_plan_is_hash_join(spark):
+    rt = load_ip_ranges(lines_df(spark, LINES))
+    df = spark.createDataFrame([(1, ip("10.0.0.1"))], "id int, ip_num bigint")
+    plan = attach_location(df, "ip_num", rt)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "NestedLoop" not in plan

@@ -17,6 +17,46 @@ from tvpulse.sources.ip_ranges import PLACE_COLUMNS, RangeTable, attach_location
 IDENTITY = ["topic", "partition", "offset"]
 LATE_AFTER_US = 60_000_000
 
+# Reference SQL (DuckDB dialect) over the stored tables, used by the tests.
+DUPLICATE_DELIVERIES_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies
+FROM beacon_envelopes
+GROUP BY topic, "partition", "offset"
+HAVING count(*) > 1
+"""
+
+DEDUPED_ENVELOPES_SQL = """
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", "timestampType"
+FROM beacon_envelopes
+"""
+
+OFFSET_GAPS_SQL = """
+WITH per_offset AS (
+  SELECT topic, "partition", "offset", count(*) AS copies
+  FROM beacon_envelopes
+  GROUP BY topic, "partition", "offset"
+)
+SELECT topic, "partition", min("offset") AS min_offset, max("offset") AS max_offset,
+       count(*) AS records, max("offset") - min("offset") + 1 - count(*) AS missing,
+       sum(copies) - count(*) AS extra_copies
+FROM per_offset
+GROUP BY topic, "partition"
+"""
+
+LATE_ARRIVALS_SQL = """
+WITH records AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM beacon_envelopes
+), scanned AS (
+  SELECT *, max(epoch_us("timestamp")) OVER (
+      PARTITION BY topic, "partition" ORDER BY "offset"
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_us
+  FROM records
+)
+SELECT topic, "partition", "offset", "timestamp" AS eventtime, prior_us - epoch_us("timestamp") AS lag_us
+FROM scanned
+WHERE prior_us - epoch_us("timestamp") > 60000000
+"""
+
 
 def duplicate_deliveries(envelopes: DataFrame) -> DataFrame:
     """Identities delivered more than once, with their number of copies."""

@@ -33,6 +33,39 @@ MAX_BUCKETS_PER_RANGE = 1 << 16
 BROADCAST_MAX_ROWS = 4_000_000
 MAX_WIDE_RANGES = 10_000
 
+# Reference SQL (DuckDB dialect) over the location file's lines.
+_LINE_FIELDS_SQL = """
+WITH lines AS (
+  SELECT line_no, line, regexp_matches(line, '^[ \t\n\r\x0B\x0C]*$') AS blank,
+         list_transform(string_split(line, chr(9)),
+                        lambda x: trim(x, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS fields
+  FROM ip_area_lines
+)
+"""
+
+IP_RANGES_SQL = _LINE_FIELDS_SQL + """
+SELECT DISTINCT fields[1] AS country, fields[2] AS province, fields[3] AS city, fields[4] AS isp,
+       CAST(fields[5] AS BIGINT) AS ip_start, CAST(fields[6] AS BIGINT) AS ip_end
+FROM lines
+WHERE NOT blank
+"""
+
+IP_RANGE_AUDIT_SQL = _LINE_FIELDS_SQL + """
+, parsed AS (
+  SELECT *, CASE WHEN NOT blank THEN TRY_CAST(fields[5] AS BIGINT) END AS start_num,
+         CASE WHEN NOT blank THEN TRY_CAST(fields[6] AS BIGINT) END AS end_num,
+         CASE WHEN NOT blank THEN min(line_no) OVER (PARTITION BY blank, fields) END AS first_no
+  FROM lines
+)
+SELECT line_no,
+       CASE WHEN blank THEN 'blank' WHEN first_no < line_no THEN 'repeat' ELSE 'range' END AS kind,
+       start_num AS ip_start, end_num AS ip_end,
+       suffix(line, chr(13)) AS had_cr,
+       coalesce(NOT blank AND start_num < max(start_num) OVER (
+           ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS out_of_order
+FROM parsed
+"""
+
 
 class InvalidRangeFile(ValueError):
     """The IP location file cannot be used for lookups."""
