@@ -149,3 +149,93 @@ def net_mix_daily(wide: DataFrame) -> DataFrame:
     counted = rows.groupBy("day", "appkey", "net").agg(F.count(F.lit(1)).alias("rows"))
     app_day = Window.partitionBy("day", "appkey")
     return counted.withColumn("share", F.col("rows") / F.sum("rows").over(app_day))
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, over the wide table of
+# ``parse.WIDE_EVENTS_SQL``. Times are epoch microseconds turned back into
+# instants; DuckDB's session zone must be UTC for the date and hour columns.
+def _minute(us: str, size_min: int) -> str:
+    return f"to_timestamp(({us}) // {size_min * 60_000_000} * {size_min * 60})"
+
+
+ACTIVE_BY_APP_SQL = f"""
+SELECT {_minute("epoch_us(eventtime)", 1)} AS window_start,
+       {_minute("epoch_us(eventtime)", 1)} + INTERVAL 1 MINUTE AS window_end, appkey, count(*) AS "count"
+FROM wide GROUP BY ALL
+"""
+
+GEO_DISTRIBUTION_SQL = """
+, slid AS (
+  SELECT *, (epoch_us(eventtime) // 120000000 - unnest(range(3))) * 120000000 AS start_us FROM wide
+)
+SELECT to_timestamp(start_us // 1000000) AS window_start, to_timestamp(start_us // 1000000 + 300) AS window_end,
+       appkey, province, city, count(*) AS "count"
+FROM slid WHERE start_us + 300000000 > epoch_us(eventtime)
+GROUP BY ALL
+"""
+
+BEHAVIOUR_COUNTS_SQL = f"""
+SELECT {_minute("epoch_us(eventtime)", 1)} AS window_start,
+       {_minute("epoch_us(eventtime)", 1)} + INTERVAL 1 MINUTE AS window_end, appkey, ltype, count(*) AS "count"
+FROM wide WHERE status = 'ok' GROUP BY ALL
+"""
+
+ENTRANCE_VIEWS_SQL = f"""
+SELECT {_minute("epoch_us(eventtime)", 5)} AS window_start,
+       {_minute("epoch_us(eventtime)", 5)} + INTERVAL 5 MINUTE AS window_end, entrance, count(*) AS views
+FROM wide WHERE status = 'ok' AND ltype = 'view' GROUP BY ALL
+"""
+
+ENTRANCE_RANKING_SQL = f"""
+, views AS ({ENTRANCE_VIEWS_SQL})
+SELECT window_start, window_end, entrance, views, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY views DESC, entrance) AS rank FROM views
+) WHERE rank <= 3
+"""
+
+PARSE_STATUS_BY_MINUTE_SQL = f"""
+SELECT {_minute("epoch_us(eventtime)", 1)} AS window_start,
+       {_minute("epoch_us(eventtime)", 1)} + INTERVAL 1 MINUTE AS window_end, status, count(*) AS "count"
+FROM wide GROUP BY ALL
+"""
+
+ISP_SHARE_HOURLY_SQL = f"""
+, counted AS (
+  SELECT {_minute("epoch_us(eventtime)", 60)} AS hour_start, isp, count(*) AS rows
+  FROM wide WHERE status = 'ok' GROUP BY ALL
+)
+SELECT hour_start, isp, rows, rows / sum(rows) OVER (PARTITION BY hour_start) AS share FROM counted
+"""
+
+TOP_CITIES_PER_APP_SQL = """
+, counted AS (
+  SELECT CAST(eventtime AS DATE) AS day, appkey, province, city, count(*) AS rows
+  FROM wide WHERE status = 'ok' GROUP BY ALL
+)
+SELECT day, appkey, CAST(rank AS INTEGER) AS rank, province, city, rows FROM (
+  SELECT *, row_number() OVER (PARTITION BY day, appkey ORDER BY rows DESC, province, city) AS rank FROM counted
+) WHERE rank <= 5
+"""
+
+LTYPE_MIX_DAILY_SQL = """
+, counted AS (
+  SELECT CAST(eventtime AS DATE) AS day, appkey, ltype, count(*) AS rows
+  FROM wide WHERE status = 'ok' GROUP BY ALL
+)
+SELECT day, appkey, ltype, rows, rows / sum(rows) OVER (PARTITION BY day, appkey) AS share FROM counted
+"""
+
+NET_MIX_DAILY_SQL = """
+, counted AS (
+  SELECT CAST(eventtime AS DATE) AS day, appkey, net, count(*) AS rows
+  FROM wide WHERE status = 'ok' GROUP BY ALL
+)
+SELECT day, appkey, net, rows, rows / sum(rows) OVER (PARTITION BY day, appkey) AS share FROM counted
+"""
+
+GEO_ROLLUP_HOURLY_SQL = f"""
+, hours AS (SELECT {_minute("epoch_us(eventtime)", 60)} AS hour_start, country, province, city FROM wide WHERE status = 'ok')
+SELECT hour_start, CAST(3 - grouping(country) - grouping(province) - grouping(city) AS INTEGER) AS level,
+       country, province, city, count(*) AS rows
+FROM hours GROUP BY hour_start, ROLLUP (country, province, city)
+"""

@@ -258,3 +258,141 @@ def check_fields(fields: Sequence[str]) -> None:
         if f in seen:
             raise ValueError(f"field {f!r} is repeated")
         seen.add(f)
+
+
+# Reference SQL (DuckDB dialect): the main job's wide table, with status, as a
+# WITH prefix ending in the relation ``wide``. Query SQL appends a SELECT.
+# DuckDB reads a repeated JSON key's first value and treats a line holding
+# invalid UTF-8 as malformed; the rules above take the last value and replace
+# invalid bytes, so the SQL states the answer only for payloads without
+# repeated keys and for lines whose invalid bytes break the line shape.
+_NB = r"[^\n\r\x{85}\x{2028}\x{2029}]"
+_CIPHER_SQL = (
+    "'\"/0123456789:;<=>abcdefghijklm_ABCDEFGHIJKLMNOPnopqrstuvwxyz'",
+    "'_ABCDEFGHIJKLMNOPnopqrstuvwxyz\"/0123456789:;<=>abcdefghijklm'",
+)
+
+
+def _param_sql(key: str) -> str:
+    return f"CASE WHEN valid THEN (regexp_extract_all(query, '(?:^|&){key}=([^&=]*)', 1))[-1] END AS q_{key}"
+
+
+def _decode_sql(col: str) -> str:
+    bad = r"'%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)'"
+    return (
+        f"CASE WHEN {col} IS NULL OR regexp_matches({col}, {bad}) THEN NULL "
+        f"ELSE try(url_decode(replace({col}, '+', '%20'))) END"
+    )
+
+
+def _json_sql(doc: str, key: str) -> str:
+    path = f"'$.\"{key}\"'"
+    return (
+        f"CASE WHEN json_type(json_extract({doc}, {path})) <> 'NULL' "
+        f"THEN json_extract_string({doc}, {path}) END"
+    )
+
+
+def _field_sql(name: str) -> str:
+    if name in PLACE_COLUMNS:
+        return f"coalesce(q_{name}, r_{name}, '-')"
+    simple = {"appkey": "q_appkey", "ltype": "coalesce(ltype_dec, '-')", "value": "value_text",
+              "dt": "dt", "hour": "hour", "mins": "mins", "itime": "itime_ts"}
+    if name in simple:
+        return simple[name]
+    nested = f"CASE WHEN nested_ok THEN {_json_sql('value_text', name)} END"
+    return f"coalesce({_json_sql('payload', name)}, {nested}, '-')"
+
+
+WIDE_EVENTS_SQL = f"""
+WITH range_lines AS (
+  SELECT line_no, regexp_matches(line, '^[ \\t\\n\\r\\x0B\\x0C]*$') AS blank,
+         list_transform(string_split(line, chr(9)),
+                        lambda x: trim(x, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS f
+  FROM ip_area_lines
+), ranges AS (
+  SELECT DISTINCT f[1] AS r_country, f[2] AS r_province, f[3] AS r_city, f[4] AS r_isp,
+         CAST(f[5] AS BIGINT) AS ip_start, CAST(f[6] AS BIGINT) AS ip_end
+  FROM range_lines WHERE NOT blank
+), lines AS (
+  SELECT topic, "partition", "offset", "timestamp" AS eventtime, try(decode(value)) AS line
+  FROM beacon_envelopes
+), shaped AS (
+  SELECT *, coalesce(regexp_full_match(line,
+      '([0-9]+\\.[0-9]+\\.[0-9]+\\.[0-9]+){_NB}*?logger{_NB}php\\?({_NB}*?) HTTP{_NB}*'), false) AS well_formed
+  FROM lines
+), split AS (
+  SELECT *,
+    CASE WHEN well_formed THEN regexp_extract(line, '^([0-9]+\\.[0-9]+\\.[0-9]+\\.[0-9]+)', 1) END AS ip,
+    CASE WHEN well_formed THEN regexp_extract(line,
+      '^[0-9]+\\.[0-9]+\\.[0-9]+\\.[0-9]+{_NB}*?logger{_NB}php\\?({_NB}*?) HTTP', 1) END AS query
+  FROM shaped
+), groups AS (
+  SELECT *, list_transform(string_split(ip, '.'), lambda g: try_cast(g AS BIGINT)) AS g FROM split
+), numbered AS (
+  SELECT *,
+    CASE WHEN well_formed AND list_count(g) = 4 THEN
+      ((g[1]::HUGEINT << 24) | (g[2]::HUGEINT << 16) | (g[3]::HUGEINT << 8) | g[4]::HUGEINT) END AS ip_big,
+    regexp_full_match(query, '[^&=]*=[^&]*[^&=]=*(&[^&=]*=[^&]*[^&=]=*)*&*') AS valid
+  FROM groups
+), params AS (
+  SELECT *,
+    CASE WHEN ip_big IS NULL THEN NULL
+         WHEN ip_big % 18446744073709551616 >= 9223372036854775808
+         THEN CAST(ip_big % 18446744073709551616 - 18446744073709551616 AS BIGINT)
+         ELSE CAST(ip_big % 18446744073709551616 AS BIGINT) END AS ip_num,
+    {", ".join(_param_sql(k) for k in L.QUERY_KEYS)}
+  FROM numbered
+), decoded AS (
+  SELECT *, q_enc IS NOT NULL AND q_enc <> '0' AS enciphered,
+         {_decode_sql("q_log")} AS log_text, {_decode_sql("q_ltype")} AS ltype_text
+  FROM params
+), payloads AS (
+  SELECT *,
+    CASE WHEN NOT valid THEN NULL WHEN NOT enciphered THEN log_text
+         WHEN log_text IS NOT NULL AND ltype_text IS NOT NULL THEN translate(log_text, {_CIPHER_SQL[0]}, {_CIPHER_SQL[1]})
+    END AS payload,
+    CASE WHEN NOT valid THEN NULL WHEN NOT enciphered THEN q_ltype
+         WHEN log_text IS NOT NULL AND ltype_text IS NOT NULL THEN translate(ltype_text, {_CIPHER_SQL[0]}, {_CIPHER_SQL[1]})
+    END AS ltype_dec
+  FROM decoded
+), objects AS (
+  SELECT *, coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END, false) AS is_object
+  FROM payloads
+), texts AS (
+  SELECT *,
+    CASE WHEN is_object THEN {_json_sql("payload", "itime")} END AS itime_text,
+    CASE WHEN is_object THEN {_json_sql("payload", "value")} END AS value_text
+  FROM objects
+), timed AS (
+  SELECT *, split_part(itime_text, ' ', 1) AS dt,
+    CASE WHEN contains(itime_text, ' ') THEN split_part(split_part(itime_text, ' ', 2), ':', 1) END AS hour,
+    CASE WHEN contains(split_part(itime_text, ' ', 2), ':')
+         THEN split_part(split_part(split_part(itime_text, ' ', 2), ':', 2), ' ', 1) END AS mins,
+    CASE WHEN regexp_full_match(itime_text, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}} [0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}(\\.[0-9]+)?')
+         AND CAST(string_split(itime_text, ':')[3] AS DOUBLE) < 60
+         THEN try(make_timestamptz(
+           CAST(split_part(itime_text, '-', 1) AS BIGINT), CAST(split_part(itime_text, '-', 2) AS BIGINT),
+           CAST(split_part(split_part(itime_text, '-', 3), ' ', 1) AS BIGINT),
+           CAST(split_part(split_part(itime_text, ' ', 2), ':', 1) AS BIGINT),
+           CAST(split_part(itime_text, ':', 2) AS BIGINT), CAST(split_part(itime_text, ':', 3) AS DOUBLE), 'UTC'))
+    END AS itime_ts,
+    coalesce(CASE WHEN json_valid(value_text) THEN json_type(value_text) = 'OBJECT' END, false) AS nested_ok
+  FROM texts
+), judged AS (
+  SELECT *,
+    CASE WHEN NOT well_formed THEN 'bad_line' WHEN ip_num IS NULL THEN 'bad_ip' WHEN NOT valid THEN 'bad_query'
+         WHEN payload IS NULL THEN 'bad_encoding' WHEN NOT is_object THEN 'bad_json'
+         WHEN itime_text IS NULL THEN 'no_itime' WHEN q_appkey IS NULL OR q_appkey = '-' THEN 'no_appkey'
+         WHEN value_text IS NULL OR hour IS NULL OR mins IS NULL THEN 'bad_field'
+         WHEN itime_ts IS NULL THEN 'bad_itime' ELSE 'ok' END AS status
+  FROM timed
+), located AS (
+  SELECT j.*, r.r_country, r.r_province, r.r_city, r.r_isp
+  FROM judged j LEFT JOIN ranges r ON j.ip_num BETWEEN r.ip_start AND r.ip_end
+), wide AS (
+  SELECT {", ".join(f"CASE WHEN status = 'ok' THEN {_field_sql(f)} END AS {f}" for f in DEFAULT_FIELDS)},
+         "partition", "offset", eventtime, status, topic
+  FROM located
+)
+"""

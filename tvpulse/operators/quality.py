@@ -57,6 +57,29 @@ FROM scanned
 WHERE prior_us - epoch_us("timestamp") > 60000000
 """
 
+EXACT_ACTIVE_BY_APP_SQL = """
+, records AS (SELECT DISTINCT topic, "partition", "offset", eventtime, appkey FROM wide)
+SELECT to_timestamp(epoch_us(eventtime) // 60000000 * 60) AS window_start,
+       to_timestamp(epoch_us(eventtime) // 60000000 * 60 + 60) AS window_end, appkey, count(*) AS "count"
+FROM records GROUP BY ALL
+"""
+
+CLIENT_BACKLOG_SQL = """
+, rows AS (
+  SELECT CAST(eventtime AS DATE) AS day, appkey, epoch_us(eventtime) - epoch_us(itime) AS skew,
+         itime < TIMESTAMPTZ '2000-01-01 00:00:00+00' AS unset
+  FROM wide WHERE status = 'ok'
+)
+SELECT day, appkey, count(*) AS rows, count(*) FILTER (WHERE unset) AS unset_clock,
+       count(*) FILTER (WHERE NOT unset AND skew < -60000000) AS ahead,
+       count(*) FILTER (WHERE NOT unset AND skew > 600000000) AS backlog
+FROM rows GROUP BY ALL
+"""
+
+APPKEY_GATE_SQL = """
+SELECT topic, "partition", "offset", status, status <> 'ok' AS gated, appkey FROM wide
+"""
+
 
 def duplicate_deliveries(envelopes: DataFrame) -> DataFrame:
     """Identities delivered more than once, with their number of copies."""

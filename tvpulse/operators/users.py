@@ -195,3 +195,82 @@ def approx_clock_skew_quantiles(wide: DataFrame, accuracy: int = 10_000) -> Data
         F.percentile_approx("skew", [0.5, 0.9, 0.99], accuracy).alias("p"),
     )
     return q.select("appkey", "rows", *[F.get("p", i).alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, over the wide table of
+# ``parse.WIDE_EVENTS_SQL`` (session zone UTC).
+_DEVICES = "(SELECT * FROM wide WHERE status = 'ok' AND uuid <> '-')"
+
+ACTIVE_USERS_SLIDING_SQL = f"""
+, slid AS (
+  SELECT appkey, uuid, (epoch_us(eventtime) // 60000000 - unnest(range(5))) * 60000000 AS start_us FROM {_DEVICES}
+)
+SELECT to_timestamp(start_us // 1000000) AS window_start, to_timestamp(start_us // 1000000 + 300) AS window_end,
+       appkey, count(DISTINCT uuid) AS users
+FROM slid GROUP BY ALL
+"""
+
+DAILY_ACTIVE_USERS_SQL = f"""
+SELECT CAST(eventtime AS DATE) AS day, appkey, count(DISTINCT uuid) AS users FROM {_DEVICES} GROUP BY ALL
+"""
+
+HOURLY_ACTIVE_USERS_SQL = f"""
+SELECT appkey, dt, hour, count(DISTINCT uuid) AS users FROM {_DEVICES} GROUP BY ALL
+"""
+
+PROVINCE_USERS_DAILY_SQL = f"""
+SELECT CAST(eventtime AS DATE) AS day, country, province, count(DISTINCT uuid) AS users FROM {_DEVICES} GROUP BY ALL
+"""
+
+ENTRANCE_USERS_SQL = f"""
+SELECT CAST(eventtime AS DATE) AS day, entrance, count(DISTINCT uuid) AS users
+FROM {_DEVICES} WHERE ltype = 'view' GROUP BY ALL
+"""
+
+VERSION_ADOPTION_DAILY_SQL = f"""
+SELECT CAST(eventtime AS DATE) AS day, ver, count(DISTINCT uuid) AS users FROM {_DEVICES} GROUP BY ALL
+"""
+
+NEW_USERS_DAILY_SQL = f"""
+, firsts AS (SELECT appkey, uuid, min(CAST(eventtime AS DATE)) AS day FROM {_DEVICES} GROUP BY ALL)
+SELECT day, appkey, count(*) AS new_users FROM firsts GROUP BY ALL
+"""
+
+NEXT_DAY_RETENTION_SQL = f"""
+, days AS (SELECT DISTINCT appkey, uuid, CAST(eventtime AS DATE) AS day FROM {_DEVICES}),
+firsts AS (SELECT appkey, uuid, min(day) AS cohort_day FROM days GROUP BY ALL),
+flagged AS (
+  SELECT f.*, EXISTS (SELECT 1 FROM days d WHERE d.appkey = f.appkey AND d.uuid = f.uuid
+                      AND d.day = f.cohort_day + 1) AS back
+  FROM firsts f
+)
+SELECT cohort_day, appkey, count(*) AS cohort_size, count(*) FILTER (WHERE back) AS retained,
+       count(*) FILTER (WHERE back) / count(*) AS rate
+FROM flagged GROUP BY ALL
+"""
+
+USER_ACTIVITY_SUMMARY_SQL = f"""
+SELECT uuid, count(*) AS rows, count(DISTINCT appkey) AS apps, min(eventtime) AS first_seen,
+       max(eventtime) AS last_seen
+FROM {_DEVICES} GROUP BY uuid
+"""
+
+USER_SESSIONS_SQL = f"""
+, ordered AS (
+  SELECT uuid, eventtime,
+         CASE WHEN epoch_us(eventtime) - lag(epoch_us(eventtime)) OVER (PARTITION BY uuid ORDER BY eventtime)
+                   <= 1800000000 THEN 0 ELSE 1 END AS new
+  FROM {_DEVICES}
+), sessions AS (
+  SELECT *, sum(new) OVER (PARTITION BY uuid ORDER BY eventtime, new DESC ROWS UNBOUNDED PRECEDING) AS session
+  FROM ordered
+)
+SELECT uuid, min(eventtime) AS session_start, max(eventtime) AS session_end, count(*) AS events
+FROM sessions GROUP BY uuid, session
+"""
+
+HEAVY_DEVICES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, uuid) AS INTEGER) AS rank, uuid, rows FROM (
+  SELECT uuid, count(*) AS rows FROM {_DEVICES} GROUP BY uuid
+) QUALIFY rank <= 100
+"""
