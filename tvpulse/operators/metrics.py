@@ -239,3 +239,29 @@ SELECT hour_start, CAST(3 - grouping(country) - grouping(province) - grouping(ci
        country, province, city, count(*) AS rows
 FROM hours GROUP BY hour_start, ROLLUP (country, province, city)
 """
+
+APP_MINUTE_DENSE_SQL = """
+, counts AS (
+  SELECT to_timestamp(epoch_us(eventtime) // 60000000 * 60) AS minute, appkey, count(*) AS "count"
+  FROM wide
+  WHERE status = 'ok' AND eventtime >= TIMESTAMPTZ '2027-01-04 00:00:00+00' AND eventtime < TIMESTAMPTZ '2027-01-06 00:00:00+00'
+  GROUP BY ALL
+), grid AS (
+  SELECT appkey, unnest(generate_series(TIMESTAMPTZ '2027-01-04 00:00:00+00', TIMESTAMPTZ '2027-01-05 23:59:00+00',
+                                        INTERVAL 1 MINUTE)) AS minute
+  FROM (SELECT DISTINCT appkey FROM counts)
+), dense AS (
+  SELECT g.minute, g.appkey, coalesce(c."count", 0) AS "count"
+  FROM grid g LEFT JOIN counts c ON g.minute = c.minute AND g.appkey = c.appkey
+)
+"""
+
+APP_MINUTE_DENSE_SELECT_SQL = APP_MINUTE_DENSE_SQL + """
+SELECT minute, appkey, "count" FROM dense
+"""
+
+APP_MOVING_AVERAGE_SQL = APP_MINUTE_DENSE_SQL + """
+SELECT minute, appkey, "count",
+       avg("count") OVER (PARTITION BY appkey ORDER BY minute ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS avg5
+FROM dense
+"""

@@ -396,3 +396,43 @@ WITH range_lines AS (
   FROM located
 )
 """
+
+# Reference SQL for the parse steps, reading the stages of WIDE_EVENTS_SQL.
+LOG_EXTRACT_SQL = """
+SELECT topic, "partition", "offset", well_formed, ip, query FROM split
+"""
+
+IP_TO_LONG_SQL = """
+SELECT topic, "partition", "offset", ip, ip_num FROM params WHERE well_formed
+"""
+
+QUERY_PARAMS_SQL = f"""
+SELECT topic, "partition", "offset", valid, {", ".join(f"q_{k} AS {k}" for k in L.QUERY_KEYS)}
+FROM params WHERE well_formed
+"""
+
+PAYLOAD_URL_DECODE_SQL = """
+SELECT topic, "partition", "offset", payload, q_ltype AS ltype FROM payloads WHERE valid AND NOT enciphered
+"""
+
+PAYLOAD_DECIPHER_SQL = """
+SELECT topic, "partition", "offset", payload, ltype_dec AS ltype FROM payloads WHERE valid AND enciphered
+"""
+
+TIME_PARTS_SQL = """
+SELECT topic, "partition", "offset", itime_text AS itime, dt, hour, mins FROM timed WHERE itime_text IS NOT NULL
+"""
+
+JSON_FIELD_FALLBACK_SQL = f"""
+SELECT topic, "partition", "offset", {", ".join(f"{_field_sql(k)} AS {k}" for k in FALLBACK_FIELDS)}
+FROM located WHERE status = 'ok'
+"""
+
+GEO_RANGE_JOIN_SQL = f"""
+SELECT topic, "partition", "offset", ip, ip_num, {", ".join(f"coalesce(r_{c}, '-') AS {c}" for c in PLACE_COLUMNS)}
+FROM located WHERE well_formed
+"""
+
+WIDE_TABLE_SQL = f"""
+SELECT {", ".join(DEFAULT_FIELDS)}, "partition", "offset", eventtime FROM wide
+"""

@@ -76,6 +76,24 @@ SELECT day, appkey, count(*) AS rows, count(*) FILTER (WHERE unset) AS unset_clo
 FROM rows GROUP BY ALL
 """
 
+UNLOCATED_IPS_SQL = """
+SELECT ip, any_value(ip_num) AS ip_num, count(*) AS rows, min(eventtime) AS first_seen, max(eventtime) AS last_seen
+FROM located WHERE well_formed AND ip_num IS NOT NULL AND r_country IS NULL
+GROUP BY ip
+"""
+
+LOCATION_OVERRIDES_SQL = """
+, sent AS (
+  SELECT topic, "partition", "offset", q_appkey AS appkey,
+         unnest(['country', 'province', 'city', 'isp']) AS field,
+         unnest([r_country, r_province, r_city, r_isp]) AS geo,
+         unnest([q_country, q_province, q_city, q_isp]) AS sent
+  FROM located WHERE valid
+)
+SELECT topic, "partition", "offset", appkey, field, coalesce(geo, '-') AS located, sent
+FROM sent WHERE sent IS NOT NULL
+"""
+
 APPKEY_GATE_SQL = """
 SELECT topic, "partition", "offset", status, status <> 'ok' AS gated, appkey FROM wide
 """
