@@ -37,6 +37,14 @@ def active_by_app(wide: DataFrame) -> DataFrame:
     return _flat(counted, ["appkey"], "count")
 
 
+def distinct_records_by_app(wide: DataFrame) -> DataFrame:
+    """Distinct bus records per app in one-minute windows (repeated deliveries once)."""
+    counted = _windowed(wide, "eventtime", "1 minute", None, ["appkey"]).agg(
+        F.count_distinct("topic", "partition", "offset").alias("count")
+    )
+    return _flat(counted, ["appkey"], "count")
+
+
 def geo_distribution(wide: DataFrame) -> DataFrame:
     """Rows per app, province and city in five-minute windows sliding by two."""
     keys = ["appkey", "province", "city"]

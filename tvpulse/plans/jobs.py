@@ -349,9 +349,13 @@ def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def exact_active_by_app(spark: SparkSession, base: str) -> DataFrame:
-    deduped = quality.dedupe_envelopes(envelopes(spark, base))
-    w = build_wide_events(deduped, ranges(spark, base), ("appkey",), keep_status=True, status_fields=DEFAULT_FIELDS)
-    return metrics.active_by_app(w)
+    """Per-app minute counts of distinct records.
+
+    Copies of a record parse alike and fall in the same window and app, so
+    counting distinct identities per group equals counting over deduplicated
+    input, while only the small identity columns are shuffled.
+    """
+    return metrics.distinct_records_by_app(wide(spark, base, ("appkey",)))
 
 
 def client_backlog(spark: SparkSession, base: str) -> DataFrame:
@@ -418,7 +422,9 @@ def reconcile_active_store(spark: SparkSession, base: str) -> DataFrame:
 def wide_events_landing(spark: SparkSession, base: str) -> DataFrame:
     """Land the wide table by day plus a quarantine table; return the landed rows."""
     root = new_workdir(spark, "landing")
-    w = build_wide_events(envelopes(spark, base), ranges(spark, base), keep_status=True, carry=("line",))
-    land_batch(w, DEFAULT_FIELDS, f"{root}/wide", f"{root}/quarantine")
+    env = envelopes(spark, base)
+    w = build_wide_events(env, ranges(spark, base), keep_status=True, carry=("line",))
+    dates = T.read_envelopes(spark, base).select(utc_date(F.col("timestamp")).alias("event_date")).distinct()
+    land_batch(w, DEFAULT_FIELDS, f"{root}/wide", f"{root}/quarantine", dates)
     landed = read_landed(spark, f"{root}/wide")
     return landed.select(*DEFAULT_FIELDS, "partition", "offset", "eventtime", "event_date")

@@ -1,8 +1,9 @@
 """Landing parsed beacons as files so later jobs skip parsing.
 
 The wide table is written partitioned by ``event_date`` (UTC date of the
-record time); records that fail parsing also go to a quarantine table with
-their line text and reason. Batch landings overwrite exactly the dates they
+record time), with each record's parse status; records that fail parsing
+also go to a quarantine table with their line text and reason, cut from the
+landed files so the records are parsed only once. Batch landings overwrite exactly the dates they
 write. Streaming landings write each micro-batch into its own ``batch=<id>``
 folder with overwrite, so a replayed batch replaces its earlier copy instead
 of duplicating it.
@@ -12,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,18 +21,30 @@ from tvpulse.functions.timecols import utc_date
 REJECT_COLUMNS = ("topic", "partition", "offset", "value", "status")
 
 
-def split_landing(parsed_wide: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """(wide rows with ``event_date``, rejected records) from one parsed frame.
+def landed_rows(parsed_wide: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Wide rows plus ``status``, ``topic``, the line of rejected records and ``event_date``.
 
     ``parsed_wide`` carries the wide columns plus ``status``, ``topic`` and
-    ``line``.
+    ``line``. Good rows keep no line text, so the extra column costs almost
+    nothing in Parquet.
     """
-    dated = parsed_wide.withColumn("event_date", utc_date(F.col("eventtime")))
-    wide = dated.select(*fields, "partition", "offset", "eventtime", "event_date")
-    rejects = dated.where(F.col("status") != "ok").select(
+    return parsed_wide.select(
+        *fields,
+        "partition",
+        "offset",
+        "eventtime",
+        "status",
+        "topic",
+        F.when(F.col("status") != "ok", F.col("line")).alias("line"),
+        utc_date(F.col("eventtime")).alias("event_date"),
+    )
+
+
+def rejects_of(landed: DataFrame) -> DataFrame:
+    """The quarantine rows of a landed table: rejected records with line and reason."""
+    return landed.where(F.col("status") != "ok").select(
         "topic", "partition", "offset", F.col("line").alias("value"), "status", "event_date"
     )
-    return wide, rejects
 
 
 def _write_dates(df: DataFrame, path: str) -> None:
@@ -44,28 +56,31 @@ def _write_dates(df: DataFrame, path: str) -> None:
     )
 
 
-def land_batch(parsed_wide: DataFrame, fields: Sequence[str], wide_path: str, quarantine_path: str) -> None:
-    """Write wide rows and rejects, replacing only the dates present."""
-    cached = parsed_wide.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        wide, rejects = split_landing(cached, fields)
-        _write_dates(wide, wide_path)
-        _write_dates(rejects, quarantine_path)
-    finally:
-        cached.unpersist()
+def land_batch(
+    parsed_wide: DataFrame, fields: Sequence[str], wide_path: str, quarantine_path: str, dates: DataFrame
+) -> None:
+    """Write wide rows and rejects, replacing only the dates present.
+
+    The records are parsed and written once. The quarantine is then cut from
+    the landed files of this run's ``dates`` (a one-column ``event_date``
+    frame), reading only the status column and the rejected rows.
+    """
+    _write_dates(landed_rows(parsed_wide, fields), wide_path)
+    landed = read_landed(parsed_wide.sparkSession, wide_path)
+    _write_dates(rejects_of(landed.join(dates, "event_date", "left_semi")), quarantine_path)
 
 
 def land_micro_batch(
     parsed_wide: DataFrame, batch_id: int, fields: Sequence[str], wide_path: str, quarantine_path: str
 ) -> None:
     """Write one micro-batch into ``batch=<id>`` folders, replacing any earlier try."""
-    cached = parsed_wide.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        wide, rejects = split_landing(cached, fields)
-        for df, root in ((wide, wide_path), (rejects, quarantine_path)):
-            df.write.mode("overwrite").partitionBy("event_date").parquet(f"{root}/batch={batch_id}")
-    finally:
-        cached.unpersist()
+    spark = parsed_wide.sparkSession
+    wide_batch = f"{wide_path}/batch={batch_id}"
+    landed_rows(parsed_wide, fields).write.mode("overwrite").partitionBy("event_date").parquet(wide_batch)
+    landed = spark.read.parquet(wide_batch)
+    rejects_of(landed).write.mode("overwrite").partitionBy("event_date").parquet(
+        f"{quarantine_path}/batch={batch_id}"
+    )
 
 
 def read_landed(spark: SparkSession, path: str, batched: bool = False) -> DataFrame:
