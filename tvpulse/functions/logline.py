@@ -83,19 +83,30 @@ def query_valid(query: Column) -> Column:
     return query.rlike(_VALID_QUERY)
 
 
-def query_tokens(query: Column, keys: tuple[str, ...] = QUERY_KEYS) -> Column:
-    """``key=value`` tokens of the wanted keys, in order, values cut at their next '='.
+def _key_pattern(keys: tuple[str, ...], capture_value: bool) -> str:
+    names = "|".join(keys)
+    if capture_value:
+        return rf"(?:\A|&)(?:{names})=([^&=]*)"
+    return rf"(?:\A|&)({names})="
 
-    One regex pass over the query, however many keys are wanted.
+
+def query_keys(query: Column, keys: tuple[str, ...] = QUERY_KEYS) -> Column:
+    """Names of the wanted parameters in query order, one per token."""
+    return F.regexp_extract_all(query, F.lit(_key_pattern(keys, False)), 1)
+
+
+def query_values(query: Column, keys: tuple[str, ...] = QUERY_KEYS) -> Column:
+    """Values of the wanted parameters, aligned with :func:`query_keys`.
+
+    A value ends at its next '=' or '&'.
     """
-    pattern = rf"(?:\A|&)((?:{'|'.join(keys)})=[^&=]*)"
-    return F.regexp_extract_all(query, F.lit(pattern), 1)
+    return F.regexp_extract_all(query, F.lit(_key_pattern(keys, True)), 1)
 
 
-def query_param(tokens: Column, key: str) -> Column:
-    """Value of the last ``key=`` token of :func:`query_tokens`; NULL if absent."""
-    last = F.try_element_at(F.filter(tokens, lambda t: F.startswith(t, F.lit(key + "="))), F.lit(-1))
-    return F.substr(last, F.lit(len(key) + 2))
+def query_param(keys: Column, values: Column, key: str) -> Column:
+    """Value of the last ``key`` token; NULL if absent."""
+    from_end = F.array_position(F.reverse(keys), F.lit(key))
+    return F.when(from_end > 0, F.get(values, (F.size(values) - from_end).cast("int")))
 
 
 def form_decode(text: Column) -> Column:
@@ -108,10 +119,11 @@ def form_decode(text: Column) -> Column:
     """
     decoded = F.try_url_decode(text)
     runs = F.regexp_extract_all(text, F.lit(r"(?:%[0-9A-Fa-f]{2})+"), 0)
-    runs_ok = F.forall(
-        runs, lambda r: F.is_valid_utf8(F.unhex(F.replace(r, F.lit("%"), F.lit(""))).cast("string"))
-    )
-    return F.when(~F.contains(decoded, F.lit("�")) | runs_ok, decoded)
+    # A NUL byte between runs ends any unfinished sequence, so the joined
+    # bytes are valid exactly when every run is.
+    joined = F.replace(F.array_join(runs, "%00"), F.lit("%"), F.lit(""))
+    runs_ok = F.is_valid_utf8(F.unhex(joined).cast("string"))
+    return F.when(~F.contains(decoded, F.lit("\ufffd")) | runs_ok, decoded)
 
 
 def swap_chars(text: Column) -> Column:

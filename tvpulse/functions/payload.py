@@ -1,9 +1,9 @@
 """Column expressions over the decoded JSON payload of a beacon.
 
-The payload is parsed once into ``array<struct<key, value>>`` entries with
-``from_json``. Wrapping the text in ``[...]`` makes the JSON reader reject
-trailing text and lets a single-element check tell objects from arrays and
-scalars. Entries keep repeated keys, so lookups take the last occurrence.
+The payload is parsed once into a ``map<string,string>`` with ``from_json``.
+Wrapping the text in ``[...]`` makes the JSON reader reject trailing text and
+lets a single-element check tell objects from arrays and scalars. The map
+keeps repeated keys in order, so lookups take the last occurrence.
 """
 
 from __future__ import annotations
@@ -18,19 +18,20 @@ _ITIME = r"\A(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2}(?:\.\d+)?)
 
 
 def json_object_entries(text: Column) -> Column:
-    """Entries of ``text`` when it is exactly one JSON object, else NULL.
+    """``text`` as a key/value map when it is exactly one JSON object, else NULL.
 
     Strings give their content, numbers and booleans their JSON text and
     nested objects or arrays their JSON text; JSON null gives NULL.
     """
     wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _OBJECTS)
-    return F.when(F.size(wrapped) == 1, F.map_entries(F.get(wrapped, 0)))
+    return F.when(F.size(wrapped) == 1, F.get(wrapped, 0))
 
 
 def entry(entries: Column, key: str) -> Column:
-    """Value of the last entry named ``key``; NULL when absent or JSON null."""
-    matches = F.filter(entries, lambda e: e["key"] == F.lit(key))
-    return F.try_element_at(matches, F.lit(-1))["value"]
+    """Value of the last key named ``key``; NULL when absent or JSON null."""
+    from_end = F.array_position(F.reverse(F.map_keys(entries)), F.lit(key))
+    values = F.map_values(entries)
+    return F.when(from_end > 0, F.get(values, (F.size(values) - from_end).cast("int")))
 
 
 def field_with_fallback(top: Column, nested: Column, key: str) -> Column:

@@ -76,10 +76,12 @@ def with_params(df: DataFrame) -> DataFrame:
         "*",
         L.ip_to_long(F.col("ip")).alias("ip_num"),
         L.query_valid(F.col("query")).alias("valid"),
-        L.query_tokens(F.col("query")).alias("__tokens"),
+        L.query_keys(F.col("query")).alias("__keys"),
+        L.query_values(F.col("query")).alias("__values"),
     )
     params = [
-        F.when(F.col("valid"), L.query_param(F.col("__tokens"), k)).alias("q_" + k) for k in L.QUERY_KEYS
+        F.when(F.col("valid"), L.query_param(F.col("__keys"), F.col("__values"), k)).alias("q_" + k)
+        for k in L.QUERY_KEYS
     ]
     return staged.select(*df.columns, "ip_num", "valid", *params)
 
