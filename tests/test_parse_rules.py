@@ -24,6 +24,7 @@ PLAIN = (
 CIPHER = "%7B_vgvzr_L_DBCK-BE-BC+CDLEFLGH_%2C_hhvq_L_hC_%2C_inyhr_L%7B_ragenapr_L_xvqf_%7D%7D"
 BASE = '10.0.0.5 - - "GET /logger.php?appkey=a&ltype=active&log={log} HTTP/1.1" 200 0'
 
+# Location file lines made up for the test.
 RANGE_LINES = [
     "X\tP1\tC1\tI1\t167772160\t167772415",
     "X\tP1\tC2\tI2\t167772672\t167772672",
@@ -48,6 +49,8 @@ def line(query: str, ip: str = "10.0.0.5") -> str:
     return f'{ip} - - "GET /logger.php?{query} HTTP/1.1" 200 0'
 
 
+# Access-log lines made up for the test; most are deliberately malformed to
+# exercise one parse rule each.
 CASES = {
     "base": (BASE.format(log=PLAIN), "ok"),
     "cipher": (line(f"appkey=a&enc=1&ltype=npgvir&log={CIPHER}"), "ok"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.brute_force import Ranges
 from tvpulse.sources.ip_ranges import InvalidRangeFile, attach_location, audit_range_lines, load_ip_ranges
 
+# Location file lines made up for the test.
 LINES = [
     "X\tP1\tC1\tI1\t167772160\t167772415",
     "X\tP1\tC2\tI2\t167772672\t167772672",
