@@ -30,15 +30,6 @@ def utc_hour(ts: Column) -> Column:
     return truncate_us(ts, HOUR_US)
 
 
-def utc_minute(ts: Column) -> Column:
-    return truncate_us(ts, MINUTE_US)
-
-
-def day_start(day: Column) -> Column:
-    """Midnight UTC of a date, as an instant."""
-    return F.timestamp_micros(F.unix_date(day).cast("bigint") * F.lit(DAY_US))
-
-
 def utc_instant(text: str) -> Column:
     """Literal instant for a ``YYYY-MM-DD[ HH:MM[:SS]]`` text read as UTC."""
     from datetime import datetime, timezone

@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from tvpulse.functions.timecols import utc_date
 
-REJECT_COLUMNS = ("topic", "partition", "offset", "value", "status")
-
-
 def landed_rows(parsed_wide: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Wide rows plus ``status``, ``topic``, the line of rejected records and ``event_date``.
 

@@ -163,10 +163,6 @@ def active_counts_stream(wide: DataFrame) -> DataFrame:
     return metrics.active_by_app(wide)
 
 
-def geo_counts_stream(wide: DataFrame) -> DataFrame:
-    return metrics.geo_distribution(wide)
-
-
 def active_users_stream(wide: DataFrame) -> DataFrame:
     """Distinct devices per app in five-minute windows sliding by one minute.
 
