@@ -89,21 +89,23 @@ def parse_status_by_minute(parsed: DataFrame) -> DataFrame:
 def app_minute_dense(wide: DataFrame, start: str, end: str) -> DataFrame:
     """Per-minute good-row counts for every app over ``[start, end)``, zeros included.
 
-    The minute grid is generated per app with ``sequence`` and left-joined
-    to the sparse counts, so no cross join is needed.
+    Each app's sparse counts are gathered into one map of at most the
+    range's number of minutes (bounded by the range, not by the data), and
+    the full minute grid is generated from it, so the input is parsed once
+    and no join or cross join is needed.
     """
     lo, hi = utc_instant(start), utc_instant(end)
     rows = wide.where(_ok() & (F.col("eventtime") >= lo) & (F.col("eventtime") < hi))
-    counts = _windowed(rows, "eventtime", "1 minute", None, ["appkey"]).count().select(
-        F.col("w.start").alias("minute"), "appkey", "count"
+    counts = _windowed(rows, "eventtime", "1 minute", None, ["appkey"]).count()
+    per_app = counts.groupBy("appkey").agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col("w.start"), F.col("count")))).alias("by_minute")
     )
-    apps = counts.select("appkey").distinct()
-    grid = apps.select(
-        F.explode(F.sequence(lo, hi - F.expr("INTERVAL 1 MINUTE"), F.expr("INTERVAL 1 MINUTE"))).alias("minute"),
+    minutes = F.sequence(lo, hi - F.expr("INTERVAL 1 MINUTE"), F.expr("INTERVAL 1 MINUTE"))
+    grid = per_app.select("appkey", "by_minute", F.explode(minutes).alias("minute"))
+    return grid.select(
+        "minute",
         "appkey",
-    )
-    return grid.join(counts, ["minute", "appkey"], "left").select(
-        "minute", "appkey", F.coalesce("count", F.lit(0)).cast("bigint").alias("count")
+        F.coalesce(F.try_element_at("by_minute", F.col("minute")), F.lit(0)).cast("bigint").alias("count"),
     )
 
 

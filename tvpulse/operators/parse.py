@@ -154,13 +154,23 @@ def status_column(fields: Sequence[str]) -> Column:
     )
 
 
-def parse_columns(envelopes: DataFrame) -> DataFrame:
-    """All parse stages as one projection, without barriers.
+STAGES = ("line", "params", "payload", "json", "time")
 
-    Column pruning keeps only what a caller selects, so a query that needs
-    just the IP or the query parameters never decodes a payload.
+
+def parse_columns(envelopes: DataFrame, upto: str = "time") -> DataFrame:
+    """The parse stages up to ``upto``, ending in a barrier.
+
+    Stages are ``line`` (line split), ``params`` (IP number and query
+    parameters), ``payload`` (decoding), ``json`` (payload parse) and
+    ``time`` (client time parts). A query that needs only the query
+    parameters never decodes a payload. The closing barrier keeps filters
+    written on these columns from being rewritten into copies of the parse.
     """
-    return with_time(with_json(with_payload(with_params(log_parts(envelopes)))))
+    steps = {"params": with_params, "payload": with_payload, "json": with_json, "time": with_time}
+    df = log_parts(envelopes)
+    for stage in STAGES[1 : STAGES.index(upto) + 1]:
+        df = steps[stage](df)
+    return _barrier(df, BUS_COLUMNS, [c for c in df.columns if c not in BUS_COLUMNS])
 
 
 _PARSED = (
@@ -176,7 +186,8 @@ def parse_envelopes(envelopes: DataFrame, fields: Sequence[str] = DEFAULT_FIELDS
     parsed = with_time(parsed).withColumn(
         "nested", P.json_object_entries(F.col("value_text"))
     )
-    return parsed.withColumn("status", status_column(fields))
+    judged = parsed.withColumn("status", status_column(fields))
+    return _barrier(judged, BUS_COLUMNS, [c for c in judged.columns if c not in BUS_COLUMNS])
 
 
 def resolve_field(name: str) -> Column:

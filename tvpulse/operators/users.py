@@ -79,17 +79,29 @@ def new_users_daily(wide: DataFrame) -> DataFrame:
 
 
 def next_day_retention(wide: DataFrame) -> DataFrame:
-    """Share of each day's new devices per app active again the next day."""
+    """Share of each day's new devices per app active again the next day.
+
+    One window over each device's distinct active days (at most the number
+    of days in the data) finds its first day and whether the day after it is
+    among them, so the input is read once.
+    """
     days = _device_days(wide)
-    first = _first_days(days)
-    returned = days.select("appkey", "uuid", F.date_sub("day", 1).alias("first_day"))
-    flagged = first.join(
-        returned.withColumn("back", F.lit(1)), ["appkey", "uuid", "first_day"], "left"
+    device = Window.partitionBy("appkey", "uuid")
+    marked = days.select(
+        "appkey",
+        "uuid",
+        "day",
+        F.min("day").over(device).alias("first_day"),
+    )
+    marked = marked.withColumn(
+        "back", F.max((F.col("day") == F.date_add("first_day", 1)).cast("int")).over(device)
     )
-    cohorts = flagged.groupBy(F.col("first_day").alias("cohort_day"), "appkey").agg(
-        F.count(F.lit(1)).alias("cohort_size"), F.count("back").alias("retained")
+    cohorts = marked.where(F.col("day") == F.col("first_day")).groupBy(
+        F.col("first_day").alias("cohort_day"), "appkey"
+    ).agg(F.count(F.lit(1)).alias("cohort_size"), F.sum("back").alias("retained"))
+    return cohorts.withColumn("retained", F.col("retained").cast("bigint")).withColumn(
+        "rate", F.col("retained") / F.col("cohort_size")
     )
-    return cohorts.withColumn("rate", F.col("retained") / F.col("cohort_size"))
 
 
 def user_activity_summary(wide: DataFrame) -> DataFrame:

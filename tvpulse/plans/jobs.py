@@ -84,17 +84,17 @@ def envelope_project(spark: SparkSession, base: str) -> DataFrame:
 
 
 def log_extract(spark: SparkSession, base: str) -> DataFrame:
-    p = parse_columns(envelopes(spark, base))
+    p = parse_columns(envelopes(spark, base), "line")
     return p.select("topic", "partition", "offset", "well_formed", "ip", "query")
 
 
 def ip_to_long(spark: SparkSession, base: str) -> DataFrame:
-    p = parse_columns(envelopes(spark, base))
+    p = parse_columns(envelopes(spark, base), "params")
     return p.where("well_formed").select("topic", "partition", "offset", "ip", "ip_num")
 
 
 def query_params(spark: SparkSession, base: str) -> DataFrame:
-    p = parse_columns(envelopes(spark, base))
+    p = parse_columns(envelopes(spark, base), "params")
     keys = ["appkey", "ltype", "enc", "log", *PLACE_COLUMNS]
     return p.where("well_formed").select(
         "topic", "partition", "offset", "valid", *[F.col("q_" + k).alias(k) for k in keys]
@@ -102,21 +102,21 @@ def query_params(spark: SparkSession, base: str) -> DataFrame:
 
 
 def payload_url_decode(spark: SparkSession, base: str) -> DataFrame:
-    p = parse_columns(envelopes(spark, base))
+    p = parse_columns(envelopes(spark, base), "payload")
     return p.where(F.col("valid") & ~F.col("enciphered")).select(
         "topic", "partition", "offset", "payload", F.col("q_ltype").alias("ltype")
     )
 
 
 def payload_decipher(spark: SparkSession, base: str) -> DataFrame:
-    p = parse_columns(envelopes(spark, base))
+    p = parse_columns(envelopes(spark, base), "payload")
     return p.where(F.col("valid") & F.col("enciphered")).select(
         "topic", "partition", "offset", "payload", F.col("ltype_dec").alias("ltype")
     )
 
 
 def payload_json(spark: SparkSession, base: str) -> DataFrame:
-    p = parse_columns(envelopes(spark, base))
+    p = parse_columns(envelopes(spark, base), "json")
     return p.where(F.col("payload").isNotNull()).select(
         "topic", "partition", "offset", "is_object",
         F.col("itime_text").alias("itime"), F.col("value_text").alias("value"),
@@ -172,7 +172,7 @@ def ip_ranges_load(spark: SparkSession, base: str) -> DataFrame:
 
 
 def geo_range_join(spark: SparkSession, base: str) -> DataFrame:
-    p = parse_columns(envelopes(spark, base)).where("well_formed")
+    p = parse_columns(envelopes(spark, base), "params").where("well_formed")
     located = attach_location(p, "ip_num", ranges(spark, base))
     return located.select(
         "topic", "partition", "offset", "ip", "ip_num",
@@ -363,11 +363,11 @@ def client_backlog(spark: SparkSession, base: str) -> DataFrame:
 
 
 def unlocated_ips(spark: SparkSession, base: str) -> DataFrame:
-    return quality.unlocated_ips(parse_columns(envelopes(spark, base)), ranges(spark, base))
+    return quality.unlocated_ips(parse_columns(envelopes(spark, base), "params"), ranges(spark, base))
 
 
 def location_overrides(spark: SparkSession, base: str) -> DataFrame:
-    return quality.location_overrides(parse_columns(envelopes(spark, base)), ranges(spark, base))
+    return quality.location_overrides(parse_columns(envelopes(spark, base), "params"), ranges(spark, base))
 
 
 def ip_range_audit(spark: SparkSession, base: str) -> DataFrame:
