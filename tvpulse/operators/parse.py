@@ -179,14 +179,22 @@ _PARSED = (
 )
 
 
-def parse_envelopes(envelopes: DataFrame, fields: Sequence[str] = DEFAULT_FIELDS) -> DataFrame:
-    """Bus columns, every parse intermediate and ``status`` for ``fields``."""
+def parse_envelopes(
+    envelopes: DataFrame, fields: Sequence[str] = DEFAULT_FIELDS, sealed: bool = False
+) -> DataFrame:
+    """Bus columns, every parse intermediate and ``status`` for ``fields``.
+
+    ``sealed`` ends the frame in a barrier, for callers that filter on
+    ``status`` or the time parts directly; the wide table has its own.
+    """
     staged = with_json(with_payload(with_params(log_parts(envelopes))))
     parsed = _barrier(staged, BUS_COLUMNS, _PARSED)
     parsed = with_time(parsed).withColumn(
         "nested", P.json_object_entries(F.col("value_text"))
     )
     judged = parsed.withColumn("status", status_column(fields))
+    if not sealed:
+        return judged
     return _barrier(judged, BUS_COLUMNS, [c for c in judged.columns if c not in BUS_COLUMNS])
 
 

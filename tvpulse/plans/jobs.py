@@ -67,7 +67,7 @@ def wide(spark: SparkSession, base: str, fields: tuple[str, ...] = DEFAULT_FIELD
 
 
 def parsed(spark: SparkSession, base: str) -> DataFrame:
-    return parse_envelopes(envelopes(spark, base))
+    return parse_envelopes(envelopes(spark, base), sealed=True)
 
 
 # -- the live job's pieces ---------------------------------------------------
