@@ -8,15 +8,19 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tvpulse.functions.timecols import utc_date
 from tvpulse.operators import metrics, quality, users
 from tvpulse.operators.formats import get_format
+from tvpulse.functions.payload import field_with_fallback
 from tvpulse.operators.parse import (
     DEFAULT_FIELDS,
     FALLBACK_FIELDS,
+    STATUSES,
     parse_columns,
     parse_envelopes,
     wide_events as build_wide_events,
@@ -124,8 +128,6 @@ def payload_json(spark: SparkSession, base: str) -> DataFrame:
 
 
 def json_field_fallback(spark: SparkSession, base: str) -> DataFrame:
-    from tvpulse.functions.payload import field_with_fallback
-
     p = parsed(spark, base).where(F.col("status") == "ok")
     return p.select(
         "topic", "partition", "offset",
@@ -154,8 +156,6 @@ def parse_rejects(spark: SparkSession, base: str) -> DataFrame:
 
     Records per status are observed while the table is written.
     """
-    from tvpulse.operators.parse import STATUSES
-
     p = parsed(spark, base)
     counts = [F.count_if(F.col("status") == s).alias(s) for s in STATUSES]
     observed = p.observe("parse_status", *counts)
@@ -401,8 +401,6 @@ def sink_upsert_position(spark: SparkSession, base: str) -> DataFrame:
 
 
 def batch_backfill_active(spark: SparkSession, base: str) -> DataFrame:
-    from datetime import date
-
     day = date.fromisoformat(BACKFILL_DAY)
     table = active_store(spark, base)
     counts = active_by_app(spark, base)
