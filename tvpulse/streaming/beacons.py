@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -132,9 +133,16 @@ def batch_folder_writer(root: str, show_rows: int = 0) -> Callable[[DataFrame, i
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if show_rows:
-            batch.show(show_rows, truncate=False)
-        batch.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+        if not show_rows:
+            batch.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+            return
+        # Printed and written: computed once, not once per use.
+        kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            kept.show(show_rows, truncate=False)
+            kept.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+        finally:
+            kept.unpersist()
 
     return write
 
