@@ -197,3 +197,23 @@ def test_capped_replay(spark, base):
             assert earlier[1] <= later[0]
     full = _stream(spark, base, "stream_replay")
     assert full.count() == env.count()
+
+
+def test_device_state_evicted_after_watermark(spark, base):
+    from tvpulse.streaming.replay import stage_halves
+
+    work = tempfile.mkdtemp(prefix="evict-")
+    halves = stage_halves(spark, read_envelopes(spark, base), f"{work}/src")
+    sizes = []
+    for write_half in halves:
+        write_half()
+        wide = S.wide_stream(S.file_stream(spark, f"{work}/src"), jobs.ranges(spark, base), ("appkey", "uuid"))
+        q = S.run_available(
+            S.active_users_stream(wide), f"{work}/cp", "update", batch_fn=S.batch_folder_writer(f"{work}/out")
+        )
+        last = q.recentProgress[-1]
+        ops = last["stateOperators"] if isinstance(last, dict) else last.jsonValue["stateOperators"]
+        sizes.append({op["operatorName"]: op["numRowsTotal"] for op in ops})
+    peak = read_envelopes(spark, base).count()
+    for state in sizes:
+        assert state["dedupe"] < peak / 10
