@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tvpulse.llm import line_frequency, sharding, url_rules
+from tvpulse.llm import decontamination, license_scan, line_frequency, packing, sharding, token_counts, url_rules
 from tvpulse.sources.tables import read_table
 
 URL_RULES = [
@@ -37,3 +39,30 @@ def page_url_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Host, path and allow or block verdict of every page's URL."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.judge_urls(read_table(spark, base, "pages"), rules)
+
+
+def tokenizer_file(name: str) -> str:
+    """A tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_packing(spark: SparkSession, base: str) -> DataFrame:
+    """All documents as pieces packed into sequences of 2048 tokens."""
+    packed = packing.pack(read_table(spark, base, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Size and token count of every document, and whether it exceeds 4096 tokens."""
+    counts = token_counts.count_tokens(read_table(spark, base, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that contain a test item of the benchmark, with the edits between them."""
+    return decontamination.find_items(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+
+
+def license_notices(spark: SparkSession, base: str) -> DataFrame:
+    """Licence notices found in documents."""
+    return license_scan.find_notices(read_table(spark, base, "documents"))

@@ -93,6 +93,14 @@ def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Wo
     return Words(data, starts, np.flatnonzero(stops) + 1, np.searchsorted(starts, offsets))
 
 
+def merged(a: np.ndarray, b: np.ndarray, limit: int) -> np.ndarray:
+    """Sorted distinct positions up to ``limit`` that are in ``a`` or ``b``."""
+    held = np.zeros(limit + 1, dtype=bool)
+    held[a] = True
+    held[b] = True
+    return np.flatnonzero(held)
+
+
 def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of each byte range; equal bytes give equal hashes everywhere."""
     sizes = ends - starts
