@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tvpulse.llm import decontamination, license_scan, line_frequency, packing, sharding, token_counts, url_rules
+from tvpulse.llm import decontamination, license_scan, line_frequency, packing, sharding, shingle_join, token_counts, url_rules
 from tvpulse.sources.tables import read_table
 
 URL_RULES = [
@@ -66,3 +66,8 @@ def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
 def license_notices(spark: SparkSession, base: str) -> DataFrame:
     """Licence notices found in documents."""
     return license_scan.find_notices(read_table(spark, base, "documents"))
+
+
+def document_links(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents linked by 85 % of their four-word shingles."""
+    return shingle_join.link_documents(read_table(spark, base, "documents"), width=4, similarity=0.85)
