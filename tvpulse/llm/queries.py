@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tvpulse.llm import decontamination, license_scan, line_frequency, packing, sharding, shingle_join, token_counts, url_rules
+from tvpulse.llm import (
+    decontamination,
+    license_scan,
+    line_frequency,
+    packing,
+    passages,
+    personal_data,
+    sharding,
+    shingle_join,
+    token_counts,
+    url_rules,
+)
 from tvpulse.sources.tables import read_table
 
 URL_RULES = [
@@ -71,3 +82,19 @@ def license_notices(spark: SparkSession, base: str) -> DataFrame:
 def document_links(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents linked by 85 % of their four-word shingles."""
     return shingle_join.link_documents(read_table(spark, base, "documents"), width=4, similarity=0.85)
+
+
+def document_personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """Counts and positions of personal data in every document."""
+    found = personal_data.find_spans(read_table(spark, base, "documents"))
+    spans, kinds = F.col("spans"), ["email", "ip", "card", "phone"]
+    listed = lambda part: F.array_join(F.transform(part, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of_kind = lambda kind: lambda s: s["kind"] == kind
+    counts = [F.size(F.filter(spans, of_kind(kind))).cast("long").alias(f"n_{kind}") for kind in kinds]
+    base_only = F.filter(spans, lambda s: s["kind"] != "term")
+    return found.select("doc_id", *counts, F.sha2(listed(base_only), 256).alias("base_sha256"), listed(spans).alias("spans"))
+
+
+def document_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Passages that repeat across documents and the copies to remove."""
+    return passages.repeated_passages(read_table(spark, base, "documents"))

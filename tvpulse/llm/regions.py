@@ -1,101 +1,146 @@
 """Exact similarity join of sets in the metric space of the Jaccard distance.
 
-Members meet in regions: whoever may be close shares one. A small region is
-joined directly. A large one is cut by pivots, some of its own members:
-
-* every member's distance to the pivots is measured, which joins the pivots;
-* each member moves to the cell of its nearest pivot (its Voronoi region), or to
-  a common far cell when no pivot is near;
-* by the triangle inequality a close pair lies in one cell once each member is
-  also copied to the cells whose pivot is at most two radii farther than its own;
-* members linked to one pivot are already connected and not compared again, so
-  a cell that holds only those is done.
-
-Cells are regions of the next round. Each round removes its pivots and doubles
-their number, so the recursion ends, and no pair within the radius stays
-unconnected.
+Members meet in regions: whoever may be close shares one. Small regions are
+joined directly. Large regions that share members form a cloud, and a cloud is
+joined around pivots, some of its own members:
+
+* every member's exact distance to the pivots is measured. Whoever lies within
+  the radius of a pivot is linked to it, which settles most of a cloud of copies;
+* members go to the cell of their nearest pivot (its Voronoi region). By the
+  triangle inequality a close pair differs by at most one radius in its distance
+  to every pivot, so a member is also copied to each cell within that window;
+* cells are cut into blocks and joined block by block, and only members that no
+  link connects yet are compared. Their parity sketches rule out nearly all
+  pairs, and the exact distance decides the rest.
+
+No pair within the radius stays unconnected, and no group has to fit one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tvpulse.llm.columns import settle
+from tvpulse.llm.components import connected_components
 
 SMALL = 32  #: members a region may have to be joined directly
-PIVOTS = 8  #: pivots of a region in the first round
-NEAR = 0.5  #: members farther than this from all pivots share the far cell
+PIVOTS = 8  #: pivots of a cloud
+BLOCK = 2048  #: members of a block
+BITS = 1024  #: size of a parity sketch
 
-#: Takes pairs ``a``, ``b`` and whether only links are wanted; returns them with ``distance``.
-Measure = Callable[[DataFrame, bool], DataFrame]
+#: Takes pairs ``a``, ``b`` and returns them with their exact ``distance``.
+Measure = Callable[[DataFrame], DataFrame]
 
 
-def shared(members: DataFrame) -> DataFrame:
-    """Regions (``region``, ``members``) that hold more than one member."""
-    return members.groupBy("region").agg(F.count("*").alias("members")).where("members > 1")
+def parity_sketch(members: np.ndarray) -> np.ndarray:
+    """For each residue, whether an odd number of set members has it, as 16 longs.
 
+    Two sketches differ in at most as many bits as the sets differ in members.
+    """
+    flags = np.bincount((members % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1
+    return np.packbits(flags.astype(np.uint8)).view(np.int64)
 
-def direct_pairs(members: DataFrame, radius: float) -> DataFrame:
-    """Pairs within small regions that sizes and links do not rule out."""
-    pair = F.struct("size", "id", "hub")
-    ranked = F.sort_array(F.collect_list(pair))  # at most SMALL members
-    later = lambda all_, x, i: F.filter(
-        all_, lambda y, j: (j > i) & (y["hub"] != x["hub"]) & (y["id"] != x["id"]) & (x["size"] >= (1 - radius) * y["size"])
-    )
-    pairs = lambda all_: F.flatten(
-        F.transform(all_, lambda x, i: F.transform(later(all_, x, i), lambda y: F.struct(F.least(x["id"], y["id"]).alias("a"), F.greatest(x["id"], y["id"]).alias("b"))))
+
+def most_differing(radius: float) -> float:
+    """Share of the summed sizes of two sets by which sets within ``radius`` may differ."""
+    return radius / (2 - radius)
+
+
+def _pairs_of_small(members: DataFrame, radius: float) -> DataFrame:
+    """Pairs within small regions whose sizes allow a link."""
+    ranked = F.sort_array(F.collect_list(F.struct("size", "id")))  # at most SMALL members
+    fits = lambda x, i, y, j: (j > i) & (y["id"] != x["id"]) & (x["size"] >= (1 - radius) * y["size"])
+    pair = lambda x, y: F.struct(F.least(x["id"], y["id"]).alias("a"), F.greatest(x["id"], y["id"]).alias("b"))
+    pairs = lambda all_: F.flatten(F.transform(all_, lambda x, i: F.transform(F.filter(all_, lambda y, j: fits(x, i, y, j)), lambda y: pair(x, y))))
+    return members.groupBy("region").agg(ranked.alias("all")).select(F.inline(pairs(F.col("all")))).distinct()
+
+
+def _not_ruled_out(pairs: DataFrame, sketches: DataFrame, radius: float) -> DataFrame:
+    """Pairs whose parity sketches are close enough for a link."""
+    differ = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+    return (
+        pairs.join(sketches.select("id", "size", "parity").toDF("a", "size_a", "parity_a"), "a")
+        .join(sketches.select("id", "size", "parity").toDF("b", "size_b", "parity_b"), "b")
+        .where(differ <= most_differing(radius) * (F.col("size_a") + F.col("size_b")) + 1e-6)
+        .select("a", "b")
+        .distinct()
     )
-    grouped = members.groupBy("region").agg(ranked.alias("all"))
-    return grouped.select(F.inline(pairs(F.col("all")))).distinct()
-
-
-def split_region(members: DataFrame, measure: Measure, radius: float, turn: int) -> tuple[DataFrame, DataFrame]:
-    """Links to pivots, and the members of the next round's regions."""
-    bucket = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(PIVOTS << turn))
-    first = F.min(F.struct((F.col("hub") != F.col("id")).alias("linked"), F.col("id")))
-    pivots = members.groupBy("region", bucket.alias("bucket")).agg(first["id"].alias("pivot")).select("region", "pivot")
-    asked = settle(members.join(pivots, "region"), "regions")
-    pairs = asked.where("id != pivot").select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
-    known = settle(measure(pairs, False), "regions")
-    apart = (
-        asked.withColumn("a", F.least("id", "pivot"))
-        .withColumn("b", F.greatest("id", "pivot"))
-        .join(known, ["a", "b"], "left")
-        .groupBy("region", "id", "size", "hub")
-        .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("distance", F.lit(1.0)).alias("distance"), "pivot"))).alias("near"), F.max(F.col("id") == F.col("pivot")).alias("done"))
-    ).where(~F.col("done"))  # a member has one entry for each pivot
-    nearest = F.col("near")[0]
-    reach = F.least(nearest["distance"] + radius, F.lit(NEAR)) + radius
-    own = F.when(nearest["distance"] <= NEAR, nearest["pivot"]).otherwise(F.lit(-1))
-    others = F.filter("near", lambda p: (p["distance"] <= reach + 1e-9) & (p["pivot"] != own))
-    cells = F.array_union(F.array(own), others["pivot"])
-    hub = F.when((F.col("hub") == F.col("id")) & (nearest["distance"] <= radius), nearest["pivot"]).otherwise(F.col("hub"))
-    moved = apart.select("region", "id", "size", hub.alias("hub"), F.explode(cells).alias("cell"))
-    moved = settle(moved.select(F.xxhash64("region", "cell", F.lit(turn)).alias("region"), "id", "size", "hub"), "regions")
-    open_ = moved.groupBy("region").agg(F.min("hub").alias("lo"), F.max("hub").alias("hi")).where("lo != hi").select("region")
-    return known.where(F.col("distance") <= radius).select("a", "b"), moved.join(open_, "region")
-
-
-def join_regions(members: DataFrame, measure: Measure, radius: float) -> DataFrame:
-    """Links ``a``, ``b`` that connect all ``id`` within ``radius`` of each other.
-
-    ``members`` has ``region``, ``id`` and the set's ``size``; ids sharing no
-    region are never compared.
+
+
+def _block_pairs(radius: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Joins one pair of blocks: unconnected members that sizes, pivots and sketches keep together."""
+
+    def join(group: pd.DataFrame) -> pd.DataFrame:
+        left, right = group[group["side"] != 1], group[group["side"] != 0]
+        far = np.stack(right["near"].to_list())
+        bits = np.stack(right["parity"].to_list()).view(np.uint64)
+        ids, hubs, sizes = (right[c].to_numpy() for c in ("id", "hub", "size"))
+        a, b = [], []
+        for row in left.itertuples():
+            at = np.flatnonzero((hubs != row.hub) & (np.minimum(sizes, row.size) >= (1 - radius) * np.maximum(sizes, row.size) - 1e-6))
+            at = at[(np.abs(far[at] - np.asarray(row.near)) <= radius + 1e-9).all(axis=1)]
+            differ = np.bitwise_count(bits[at] ^ np.asarray(row.parity).view(np.uint64)).sum(axis=1, dtype=np.int64)
+            at = at[differ <= most_differing(radius) * (sizes[at] + row.size) + 1e-6]
+            a.append(np.minimum(ids[at], row.id))
+            b.append(np.maximum(ids[at], row.id))
+        return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)}) if a else pd.DataFrame({"a": [], "b": []}, dtype="int64")
+
+    return join
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """Each member once for every pair of blocks of its cell that its own block is in."""
+    count = F.greatest(F.ceil(F.col("held") / BLOCK), F.lit(1)).cast("int")
+    own = F.pmod(F.xxhash64("id"), count).cast("int")
+    sizes = members.groupBy("cell").agg(F.count("*").alias("held"))
+    dealt = members.join(sizes, "cell").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), count - 1)))
+    side: Column = F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1)
+    return dealt.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other"), "side": side}).drop("own", "other", "held")
+
+
+def _join_clouds(members: DataFrame, sketches: DataFrame, links: DataFrame, measure: Measure, radius: float) -> DataFrame:
+    """Links that large regions add."""
+    first = members.groupBy("region").agg(F.min("id").alias("a"))
+    clouds = connected_components(members.join(first, "region").select("a", F.col("id").alias("b"))).toDF("id", "cloud")
+    bucket = F.pmod(F.xxhash64("id"), F.lit(PIVOTS))
+    pivots = clouds.groupBy("cloud", bucket.alias("bucket")).agg(F.min("id").alias("pivot"))
+    asked = settle(clouds.join(pivots, "cloud").withColumns({"a": F.least("id", "pivot"), "b": F.greatest("id", "pivot")}), "regions")
+    known = settle(measure(asked.where("a != b").select("a", "b").distinct()), "regions")
+    found = known.where(F.col("distance") <= radius).select("a", "b")
+    distance = F.when(F.col("id") == F.col("pivot"), 0.0).otherwise(F.coalesce("distance", F.lit(1.0)))
+    to_pivot = lambda k: F.coalesce(F.max(F.when(F.col("bucket") == k, distance)), F.lit(1.0))
+    near = asked.join(known, ["a", "b"], "left").groupBy("cloud", "id").agg(F.array(*[to_pivot(k) for k in range(PIVOTS)]).alias("near"))
+    hubs = connected_components(links.union(found)).toDF("id", "hub")
+    placed = near.join(hubs, "id", "left").withColumn("hub", F.coalesce("hub", "id")).join(sketches.select("id", "size", "parity"), "id")
+    # The pair's nearer pivot: the other member is at most one radius farther from it, so two from its own nearest.
+    least = F.array_min("near")
+    window = F.filter(F.transform("near", lambda d, k: F.when(d <= least + 2 * radius, k)), lambda k: k.isNotNull())
+    cells = placed.withColumn("cell", F.explode(F.when(least > 1 - 2 * radius, F.array(F.lit(-1))).otherwise(window)))
+    edge = placed.where((least > 1 - 3 * radius) & (least <= 1 - 2 * radius)).withColumn("cell", F.lit(-1))
+    cells = settle(cells.union(edge).withColumn("cell", F.xxhash64("cloud", "cell")).drop("cloud"), "regions")
+    mixed = cells.groupBy("cell").agg(F.min("hub").alias("lo"), F.max("hub").alias("hi")).where("lo != hi").select("cell")
+    pairs = _blocks(cells.join(mixed, "cell")).groupBy("cell", "low", "high").applyInPandas(_block_pairs(radius), "a long, b long")
+    close = measure(settle(pairs.distinct(), "regions")).where(F.col("distance") <= radius)
+    return found.union(close.select("a", "b"))
+
+
+def join_regions(members: DataFrame, sketches: DataFrame, measure: Measure, radius: float) -> DataFrame:
+    """Links ``a``, ``b`` that connect all ids within ``radius`` of each other.
+
+    ``members`` has ``region``, ``id`` and the set's ``size``; ids that share no
+    region are never compared. ``sketches`` has ``id``, ``size`` and ``parity``.
     """
-    members = settle(members.join(shared(members), "region").withColumn("hub", F.col("id")), "regions")
-    pairs, links, turn = None, None, 0
-    while True:
-        small = direct_pairs(members.where(F.col("members") <= SMALL), radius)
-        pairs = small if pairs is None else pairs.union(small)
-        large = members.where(F.col("members") > SMALL).drop("members")
-        if large.isEmpty():
-            break
-        found, members = split_region(large, measure, radius, turn)
-        links = found if links is None else links.union(found)
-        members = settle(members.join(shared(members), "region"), "regions")
-        turn += 1
-    close = measure(settle(pairs.distinct(), "regions"), True).where(F.col("distance") <= radius).select("a", "b")
-    return close if links is None else close.union(links)
+    shared = members.groupBy("region").agg(F.count("*").alias("members")).where("members > 1")
+    members = settle(members.join(shared, "region"), "regions")
+    pairs = _not_ruled_out(_pairs_of_small(members.where(F.col("members") <= SMALL), radius), sketches, radius)
+    close = measure(settle(pairs, "regions")).where(F.col("distance") <= radius)
+    links = settle(close.select("a", "b"), "regions")
+    large = members.where(F.col("members") > SMALL)
+    if large.isEmpty():
+        return links
+    return links.union(_join_clouds(large, sketches, links, measure, radius))

@@ -26,12 +26,11 @@ from pyspark.sql import functions as F
 
 from tvpulse.llm.columns import settle
 from tvpulse.llm.components import connected_components
-from tvpulse.llm.regions import join_regions
+from tvpulse.llm.regions import join_regions, parity_sketch
 from tvpulse.llm.wordhash import find_words, mix, shingles, text_slices
 
 COMMON = 8  #: documents above which a shingle counts as common
 MAX_COMMON = 1_000_000  #: most common shingles kept for ordering; the order never affects the result
-BITS = 1024  #: size of the parity sketch that rules out distant pairs
 MAX_BROADCAST = 2_000_000
 
 
@@ -98,8 +97,7 @@ def sketches(docs: DataFrame, width: int, radius: float) -> DataFrame:
                     take = len(s) - int(np.ceil((1 - radius) * len(s) - 1e-9)) + 1 if len(s) else 0
                     rare = s[~often][:take]
                     first.append(np.append(rare, s[often][: take - len(rare)]).view(np.int64))
-                    flags = np.bincount((s % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1
-                    parity.append(np.packbits(flags.astype(np.uint8)).view(np.int64))
+                    parity.append(parity_sketch(s))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["doc_id"].slice(row, len(sets)),
@@ -128,10 +126,20 @@ def _common_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(shared, pa.int64()), pa.array(union, pa.int64())], ["a", "b", "shared", "union"])
 
 
+def pair_distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Exact Jaccard distances of pairs ``a``, ``b``, given ``id`` and ``set`` of each member."""
+    both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").select("a", "b", "set_a", "set_b")
+    counted = both.mapInArrow(_common_counts, "a long, b long, shared long, union long")
+    return counted.select("a", "b", (1 - F.col("shared") / F.col("union")).alias("distance"))
+
+
 def set_distances(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
     """Exact Jaccard distances of pairs ``a``, ``b`` of documents, from their whole texts."""
     ids = settle(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "shingle-join")
-    few = ids.count() <= MAX_BROADCAST
+    count = ids.count()
+    if not count:
+        return pairs.withColumn("distance", F.lit(1.0))
+    few = count <= MAX_BROADCAST
     wanted = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")
 
     def collect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,9 +149,7 @@ def set_distances(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(row, len(sets)), values], ["id", "set"])
 
     sets = settle(wanted.mapInArrow(collect, "id long, set array<long>"), "shingle-join")
-    both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").select("a", "b", "set_a", "set_b")
-    counted = both.mapInArrow(_common_counts, "a long, b long, shared long, union long")
-    return counted.select("a", "b", (1 - F.col("shared") / F.col("union")).alias("distance"))
+    return pair_distances(pairs, sets)
 
 
 def link_documents(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -158,21 +164,8 @@ def link_documents(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     alone = known.where("id = node")
     members = alone.select(F.explode("first").alias("region"), "id", "size")
 
-    def measure(pairs: DataFrame, links_only: bool) -> DataFrame:
-        if links_only:  # differing parities are differing shingles: too many rule a link out
-            sketch = alone.select("id", "size", "parity")
-            differ = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
-            pairs = (
-                pairs.join(sketch.toDF("a", "size_a", "parity_a"), "a")
-                .join(sketch.toDF("b", "size_b", "parity_b"), "b")
-                .where(differ <= radius / (2 - radius) * (F.col("size_a") + F.col("size_b")) + 1e-6)
-                .select("a", "b")
-                .distinct()
-            )
-            pairs = settle(pairs, "shingle-join")
-        return set_distances(docs, pairs, width)
-
-    reach = connected_components(join_regions(members, measure, radius + 1e-9)).toDF("node", "component")
+    links = join_regions(members, alone, lambda pairs: set_distances(docs, pairs, width), radius + 1e-9)
+    reach = connected_components(links).toDF("node", "component")
     return known.join(reach, "node", "left").select(
         F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.coalesce("component", "node", "id").alias("component_id")
     )
