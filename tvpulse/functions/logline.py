@@ -32,9 +32,10 @@ CIPHER_TO = _SWAP_RIGHT + _SWAP_LEFT
 QUERY_KEYS = ("appkey", "ltype", "enc", "log", "country", "province", "city", "isp")
 
 # A query is valid when, after trailing '&' are dropped, every '&'-separated
-# token still holds '=' once its own trailing '=' are removed.
-_TOKEN = r"[^&=]*=[^&]*[^&=]=*"
-_VALID_QUERY = rf"\A{_TOKEN}(?:&{_TOKEN})*&*\z"
+# token still holds '=' once its own trailing '=' are removed. The pattern finds
+# one token that does not; it never repeats a group, so no query is too long.
+_BAD_TOKEN = r"(?:\A|&)[^&=]*+=*+(?:&|\z)"
+_BAD_ESCAPE = r"%(?![0-9A-Fa-f]{2})"
 
 
 def line_text(value: Column) -> Column:
@@ -80,7 +81,7 @@ def ip_to_long(ip: Column) -> Column:
 
 def query_valid(query: Column) -> Column:
     """True when every parameter token carries a '=' with text after it."""
-    return query.rlike(_VALID_QUERY)
+    return ~F.rtrim(query, F.lit("&")).rlike(_BAD_TOKEN)
 
 
 def _key_pattern(keys: tuple[str, ...], capture_value: bool) -> str:
@@ -113,17 +114,17 @@ def form_decode(text: Column) -> Column:
     """Form-decode: '+' is a space, ``%XX`` a byte, the bytes read as UTF-8.
 
     NULL when the text is NULL, an escape is malformed or the escaped bytes
-    are not valid UTF-8. Spark's decoder already rejects bad escapes; it
-    replaces undecodable bytes, so runs of escapes are checked only when the
-    result holds a replacement character.
+    are not valid UTF-8. Spark's decoder accepts signs inside escapes, so those
+    are checked first; it replaces undecodable bytes, so runs of escapes are
+    checked only when the result holds a replacement character.
     """
     decoded = F.try_url_decode(text)
-    runs = F.regexp_extract_all(text, F.lit(r"(?:%[0-9A-Fa-f]{2})+"), 0)
+    runs = F.regexp_extract_all(text, F.lit(r"(?:%[0-9A-Fa-f]{2})++"), 0)
     # A NUL byte between runs ends any unfinished sequence, so the joined
     # bytes are valid exactly when every run is.
     joined = F.replace(F.array_join(runs, "%00"), F.lit("%"), F.lit(""))
     runs_ok = F.is_valid_utf8(F.unhex(joined).cast("string"))
-    return F.when(~F.contains(decoded, F.lit("\ufffd")) | runs_ok, decoded)
+    return F.when(~text.rlike(_BAD_ESCAPE) & (~F.contains(decoded, F.lit("\ufffd")) | runs_ok), decoded)
 
 
 def swap_chars(text: Column) -> Column:

@@ -2,7 +2,8 @@
 
 The payload is parsed once into a ``map<string,string>`` with ``from_json``.
 Wrapping the text in ``[...]`` makes the JSON reader reject trailing text and
-lets a single-element check tell objects from arrays and scalars. The map
+lets a single-element check tell objects from arrays and scalars. Text that
+could close the bracket early is also read as a member of an object. The map
 keeps repeated keys in order, so lookups take the last occurrence.
 """
 
@@ -12,6 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _OBJECTS = "array<map<string,string>>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MAY_CLOSE_EARLY = r"\}\s*\]"
 
 # y-M-d H:m:s with one- or two-digit fields and an optional fraction.
 _ITIME = r"\A(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2}(?:\.\d+)?)\z"
@@ -23,8 +26,10 @@ def json_object_entries(text: Column) -> Column:
     Strings give their content, numbers and booleans their JSON text and
     nested objects or arrays their JSON text; JSON null gives NULL.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _OBJECTS)
-    return F.when(F.size(wrapped) == 1, F.get(wrapped, 0))
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _OBJECTS, _STRICT)
+    member = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "map<string,string>", _STRICT)
+    whole = ~text.rlike(_MAY_CLOSE_EARLY) | member.isNotNull()
+    return F.when((F.size(wrapped) == 1) & whole, F.get(wrapped, 0))
 
 
 def entry(entries: Column, key: str) -> Column:
@@ -62,9 +67,12 @@ def time_minute(itime: Column) -> Column:
 
 
 def client_time(itime: Column) -> Column:
-    """The client ``itime`` text read as a UTC timestamp; NULL when not a valid one."""
+    """The client ``itime`` text read as a UTC timestamp; NULL when not a valid one.
+
+    Fractions are cut, not rounded, to microseconds.
+    """
     part = [F.get(F.split(itime, "[- :]"), i) for i in range(6)]
-    second = part[5].try_cast("decimal(16,6)")
+    second = F.regexp_extract(part[5], r"\A\d+(?:\.\d{1,6})?", 0).try_cast("decimal(16,6)")
     ts = F.try_make_timestamp(
         part[0].try_cast("int"),
         part[1].try_cast("int"),
