@@ -11,7 +11,9 @@ joined around pivots, some of its own members:
   to every pivot, so a member is also copied to each cell within that window;
 * cells are cut into blocks and joined block by block, and only members that no
   link connects yet are compared. Their parity sketches rule out nearly all
-  pairs, and the exact distance decides the rest.
+  pairs, and the exact distance decides the rest. A first round takes each
+  member's closest candidate only, which connects most of a dense cloud; the
+  second takes all candidates that are still unconnected.
 
 No pair within the radius stays unconnected, and no group has to fit one task.
 """
@@ -72,7 +74,7 @@ def _not_ruled_out(pairs: DataFrame, sketches: DataFrame, radius: float) -> Data
     )
 
 
-def _block_pairs(radius: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _block_pairs(radius: float, closest: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Joins one pair of blocks: unconnected members that sizes, pivots and sketches keep together."""
 
     def join(group: pd.DataFrame) -> pd.DataFrame:
@@ -85,7 +87,10 @@ def _block_pairs(radius: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
             at = np.flatnonzero((hubs != row.hub) & (np.minimum(sizes, row.size) >= (1 - radius) * np.maximum(sizes, row.size) - 1e-6))
             at = at[(np.abs(far[at] - np.asarray(row.near)) <= radius + 1e-9).all(axis=1)]
             differ = np.bitwise_count(bits[at] ^ np.asarray(row.parity).view(np.uint64)).sum(axis=1, dtype=np.int64)
-            at = at[differ <= most_differing(radius) * (sizes[at] + row.size) + 1e-6]
+            allowed = differ <= most_differing(radius) * (sizes[at] + row.size) + 1e-6
+            at = at[allowed]
+            if closest and len(at):
+                at = at[[int(np.argmin(differ[allowed]))]]
             a.append(np.minimum(ids[at], row.id))
             b.append(np.maximum(ids[at], row.id))
         return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)}) if a else pd.DataFrame({"a": [], "b": []}, dtype="int64")
@@ -115,18 +120,21 @@ def _join_clouds(members: DataFrame, sketches: DataFrame, links: DataFrame, meas
     distance = F.when(F.col("id") == F.col("pivot"), 0.0).otherwise(F.coalesce("distance", F.lit(1.0)))
     to_pivot = lambda k: F.coalesce(F.max(F.when(F.col("bucket") == k, distance)), F.lit(1.0))
     near = asked.join(known, ["a", "b"], "left").groupBy("cloud", "id").agg(F.array(*[to_pivot(k) for k in range(PIVOTS)]).alias("near"))
-    hubs = connected_components(links.union(found)).toDF("id", "hub")
-    placed = near.join(hubs, "id", "left").withColumn("hub", F.coalesce("hub", "id")).join(sketches.select("id", "size", "parity"), "id")
+    placed = near.join(sketches.select("id", "size", "parity"), "id")
     # The pair's nearer pivot: the other member is at most one radius farther from it, so two from its own nearest.
     least = F.array_min("near")
     window = F.filter(F.transform("near", lambda d, k: F.when(d <= least + 2 * radius, k)), lambda k: k.isNotNull())
     cells = placed.withColumn("cell", F.explode(F.when(least > 1 - 2 * radius, F.array(F.lit(-1))).otherwise(window)))
     edge = placed.where((least > 1 - 3 * radius) & (least <= 1 - 2 * radius)).withColumn("cell", F.lit(-1))
     cells = settle(cells.union(edge).withColumn("cell", F.xxhash64("cloud", "cell")).drop("cloud"), "regions")
-    mixed = cells.groupBy("cell").agg(F.min("hub").alias("lo"), F.max("hub").alias("hi")).where("lo != hi").select("cell")
-    pairs = _blocks(cells.join(mixed, "cell")).groupBy("cell", "low", "high").applyInPandas(_block_pairs(radius), "a long, b long")
-    close = measure(settle(pairs.distinct(), "regions")).where(F.col("distance") <= radius)
-    return found.union(close.select("a", "b"))
+    for closest in (True, False):
+        hubs = connected_components(links.union(found)).toDF("id", "hub")
+        unlike = cells.join(hubs, "id", "left").withColumn("hub", F.coalesce("hub", "id"))
+        mixed = unlike.groupBy("cell").agg(F.min("hub").alias("lo"), F.max("hub").alias("hi")).where("lo != hi").select("cell")
+        blocks = _blocks(unlike.join(mixed, "cell")).groupBy("cell", "low", "high")
+        pairs = settle(blocks.applyInPandas(_block_pairs(radius, closest), "a long, b long").distinct(), "regions")
+        found = settle(found.union(measure(pairs).where(F.col("distance") <= radius).select("a", "b")), "regions")
+    return found
 
 
 def join_regions(members: DataFrame, sketches: DataFrame, measure: Measure, radius: float) -> DataFrame:
