@@ -15,7 +15,7 @@ LINES = [
     "X\tP1\tC1\tI1\t167772160\t167772415",
     "X\tP1\tC2\tI2\t167772672\t167772672",
     "X\tP2\tC3\tI1\t167837440\t167903487",
-    "中国\t福建省\t福州市\t铁通\t3546428672\t3546428679",
+    "样国\t样例省\t样例市\t样网\t3546428672\t3546428679",
 ]
 
 
@@ -38,13 +38,13 @@ def locate(spark, lines, ips):
 def test_boundaries(spark):
     ips = [ip("10.0.0.0"), ip("10.0.0.255"), ip("10.0.2.0"), ip("10.1.7.7"), ip("211.98.53.7"),
            ip("9.255.255.255"), ip("10.0.1.0"), ip("211.98.53.8"), None]
-    assert locate(spark, LINES, ips) == ["C1", "C1", "C2", "C3", "福州市", None, None, None, None]
+    assert locate(spark, LINES, ips) == ["C1", "C1", "C2", "C3", "样例市", None, None, None, None]
 
 
 def test_shuffled_blank_repeated_lines_give_same_result(spark):
     dirty = LINES[::-1] + ["", "   \t ", LINES[0] + "\r", LINES[1]]
     ips = [ip("10.0.0.7"), ip("10.2.0.255"), ip("211.98.53.0")]
-    assert locate(spark, dirty, ips) == ["C1", "C3", "福州市"]
+    assert locate(spark, dirty, ips) == ["C1", "C3", "样例市"]
     assert load_ip_ranges(lines_df(spark, dirty)).ranges.count() == 4
 
 
@@ -52,6 +52,8 @@ def test_shuffled_blank_repeated_lines_give_same_result(spark):
     "bad",
     [
         "Y\tP\tC\tI\t167772400\t167772500",  # overlaps the first range
+        "Y\tP\tC\tI\t0\t9999999999",  # holds all others, wider than IPv4
+        "Y\tP\tC\tI\t167772400\t9223372036854775807",  # starts inside the first range
         "Y\tP\tC\tI\t300\t200",  # inverted
         "Y\tP\tC\t100\t200",  # five fields
         "Y\tP\tC\tI\tx\t200",  # not a number
@@ -72,6 +74,14 @@ def test_bucketed_join_equals_search(spark):
     assert locate(spark, lines, probes) == expected
 
 
+def test_ranges_wider_than_ipv4(spark):
+    wide = ["W\tP\tWide\tI\t4294967296\t9000000000", "W\tP\tWidest\tI\t9000000001\t9223372036854775807"]
+    ips = [ip("10.0.0.7"), 4294967295, 4294967296, 9000000000, 9000000001, 1 << 62]
+    assert locate(spark, LINES + wide, ips) == ["C1", None, "Wide", "Wide", "Widest", "Widest"]
+    with pytest.raises(InvalidRangeFile):
+        load_ip_ranges(lines_df(spark, wide + ["W\tP\tC\tI\t8999999999\t99000000000"]))
+
+
 def test_audit(spark):
     lines = [LINES[2], "", LINES[0] + "\r", LINES[2], "  ", LINES[3]]
     out = {r["line_no"]: r for r in audit_range_lines(lines_df(spark, lines)).collect()}

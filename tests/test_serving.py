@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import micros, plain
@@ -51,6 +52,35 @@ def test_replace_day(spark):
     assert table_state(table) == {(micros("2027-01-03 10:00"), "a"): 5, (micros("2027-01-04 11:00"), "c"): 2}
 
 
+def test_day_without_new_counts_is_cleared(spark):
+    table = ServingTable(spark, tempfile.mkdtemp(prefix="serving-") + "/t", ["appkey"])
+    table.create(stored(spark, [("2027-01-03 10:00", "a", 5), ("2027-01-04 10:00", "a", 7)]))
+    table.replace_days(counts(spark, []), [date(2027, 1, 4)])
+    assert table_state(table) == {(micros("2027-01-03 10:00"), "a"): 5}
+    table.upsert(counts(spark, [("2027-01-04 10:00", "b", 1)]))
+    assert table_state(table) == {(micros("2027-01-03 10:00"), "a"): 5, (micros("2027-01-04 10:00"), "b"): 1}
+
+
+def test_crash_while_replacing_a_day_loses_nothing(spark, monkeypatch):
+    path = tempfile.mkdtemp(prefix="serving-") + "/t"
+    table = ServingTable(spark, path, ["appkey"]).create(stored(spark, [("2027-01-04 10:00", "a", 7)]))
+    new = counts(spark, [("2027-01-04 11:00", "c", 2)])
+
+    def crash(*_):
+        raise RuntimeError("crash before the rows are written")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ServingTable, "_append", crash)
+        with pytest.raises(RuntimeError):
+            table.replace_days(new, [date(2027, 1, 4)])
+    assert table_state(table) == {(micros("2027-01-04 10:00"), "a"): 7}
+    table._append(table._fresh(new), table._next_write())  # written, but the note of the cleared day is missing
+    assert table_state(table)[(micros("2027-01-04 10:00"), "a")] == 7
+    again = ServingTable(spark, path, ["appkey"])  # the job starts anew on the same table
+    again.replace_days(new, [date(2027, 1, 4)])
+    assert table_state(again) == {(micros("2027-01-04 11:00"), "c"): 2}
+
+
 def test_latest_and_reconcile(spark):
     s = stored(spark, [("2027-01-04 10:00", "a", 5), ("2027-01-04 10:05", "a", 6), ("2027-01-04 10:00", "<null>", 2)])
     latest = {r["appkey"]: (r["window_start"], r["count"]) for r in plain(latest_per_app(s))}

@@ -10,7 +10,7 @@ For the join each range is listed once per 64K-address block it touches
 (``ip >> 16``), which turns the range lookup into an equality join that Spark
 runs as a hash join. Disjoint IPv4 ranges gain at most 65,536 extra rows that
 way, so the listing stays small and its size is measured before it is
-broadcast.
+broadcast. Ranges beyond that width are listed in the same way by larger blocks.
 """
 
 from __future__ import annotations
@@ -25,13 +25,12 @@ from tvpulse.operators.scan import prior_max
 PLACE_COLUMNS = ("country", "province", "city", "isp")
 RANGE_COLUMNS = (*PLACE_COLUMNS, "ip_start", "ip_end")
 
-BUCKET_BITS = 16
-# Ranges touching more blocks than this lie outside IPv4; they are matched by
-# a separate, size-checked comparison instead of being listed per block.
-MAX_BUCKETS_PER_RANGE = 1 << 16
+# A range is listed by the smallest of these block sizes, in bits, of which it
+# touches at most MAX_BLOCKS blocks. IPv4 ranges always fit the first.
+BLOCK_BITS = (16, 32, 48)
+MAX_BLOCKS = 1 << 16
 # Largest block listing sent to every task; above it the join shuffles.
 BROADCAST_MAX_ROWS = 4_000_000
-MAX_WIDE_RANGES = 10_000
 
 # Reference SQL (DuckDB dialect) over the location file's lines.
 _LINE_FIELDS_SQL = """
@@ -97,28 +96,22 @@ def range_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _bucket_listing(ranges: DataFrame) -> DataFrame:
-    first = F.shiftright("ip_start", BUCKET_BITS)
-    last = F.shiftright("ip_end", BUCKET_BITS)
-    narrow = ranges.where(last - first < MAX_BUCKETS_PER_RANGE)
-    return narrow.select(F.explode(F.sequence(first, last)).alias("bucket"), *RANGE_COLUMNS)
-
-
-def _wide_ranges(ranges: DataFrame) -> DataFrame:
-    first = F.shiftright("ip_start", BUCKET_BITS)
-    last = F.shiftright("ip_end", BUCKET_BITS)
-    return ranges.where(last - first >= MAX_BUCKETS_PER_RANGE)
+def _list_blocks(ranges: DataFrame, bits: int) -> DataFrame:
+    """One row per block of ``2**bits`` addresses that a range listed by this size touches."""
+    blocks = lambda b: F.shiftright("ip_end", b) - F.shiftright("ip_start", b)
+    listed = blocks(bits) < MAX_BLOCKS
+    for smaller in BLOCK_BITS[: BLOCK_BITS.index(bits)]:
+        listed &= blocks(smaller) >= MAX_BLOCKS
+    touched = F.sequence(F.shiftright("ip_start", bits), F.shiftright("ip_end", bits))
+    return ranges.where(listed).select(F.explode(touched).alias("block"), *RANGE_COLUMNS)
 
 
 @dataclass(frozen=True)
 class RangeTable:
-    """Validated ranges plus the per-block listing used for joins."""
+    """Validated ranges, and their block listings used for joins: (bits, rows, listing)."""
 
     ranges: DataFrame
-    buckets: DataFrame
-    bucket_rows: int
-    wide: DataFrame
-    wide_rows: int
+    listings: tuple[tuple[int, int, DataFrame], ...]
 
 
 def load_ip_ranges(lines: DataFrame) -> RangeTable:
@@ -138,31 +131,23 @@ def load_ip_ranges(lines: DataFrame) -> RangeTable:
     )
     ranges = parsed.where(well_shaped).select(*RANGE_COLUMNS).dropDuplicates()
 
-    # Two ranges overlap exactly when they share an address, and a shared
-    # address lies in a block both are listed in. Within a block, sorted by
-    # start, any overlap shows up between neighbours.
-    buckets = _bucket_listing(ranges)
-    by_start = Window.partitionBy("bucket").orderBy("ip_start", "ip_end")
-    overlap = (F.lag("ip_end").over(by_start) >= F.col("ip_start")).cast("int")
-    wide = _wide_ranges(ranges)
-    # One small job: each check contributes (metric, value) rows.
-    checks = (
-        buckets.select(F.lit("rows").alias("metric"), F.lit(1).alias("v"))
-        .unionByName(buckets.select(F.lit("overlaps").alias("metric"), F.coalesce(overlap, F.lit(0)).alias("v")))
-        .unionByName(parsed.where(~well_shaped).select(F.lit("bad").alias("metric"), F.lit(1).alias("v")))
-        .unionByName(wide.select(F.lit("wide").alias("metric"), F.lit(1).alias("v")))
-        .groupBy("metric")
-        .agg(F.sum("v").alias("v"))
-    )
-    stats = {"rows": 0, "overlaps": 0, "bad": 0, "wide": 0}
-    stats.update({r["metric"]: int(r["v"]) for r in checks.collect()})
-    if stats["bad"]:
+    # Of two overlapping ranges, one starts inside the other. Looking up every
+    # start finds all overlaps, whatever block sizes the two are listed by.
+    listings = {bits: _list_blocks(ranges, bits) for bits in BLOCK_BITS}
+    metric = lambda df, name: df.select(F.lit(name).alias("metric"))
+    checks = metric(parsed.where(~well_shaped), "bad")
+    for bits, listing in listings.items():
+        other = listing.toDF("block", *[f"other_{c}" for c in RANGE_COLUMNS])
+        inside = (F.shiftright("ip_start", bits) == F.col("block")) & F.col("ip_start").between(F.col("other_ip_start"), F.col("other_ip_end"))
+        same = F.struct(*RANGE_COLUMNS) == F.struct(*[F.col(f"other_{c}").alias(c) for c in RANGE_COLUMNS])
+        checks = checks.union(metric(listing, f"rows {bits}")).union(metric(ranges.join(other, inside & ~same, "left_semi"), "overlaps"))
+    stats = {r["metric"]: r["count"] for r in checks.groupBy("metric").count().collect()}
+    if "bad" in stats:
         raise InvalidRangeFile(f"{stats['bad']} malformed or inverted range lines")
-    if stats["overlaps"]:
-        raise InvalidRangeFile(f"{stats['overlaps']} overlapping ranges")
-    if stats["wide"] > MAX_WIDE_RANGES:
-        raise InvalidRangeFile(f"{stats['wide']} ranges lie outside the IPv4 space")
-    return RangeTable(ranges, buckets, stats["rows"], wide, stats["wide"])
+    if "overlaps" in stats:
+        raise InvalidRangeFile(f"{stats['overlaps']} ranges start inside another")
+    sized = [(bits, stats.get(f"rows {bits}", 0), listing) for bits, listing in listings.items()]
+    return RangeTable(ranges, tuple(entry for entry in sized if entry[1] or entry[0] == BLOCK_BITS[0]))
 
 
 def attach_location(df: DataFrame, ip_num: str, table: RangeTable, prefix: str = "geo_") -> DataFrame:
@@ -170,34 +155,19 @@ def attach_location(df: DataFrame, ip_num: str, table: RangeTable, prefix: str =
 
     Rows without a holding range, or with a NULL number, keep NULL place
     columns; exactly one output row per input row since ranges are disjoint.
-    The block listing is broadcast only when its measured row count is under
+    A block listing is broadcast only when its measured row count is under
     :data:`BROADCAST_MAX_ROWS`; otherwise both sides shuffle on the block.
     """
-    b = table.buckets.select(
-        F.col("bucket").alias("__bucket"),
-        F.col("ip_start").alias("__lo"),
-        F.col("ip_end").alias("__hi"),
-        *[F.col(c).alias(prefix + c) for c in PLACE_COLUMNS],
-    )
-    if table.bucket_rows <= BROADCAST_MAX_ROWS:
-        b = F.broadcast(b)
-    left = df.withColumn("__probe", F.shiftright(F.col(ip_num), BUCKET_BITS))
-    cond = (left["__probe"] == b["__bucket"]) & left[ip_num].between(b["__lo"], b["__hi"])
-    out = left.join(b, cond, "left").drop("__probe", "__bucket", "__lo", "__hi")
-    if table.wide_rows:
-        w = F.broadcast(
-            table.wide.select(
-                F.col("ip_start").alias("__wlo"),
-                F.col("ip_end").alias("__whi"),
-                *[F.col(c).alias("__w_" + c) for c in PLACE_COLUMNS],
-            )
-        )
-        hit = out[ip_num].between(w["__wlo"], w["__whi"]) & out[prefix + "country"].isNull()
-        out = out.join(w, hit, "left")
-        for c in PLACE_COLUMNS:
-            out = out.withColumn(prefix + c, F.coalesce(F.col(prefix + c), F.col("__w_" + c)))
-        out = out.drop("__wlo", "__whi", *["__w_" + c for c in PLACE_COLUMNS])
-    return out
+    places = {}
+    for bits, rows, listing in table.listings:
+        b = listing.toDF("__block", *[f"__{c}" for c in RANGE_COLUMNS])
+        if rows <= BROADCAST_MAX_ROWS:
+            b = F.broadcast(b)
+        holds = (F.shiftright(df[ip_num], bits) == b["__block"]) & df[ip_num].between(b["__ip_start"], b["__ip_end"])
+        df = df.join(b, holds, "left")
+        places = {prefix + c: F.coalesce(*[F.col(p) for p in places if p == prefix + c], F.col(f"__{c}")) for c in PLACE_COLUMNS}
+        df = df.withColumns(places).drop("__block", *[f"__{c}" for c in RANGE_COLUMNS])
+    return df
 
 
 def audit_range_lines(lines: DataFrame) -> DataFrame:
