@@ -20,6 +20,15 @@ def _bag(df):
     return Counter(tuple(r.values()) for r in plain(df))
 
 
+def test_old_rejects_of_a_mended_date_go(spark):
+    root = tempfile.mkdtemp(prefix="landing-")
+    row = "SELECT 'a' AS appkey, 0 AS partition, 1L AS offset, timestamp_seconds(1e9) AS eventtime, '{}' AS status, 't' AS topic, 'x' AS line"
+    dates = spark.sql("SELECT date'2001-09-09' AS event_date")
+    for status, held in (("bad_json", 1), ("ok", 0), ("bad_ip", 1)):
+        land_batch(spark.sql(row.format(status)), ["appkey"], f"{root}/wide", f"{root}/quarantine", dates)
+        assert read_landed(spark, f"{root}/quarantine").count() == held
+
+
 def test_landed_table_serves_metrics(spark, small):
     root = tempfile.mkdtemp(prefix="landing-")
     w = wide_events(jobs.envelopes(spark, small), jobs.ranges(spark, small), keep_status=True, carry=("line",))

@@ -21,6 +21,11 @@ READ_ONLY_JOBS = [
 ]
 
 
+def test_recount_reads_only_its_time_span(spark, small):
+    plan = jobs.active_between(spark, small, "2027-01-04", "2027-01-05")._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(timestamp," in plan and "LessThan(timestamp," in plan
+
+
 @pytest.mark.parametrize("name", READ_ONLY_JOBS)
 def test_parse_not_copied(spark, small, name):
     df = getattr(jobs, name)(spark, small)

@@ -57,12 +57,14 @@ class Timeline:
 def _run(spark, tl, mode):
     out = tempfile.mkdtemp(prefix="timeline-out-")
     counts = metrics.active_by_app(tl.stream())
-    q = S.run_available(counts, f"{out}/cp", mode, batch_fn=S.batch_folder_writer(f"{out}/rows"))
+    S.run_available(counts, f"{out}/cp", mode, batch_fn=S.batch_folder_writer(f"{out}/rows"))
     emitted = spark.read.option("basePath", f"{out}/rows").parquet(f"{out}/rows")
     per_batch = {}
     for r in plain(emitted):
         per_batch.setdefault(r["batch"], {})[(r["window_start"], r["appkey"])] = r["count"]
-    return per_batch, S.dropped_by_watermark(q)
+    received = spark.read.option("recursiveFileLookup", "true").parquet(tl.dir)
+    last = S.last_emitted(spark, f"{out}/rows", ["window_start", "appkey"], counts)
+    return per_batch, S.dropped_as_late(received, "eventtime", last, "count")
 
 
 def test_watermark_timeline(spark):
@@ -87,6 +89,20 @@ def test_watermark_timeline(spark):
     assert emitted == {(m("12:00"), "a"): 3, (m("12:01"), "a"): 1}
 
 
+def test_every_late_copy_counts(spark):
+    tl = Timeline(spark)
+    tl.add([("12:00:10", "a", "u1")])
+    tl.add([("12:05:00", "a", "u1")])
+    tl.add([("12:05:10", "a", "u1")])
+    tl.add([("12:00:30", "a", "u3"), ("12:00:30", "a", "u3"), ("12:05:20", "a", "u1")])
+    assert _run(spark, tl, "update")[1] == 2
+
+
+def test_prints_every_row(spark, capsys):
+    S.print_rows(spark.range(250, numPartitions=3))
+    assert capsys.readouterr().out.split() == ["id", *map(str, range(250))]
+
+
 @pytest.fixture(scope="module")
 def base(small):
     return small

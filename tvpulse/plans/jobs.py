@@ -8,24 +8,23 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tvpulse.functions.timecols import utc_date
+from tvpulse.functions.timecols import utc_date, utc_instant
 from tvpulse.operators import metrics, quality, users
 from tvpulse.operators.formats import get_format
 from tvpulse.functions.payload import field_with_fallback
 from tvpulse.operators.parse import (
     DEFAULT_FIELDS,
     FALLBACK_FIELDS,
-    STATUSES,
     parse_columns,
     parse_envelopes,
     wide_events as build_wide_events,
 )
-from tvpulse.sinks.landing import land_batch, read_landed
+from tvpulse.sinks.landing import land_batch, read_landed, reject_rows, status_counts, write_status_counts
 from tvpulse.sinks.serving import ServingTable, latest_per_app, reconcile
 from tvpulse.sinks.workspace import new_workdir
 from tvpulse.sources import tables as T
@@ -45,15 +44,10 @@ SPAN_START, SPAN_END = "2027-01-04 00:00", "2027-01-06 00:00"
 BACKFILL_DAY = "2027-01-04"
 MAIN_JOB, ALL_FIELDS_JOB = "TvBeacon2", "TvBeacon3"
 
-_RANGES: dict[tuple[str, str], RangeTable] = {}
-
 
 def ranges(spark: SparkSession, base: str) -> RangeTable:
-    """Validated IP ranges of ``base``; validated once per application."""
-    key = (spark.sparkContext.applicationId, base)
-    if key not in _RANGES:
-        _RANGES[key] = load_ip_ranges(T.read_table(spark, base, T.IP_LINES))
-    return _RANGES[key]
+    """The IP ranges of ``base``, validated as the file is now."""
+    return load_ip_ranges(T.read_table(spark, base, T.IP_LINES))
 
 
 def envelopes(spark: SparkSession, base: str) -> DataFrame:
@@ -78,7 +72,7 @@ def parsed(spark: SparkSession, base: str) -> DataFrame:
 
 
 def envelope_project(spark: SparkSession, base: str) -> DataFrame:
-    env = envelopes(spark, base)
+    env = T.read_envelopes(spark, base)
     return env.select(
         F.make_valid_utf8(F.col("value").cast("string")).alias("value"),
         "partition",
@@ -154,17 +148,14 @@ def appkey_gate(spark: SparkSession, base: str) -> DataFrame:
 def parse_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Rejected records written to a quarantine table, read back.
 
-    Records per status are observed while the table is written.
+    Records per status are counted in the same pass and stored beside it.
     """
-    p = parsed(spark, base)
-    counts = [F.count_if(F.col("status") == s).alias(s) for s in STATUSES]
-    observed = p.observe("parse_status", *counts)
-    rejects = observed.where(F.col("status") != "ok").select(
-        "topic", "partition", "offset", F.col("line").alias("value"), "status"
-    )
+    counts = Observation()
+    rejects = reject_rows(parsed(spark, base).observe(counts, *status_counts()))
     path = new_workdir(spark, "quarantine")
-    rejects.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    rejects.write.parquet(f"{path}/rejects")
+    write_status_counts(spark, counts, f"{path}/statuses")
+    return spark.read.parquet(f"{path}/rejects")
 
 
 def ip_ranges_load(spark: SparkSession, base: str) -> DataFrame:
@@ -330,22 +321,22 @@ def approx_heavy_devices(spark: SparkSession, base: str) -> DataFrame:
 
 
 def duplicate_deliveries(spark: SparkSession, base: str) -> DataFrame:
-    return quality.duplicate_deliveries(envelopes(spark, base))
+    return quality.duplicate_deliveries(T.read_envelopes(spark, base))
 
 
 def dedupe_envelopes(spark: SparkSession, base: str) -> DataFrame:
     """Deduplicated bus records, written as a table and read back."""
     path = new_workdir(spark, "deduped")
-    quality.dedupe_envelopes(envelopes(spark, base)).write.mode("overwrite").parquet(path)
+    quality.dedupe_envelopes(T.read_envelopes(spark, base)).write.mode("overwrite").parquet(path)
     return spark.read.schema(T.ENVELOPE_SCHEMA).parquet(path)
 
 
 def offset_gaps(spark: SparkSession, base: str) -> DataFrame:
-    return quality.offset_gaps(envelopes(spark, base))
+    return quality.offset_gaps(T.read_envelopes(spark, base))
 
 
 def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
-    return quality.late_arrivals(envelopes(spark, base))
+    return quality.late_arrivals(T.read_envelopes(spark, base))
 
 
 def exact_active_by_app(spark: SparkSession, base: str) -> DataFrame:
@@ -400,11 +391,18 @@ def sink_upsert_position(spark: SparkSession, base: str) -> DataFrame:
     return table.read()
 
 
+def active_between(spark: SparkSession, base: str, start: str, end: str) -> DataFrame:
+    """Per-app minute counts from ``start`` to ``end``; only records of that time are read and parsed."""
+    time = F.col("timestamp")
+    records = T.read_envelopes(spark, base).where((time >= utc_instant(start)) & (time < utc_instant(end)))
+    events = build_wide_events(T.spread(records), ranges(spark, base), ("appkey",), keep_status=True, status_fields=DEFAULT_FIELDS)
+    return metrics.active_by_app(events)
+
+
 def batch_backfill_active(spark: SparkSession, base: str) -> DataFrame:
     day = date.fromisoformat(BACKFILL_DAY)
     table = active_store(spark, base)
-    counts = active_by_app(spark, base)
-    table.replace_days(counts.where(utc_date(F.col("window_start")) == F.lit(day)), [day])
+    table.replace_days(active_between(spark, base, day.isoformat(), (day + timedelta(days=1)).isoformat()), [day])
     return table.read()
 
 
@@ -414,7 +412,7 @@ def serving_latest_active(spark: SparkSession, base: str) -> DataFrame:
 
 def reconcile_active_store(spark: SparkSession, base: str) -> DataFrame:
     stored = T.read_table(spark, base, T.ACTIVE_STORE)
-    return reconcile(stored, active_by_app(spark, base), SPAN_START, SPAN_END)
+    return reconcile(stored, active_between(spark, base, SPAN_START, SPAN_END), SPAN_START, SPAN_END)
 
 
 def wide_events_landing(spark: SparkSession, base: str) -> DataFrame:

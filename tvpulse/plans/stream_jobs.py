@@ -8,14 +8,14 @@ input in two time-ordered halves and restart from the checkpoint in between.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tvpulse.operators import metrics
 from tvpulse.operators.formats import get_format
-from tvpulse.operators.parse import DEFAULT_FIELDS, STATUSES
+from tvpulse.operators.parse import DEFAULT_FIELDS
 from tvpulse.plans.jobs import MAIN_JOB, active_store, position_store, ranges
-from tvpulse.sinks.landing import land_micro_batch, read_landed
+from tvpulse.sinks.landing import land_micro_batch, read_landed, reject_rows, status_counts, write_status_counts
 from tvpulse.sinks.workspace import new_workdir
 from tvpulse.sources import tables as T
 from tvpulse.sources.configs import load_config
@@ -27,9 +27,14 @@ REPLAY_CAP = 50_000
 ENVELOPE_FILE = f"{T.ENVELOPES}.parquet"
 
 
+def _tasks(records: DataFrame) -> int | None:
+    """Tasks to spread each micro-batch over: all slots for a feed of fewer splits, else its own splits."""
+    slots = records.sparkSession.sparkContext.defaultParallelism
+    return slots if records.rdd.getNumPartitions() < slots else None
+
+
 def _records(spark: SparkSession, base: str, topics=None) -> DataFrame:
-    slots = spark.sparkContext.defaultParallelism
-    return S.file_stream(spark, base, ENVELOPE_FILE, topics, min_partitions=slots)
+    return S.file_stream(spark, base, ENVELOPE_FILE, topics, min_partitions=_tasks(T.read_envelopes(spark, base)))
 
 
 def _read(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
@@ -64,9 +69,9 @@ def stream_late_data(spark: SparkSession, base: str) -> DataFrame:
     work = new_workdir(spark, "stream_late_data")
     wide = S.wide_stream(_records(spark, base), ranges(spark, base), ("appkey",))
     kept = S.kept_rows_stream(wide)
-    query = S.run_available(kept, f"{work}/checkpoint", "update", batch_fn=S.batch_folder_writer(f"{work}/out"))
-    dropped = S.dropped_by_watermark(query)
+    S.run_available(kept, f"{work}/checkpoint", "update", batch_fn=S.batch_folder_writer(f"{work}/out"))
     last = S.last_emitted(spark, f"{work}/out", ["w", "topic", "partition", "offset", "event_us"], kept)
+    dropped = S.dropped_as_late(T.read_envelopes(spark, base), "timestamp", last, "copies")
     rows = last.select(
         "partition",
         "offset",
@@ -102,11 +107,7 @@ def stream_entrance_ranking(spark: SparkSession, base: str) -> DataFrame:
 
     S.run_available(views, f"{work}/checkpoint", "append", batch_fn=rank)
     like = metrics.rank_entrances(spark.createDataFrame([], views.schema), 3)
-    try:
-        out = spark.read.option("basePath", f"{work}/out").parquet(f"{work}/out").drop("batch")
-    except Exception:
-        return like
-    return out.select(*like.columns)
+    return S.read_batches(spark, f"{work}/out", like.schema).drop("batch")
 
 
 def sink_console(spark: SparkSession, base: str) -> DataFrame:
@@ -114,7 +115,7 @@ def sink_console(spark: SparkSession, base: str) -> DataFrame:
     work = new_workdir(spark, "sink_console")
     wide = S.wide_stream(_records(spark, base), ranges(spark, base), ("appkey",))
     counts = S.active_counts_stream(wide)
-    S.run_available(counts, f"{work}/checkpoint", "append", batch_fn=S.batch_folder_writer(f"{work}/out", 20))
+    S.run_available(counts, f"{work}/checkpoint", "append", batch_fn=S.batch_folder_writer(f"{work}/out", show=True))
     return S.last_emitted(spark, f"{work}/out", ["window_start", "appkey"], counts)
 
 
@@ -126,7 +127,7 @@ def realtime_active_job(spark: SparkSession, base: str) -> DataFrame:
     wide = fmt(S.with_watermark(_records(spark, base, cfg.topics)), rt, cfg.fields)
     counts = metrics.active_by_app(wide)
     work = new_workdir(spark, "realtime_active_job")
-    S.run_available(counts, f"{work}/checkpoint", "append", batch_fn=S.batch_folder_writer(f"{work}/out", 20))
+    S.run_available(counts, f"{work}/checkpoint", "append", batch_fn=S.batch_folder_writer(f"{work}/out", show=True))
     return S.last_emitted(spark, f"{work}/out", ["window_start", "appkey"], counts)
 
 
@@ -156,25 +157,28 @@ def stream_resume(spark: SparkSession, base: str) -> DataFrame:
     rt = ranges(spark, base)
     for write_half in halves:
         write_half()
-        records = S.file_stream(spark, f"{work}/source", min_partitions=spark.sparkContext.defaultParallelism)
+        records = S.file_stream(spark, f"{work}/source", min_partitions=_tasks(T.read_envelopes(spark, base)))
         counts = S.active_counts_stream(S.wide_stream(records, rt, ("appkey",)))
         S.run_available(counts, f"{work}/checkpoint", "update", batch_fn=S.upsert_writer(table))
     return table.read()
 
 
 def stream_parse_rejects(spark: SparkSession, base: str) -> DataFrame:
-    """Rejected records appended to a quarantine file table, across a restart."""
+    """Rejected records of each micro-batch, and its records per status, across a restart."""
     work = new_workdir(spark, "stream_parse_rejects")
     halves = stage_halves(spark, T.read_envelopes(spark, base), f"{work}/source")
     rt = ranges(spark, base)
+
+    def quarantine(batch: DataFrame, batch_id: int) -> None:
+        counts = Observation()
+        reject_rows(batch.observe(counts, *status_counts())).write.mode("overwrite").parquet(f"{work}/quarantine/batch={batch_id}")
+        write_status_counts(spark, counts, f"{work}/statuses/batch={batch_id}")
+
     for write_half in halves:
         write_half()
-        wide = S.wide_stream(S.file_stream(spark, f"{work}/source", min_partitions=spark.sparkContext.defaultParallelism), rt, carry=("line",))
-        counts = [F.count_if(F.col("status") == s).alias(s) for s in STATUSES if s != "ok"]
-        rejects = wide.where(F.col("status") != "ok").observe("rejects_by_status", *counts)
-        rejects = rejects.select("topic", "partition", "offset", F.col("line").alias("value"), "status")
-        S.run_available(rejects, f"{work}/checkpoint", "append", path=f"{work}/quarantine")
-    return spark.read.parquet(f"{work}/quarantine")
+        wide = S.wide_stream(S.file_stream(spark, f"{work}/source", min_partitions=_tasks(T.read_envelopes(spark, base))), rt, carry=("line",))
+        S.run_available(wide.select("topic", "partition", "offset", "line", "status"), f"{work}/checkpoint", "append", batch_fn=quarantine)
+    return spark.read.parquet(f"{work}/quarantine").drop("batch")
 
 
 def stream_wide_events_landing(spark: SparkSession, base: str) -> DataFrame:
@@ -188,7 +192,7 @@ def stream_wide_events_landing(spark: SparkSession, base: str) -> DataFrame:
 
     for write_half in halves:
         write_half()
-        wide = S.wide_stream(S.file_stream(spark, f"{work}/source", min_partitions=spark.sparkContext.defaultParallelism), rt, carry=("line",))
+        wide = S.wide_stream(S.file_stream(spark, f"{work}/source", min_partitions=_tasks(T.read_envelopes(spark, base))), rt, carry=("line",))
         S.run_available(wide, f"{work}/checkpoint", "append", batch_fn=land)
     landed = read_landed(spark, f"{work}/wide", batched=True)
     return landed.select(*DEFAULT_FIELDS, "partition", "offset", "eventtime", "event_date")
@@ -230,19 +234,13 @@ def configured_job(spark: SparkSession, base: str) -> DataFrame:
     shared = spark.readStream.schema(wide.schema).parquet(f"{work}/wide").withWatermark("eventtime", S.WATERMARK)
     active, position = active_store(spark, base), position_store(spark, base)
     queries = []
-    for name, table, count_fn in (
-        ("active", active, metrics.active_by_app),
-        ("position", position, metrics.geo_distribution),
-    ):
-        writer = (
-            count_fn(shared).writeStream.outputMode("update")
-            .option("checkpointLocation", f"{work}/{name}_checkpoint")
-            .foreachBatch(S.upsert_writer(table))
-            .trigger(availableNow=True)
-        )
-        queries.append(writer.start())
-    for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise RuntimeError(f"streaming query failed: {q.exception()}")
+    try:
+        for name, table, count_fn in (("active", active, metrics.active_by_app), ("position", position, metrics.geo_distribution)):
+            writer = count_fn(shared).writeStream.outputMode("update").option("checkpointLocation", f"{work}/{name}_checkpoint")
+            queries.append(writer.foreachBatch(S.upsert_writer(table)).trigger(availableNow=True).start())
+        for query in queries:
+            query.awaitTermination()  # raises if the query failed
+    finally:
+        for query in queries:
+            query.stop()
     return active.read()

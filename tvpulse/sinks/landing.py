@@ -13,10 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tvpulse.functions.timecols import utc_date
+from tvpulse.operators.parse import STATUSES
+
 
 def landed_rows(parsed_wide: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Wide rows plus ``status``, ``topic``, the line of rejected records and ``event_date``.
@@ -44,6 +46,21 @@ def rejects_of(landed: DataFrame) -> DataFrame:
     )
 
 
+def reject_rows(parsed: DataFrame) -> DataFrame:
+    """Rejected records of a parse, with their line text and reason."""
+    return parsed.where(F.col("status") != "ok").select("topic", "partition", "offset", F.col("line").alias("value"), "status")
+
+
+def status_counts() -> list[Column]:
+    """Records per parse status, to observe while the records are written."""
+    return [F.count_if(F.col("status") == s).alias(s) for s in STATUSES]
+
+
+def write_status_counts(spark: SparkSession, counts: Observation, path: str) -> None:
+    """Store observed status counts as rows ``status``, ``records``."""
+    spark.createDataFrame(list(counts.get.items()), "status string, records long").coalesce(1).write.mode("overwrite").parquet(path)
+
+
 def _write_dates(df: DataFrame, path: str) -> None:
     (
         df.write.mode("overwrite")
@@ -64,7 +81,15 @@ def land_batch(
     """
     _write_dates(landed_rows(parsed_wide, fields), wide_path)
     landed = read_landed(parsed_wide.sparkSession, wide_path)
-    _write_dates(rejects_of(landed.join(dates, "event_date", "left_semi")), quarantine_path)
+    rejects = rejects_of(landed.join(dates, "event_date", "left_semi"))
+    _write_dates(rejects, quarantine_path)
+    # A date whose records are all good now has no rejects to write over its old ones.
+    spark = rejects.sparkSession
+    held = spark.read.schema(rejects.schema).parquet(quarantine_path).select("event_date").distinct()
+    stale = held.join(dates, "event_date", "left_semi").join(rejects.select("event_date").distinct(), "event_date", "left_anti")
+    nothing = spark.createDataFrame([], rejects.drop("event_date").schema)
+    for row in stale.collect():  # at most one row per date of this run
+        nothing.write.mode("overwrite").parquet(f"{quarantine_path}/event_date={row['event_date']}")
 
 
 def land_micro_batch(

@@ -11,43 +11,38 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tvpulse.operators import metrics
 from tvpulse.operators.parse import DEFAULT_FIELDS, wide_events
 from tvpulse.sinks.serving import ServingTable
+from tvpulse.sources.configs import JobConfig
 from tvpulse.sources.ip_ranges import RangeTable
 from tvpulse.sources.tables import ENVELOPE_SCHEMA
 
 WATERMARK = "1 minute"
 
 
-def bus_stream(
-    spark: SparkSession,
-    brokers: Sequence[str],
-    topics: Sequence[str],
-    group_id: str | None = None,
-    starting: str = "latest",
-    max_per_trigger: int | None = None,
-    min_partitions: int | None = None,
-) -> DataFrame:
-    """Subscribe to ``topics`` on the bus; the consumer group id is used as prefix."""
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", ",".join(brokers))
-        .option("subscribe", ",".join(topics))
-        .option("startingOffsets", starting)
-    )
-    if group_id:
-        reader = reader.option("groupIdPrefix", group_id)
-    if max_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
-    if min_partitions:
-        reader = reader.option("minPartitions", str(min_partitions))
-    return reader.load()
+def bus_options(config: JobConfig, starting: str = "latest", max_per_trigger: int | None = None, min_partitions: int | None = None) -> dict[str, str]:
+    """Reader options for the brokers, topics and consumer group of a job's configuration row."""
+    options = {
+        "kafka.bootstrap.servers": ",".join(config.broker_list),
+        "subscribe": ",".join(config.topics),
+        "startingOffsets": starting,
+        "groupIdPrefix": config.group_id,
+        "maxOffsetsPerTrigger": max_per_trigger,
+        "minPartitions": min_partitions,
+    }
+    return {name: str(value) for name, value in options.items() if value}
+
+
+def bus_stream(spark: SparkSession, config: JobConfig, **limits) -> DataFrame:
+    """Records of the configured topics from the bus; ``limits`` as for :func:`bus_options`."""
+    return spark.readStream.format("kafka").options(**bus_options(config, **limits)).load()
 
 
 def file_stream(
@@ -126,33 +121,42 @@ def run_available(
     return query
 
 
-def batch_folder_writer(root: str, show_rows: int = 0) -> Callable[[DataFrame, int], None]:
+def print_rows(batch: DataFrame) -> None:
+    """Print every row, fetching one partition at a time."""
+    print(*batch.columns, sep="\t")
+    for row in batch.toLocalIterator():
+        print(*row, sep="\t")
+
+
+def batch_folder_writer(root: str, show: bool = False) -> Callable[[DataFrame, int], None]:
     """foreachBatch body: overwrite ``root/batch=<id>`` (idempotent on replay).
 
-    With ``show_rows`` the batch's first rows are also printed.
+    With ``show`` the rows are also printed.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if not show_rows:
-            batch.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
-            return
-        # Printed and written: computed once, not once per use.
-        kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            kept.show(show_rows, truncate=False)
-            kept.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
-        finally:
-            kept.unpersist()
+        path = f"{root}/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        if show:
+            print_rows(batch.sparkSession.read.schema(batch.schema).parquet(path))
 
     return write
 
 
+def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """Rows of all batch folders with their ``batch``; none when no batch was written."""
+    dated = StructType([*schema.fields, StructField("batch", LongType())])
+    try:
+        return spark.read.schema(dated).option("basePath", root).parquet(root)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], dated)
+
+
 def last_emitted(spark: SparkSession, root: str, key: Sequence[str], schema_from: DataFrame) -> DataFrame:
     """Final value per key from update-mode batch folders: the latest batch wins."""
-    try:
-        emitted = spark.read.option("basePath", root).parquet(root)
-    except Exception:
-        return spark.createDataFrame([], schema_from.schema)
+    emitted = read_batches(spark, root, schema_from.schema)
     newest = F.max("batch").over(Window.partitionBy(*key))
     latest = emitted.withColumn("__newest", newest).where(F.col("batch") == F.col("__newest"))
     return latest.select(*schema_from.columns)
@@ -204,11 +208,10 @@ def kept_rows_stream(wide: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's state operators dropped as too late, over its recent batches."""
-    total = 0
-    for progress in query.recentProgress:
-        ops = progress["stateOperators"] if isinstance(progress, dict) else progress.stateOperators
-        for op in ops:
-            total += op["numRowsDroppedByWatermark"] if isinstance(op, dict) else op.numRowsDroppedByWatermark
-    return total
+def dropped_as_late(received: DataFrame, time: str, kept: DataFrame, copies: str) -> int:
+    """Rows of ``received`` that the watermark dropped, repeats counted one by one.
+
+    ``kept`` counts the surviving rows in ``copies``. The stream's own metric counts
+    groups of equal rows, and its progress log forgets older batches.
+    """
+    return received.where(F.col(time).isNotNull()).count() - (kept.agg(F.sum(copies)).first()[0] or 0)
