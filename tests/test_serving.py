@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+from collections import Counter
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import micros, plain
+from tvpulse.plans import jobs
 from tvpulse.sinks.serving import ServingTable, latest_per_app, reconcile
+from tvpulse.sources.tables import ACTIVE_STORE, read_table
 
 MIN = 60_000_000
 
@@ -90,3 +93,23 @@ def test_latest_and_reconcile(spark):
     diff = {(r["window_start"], r["appkey"]): (r["stored_count"], r["computed_count"])
             for r in plain(reconcile(s, computed, "2027-01-04 00:00", "2027-01-06 00:00"))}
     assert diff == {(micros("2027-01-04 10:05"), "a"): (6, 9), (micros("2027-01-04 10:07"), "b"): (None, 1)}
+
+
+@pytest.mark.parametrize("where", ["small", "odd"])
+def test_backfill_recounts_one_day_only(spark, request, where):
+    base = request.getfixturevalue(where)
+    first, last = micros("2027-01-04 00:00"), micros("2027-01-05 00:00")
+    rows = lambda df: [(r["window_start"], r["appkey"] or "<null>", r["count"]) for r in plain(df)]
+    old = [r for r in rows(read_table(spark, base, ACTIVE_STORE)) if not first <= r[0] < last]
+    new = [r for r in rows(jobs.active_by_app(spark, base)) if first <= r[0] < last]
+    assert new and Counter(rows(jobs.batch_backfill_active(spark, base))) == Counter(old + new)
+
+
+@pytest.mark.parametrize("where", ["small", "odd"])
+def test_upsert_job_keeps_other_stored_keys(spark, request, where):
+    base = request.getfixturevalue(where)
+    keyed = lambda df: Counter((r["window_start"], r["appkey"] or "<null>", r["count"]) for r in plain(df))
+    new = keyed(jobs.active_by_app(spark, base))
+    counted = {key[:2] for key in new}
+    old = Counter({row: n for row, n in keyed(read_table(spark, base, ACTIVE_STORE)).items() if row[:2] not in counted})
+    assert keyed(jobs.sink_upsert_active(spark, base)) == old + new
