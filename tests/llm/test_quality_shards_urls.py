@@ -56,6 +56,18 @@ def test_boilerplate_rejects_only_depleted_documents(spark):
     assert kept >= set(range(100, 108)) | set(range(200, 230))
 
 
+def test_pages_of_common_lines_are_rejected(spark):
+    common = [" ".join(f"notice{k}x{n}" for n in range(6)) for k in range(20)]
+    rows = [(i, "\n".join([*common, f"page {i}"]), "en", "a", 0) for i in range(60)]
+    rows += [(100 + i, " ".join(f"own{i}x{k}" for k in range(60)), "en", "a", 0) for i in range(5)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    lines = line_frequency.boilerplate_lines(line_frequency.text_statistics(docs), limit=50)
+    assert lines.count() == len(common)
+    judged = line_frequency.judge(docs, limit=50)
+    assert judged.where("base_failed").count() == 0
+    assert {r.doc_id for r in judged.where("kept").collect()} == set(range(100, 105))
+
+
 @pytest.mark.parametrize("rows", [0, 1, 2, 3, 17, 250, 1000])
 def test_shards_are_even_and_gapless(spark, rows):
     df = spark.range(rows).withColumnRenamed("id", "doc_id")

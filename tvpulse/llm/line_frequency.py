@@ -6,8 +6,8 @@ documents of the host it stands. Lines above the limit are boilerplate; a
 document left with little else is rejected.
 
 Copies of one document must not make their own text look like boilerplate, so
-documents are told apart by the smallest hash among their other lines: copies
-and near copies share it, unrelated documents seldom do.
+documents with equal text count once. Texts that differ at all count each: pages
+of one template differ in a line or two, and they are the ones to reject.
 
 Null text counts as text without words. Rows with equal ``doc_id``, host and
 text get equal verdicts. Null hosts form one host of their own.
@@ -85,13 +85,10 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 def boilerplate_lines(stats: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
     """Lines (host, line) that stand in more than ``limit`` different documents of a host."""
-    smallest = F.slice(F.sort_array(F.array_distinct("lines.line")), 1, 2)
-    other = F.when(F.col("line") == F.get("smallest", F.lit(0)), F.get("smallest", F.lit(1))).otherwise(F.get("smallest", F.lit(0)))
     return (
-        stats.select("host", smallest.alias("smallest"), F.explode("lines.line").alias("line"))
-        .withColumn("identity", F.coalesce(other, F.lit(0)))
+        stats.select("host", "text_hash", F.explode("lines.line").alias("line"))
         .groupBy("host", "line")
-        .agg(F.count_distinct("identity").alias("documents"))
+        .agg(F.count_distinct("text_hash").alias("documents"))
         .where(F.col("documents") > limit)
         .select("host", "line")
     )
