@@ -68,6 +68,16 @@ def test_pages_of_common_lines_are_rejected(spark):
     assert {r.doc_id for r in judged.where("kept").collect()} == set(range(100, 105))
 
 
+def test_common_lines_leave_the_kept_documents(spark):
+    footer = "All content of this site is provided by the example press office"
+    own = [f"{' '.join(f'own{i}x{k}' for k in range(60))}" for i in range(8)]
+    rows = [(i, f"{text}\n\n{footer}\nlast {i}", "en", "a", 0) for i, text in enumerate(own)]
+    rows += [(100, f"{own[0]}\n{footer}", "en", "b", 7)]  # another host, where the line is rare
+    kept = {r.doc_id: (r.text, r.n_chars) for r in line_frequency.keep_good(spark.createDataFrame(rows, SCHEMA), limit=5).collect()}
+    want = {i: f"{text}\n\nlast {i}" for i, text in enumerate(own)}
+    assert kept == {i: (text, len(text)) for i, text in want.items()} | {100: (rows[-1][1], 7)}
+
+
 @pytest.mark.parametrize("rows", [0, 1, 2, 3, 17, 250, 1000])
 def test_shards_are_even_and_gapless(spark, rows):
     df = spark.range(rows).withColumnRenamed("id", "doc_id")

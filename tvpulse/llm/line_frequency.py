@@ -2,8 +2,8 @@
 
 Headers, footers and notices come back in many documents of one host. Each
 line is normalised and hashed, and the operator counts in how many different
-documents of the host it stands. Lines above the limit are boilerplate; a
-document left with little else is rejected.
+documents of the host it stands. Lines above the limit are boilerplate: they are
+removed, and a document left with little else is rejected.
 
 Copies of one document must not make their own text look like boilerplate, so
 documents with equal text count once. Texts that differ at all count each: pages
@@ -57,6 +57,10 @@ def repeated_words(tokens: Column) -> Column:
     return F.when(count > WINDOW, found).otherwise(F.lit(0).cast("long"))
 
 
+def line_hash(line: Column) -> Column:
+    return F.xxhash64(F.lower(F.trim(line)))
+
+
 def text_statistics(docs: DataFrame) -> DataFrame:
     """Per row: identity, word and symbol counts, and hashed lines with their lengths."""
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -69,7 +73,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         F.filter(F.split(text, "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("rows"),
     )
     body = F.col("body")
-    line = lambda x: F.struct(F.xxhash64(F.lower(F.trim(x))).alias("line"), F.length(x).alias("chars"))
+    line = lambda x: F.struct(line_hash(x).alias("line"), F.length(x).alias("chars"))
     return source.select(
         "doc_id",
         "host",
@@ -95,14 +99,14 @@ def boilerplate_lines(stats: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
 
 
 def judge(docs: DataFrame, limit: int = LINE_LIMIT, depleted: float = DEPLETED_SHARE) -> DataFrame:
-    """One row per document with its statistics, ``base_failed`` and ``kept``."""
+    """One row per document with its statistics, ``common_lines``, ``base_failed`` and ``kept``."""
     stats = settle(text_statistics(docs).withColumn("row", F.monotonically_increasing_id()), "line-frequency")
     common = boilerplate_lines(stats, limit).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     hits = (
         stats.select("row", "host", (F.col("row") % _SALTS).cast("int").alias("salt"), F.inline("lines"))
         .join(common, ["host", "line", "salt"])
         .groupBy("row")
-        .agg(F.sum("chars").alias("common_chars"))
+        .agg(F.sum("chars").alias("common_chars"), F.collect_set("line").alias("common_lines"))  # at most the lines of one document
     )
     words_, repeats = F.col("n_words"), F.col("n_repeat_words")
     failed = (words_ < MIN_WORDS) | (100 * repeats > 20 * words_)
@@ -117,10 +121,18 @@ def judge(docs: DataFrame, limit: int = LINE_LIMIT, depleted: float = DEPLETED_S
 
 
 def keep_good(docs: DataFrame, limit: int = LINE_LIMIT, depleted: float = DEPLETED_SHARE) -> DataFrame:
-    """The documents that pass, with all their columns."""
-    rejected = judge(docs, limit, depleted).where(~F.col("kept"))
-    rejected = rejected.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text"), F.col("host").alias("_host")).distinct()
+    """The documents that pass, without their boilerplate lines; ``n_chars`` follows the text."""
+    marked = judge(docs, limit, depleted).where(~F.col("kept") | F.col("common_lines").isNotNull())
+    marked = marked.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text"), F.col("host").alias("_host"), F.col("kept").alias("_kept"), F.col("common_lines").alias("_lines"))
+    marked = settle(marked.dropDuplicates(["_id", "_text", "_host"]), "line-frequency")
     text = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
     host = F.coalesce(docs["source"].cast("string"), F.lit(""))
     same = docs["doc_id"].eqNullSafe(F.col("_id")) & (text == F.col("_text")) & (host == F.col("_host"))
-    return docs.join(rejected, same, "left_anti")
+    own = F.filter(F.split(docs["text"], "\n", -1), lambda line: ~F.array_contains("_lines", line_hash(line)))
+    text_now = F.when(F.col("_lines").isNull(), docs["text"]).otherwise(F.array_join(own, "\n"))
+    changed = {"text": text_now}
+    if "n_chars" in docs.columns:
+        size = F.length(text_now).cast(docs.schema["n_chars"].dataType)
+        changed["n_chars"] = F.when(F.col("_lines").isNull(), docs["n_chars"]).otherwise(size)
+    joined = docs.join(marked, same, "left").where(F.coalesce("_kept", F.lit(True)))
+    return joined.select(*[changed[c].alias(c) if c in changed else docs[c] for c in docs.columns])
