@@ -146,6 +146,21 @@ def test_leaks_within_the_error_budget(spark):
     assert (sorted(r.doc_id for r in kept.collect()), kept.columns) == ([2, 3, 4, 5], ["doc_id", "text", "id", "size"])
 
 
+@pytest.mark.parametrize("length", [23, 24, 36, 95, 190, 193, 380, 700])
+def test_error_budget_is_an_even_share_of_the_item(length):
+    rng = random.Random(length)
+    budget = length // 12 - 1
+    for _ in range(40):
+        item = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(length))
+        finder = decontamination.ItemFinder(((1, item),))
+        for errors in {0, budget // 2, budget}:
+            edited = list(item)
+            for i in rng.sample(range(1, length - 1), errors):
+                edited[i] = rng.choice(["#", "", edited[i] + "#"])
+            assert finder.find(f"before {''.join(edited)} after").get(1, length) <= errors
+        assert not finder.find("".join("#" if i % 11 == 5 else c for i, c in enumerate(item)))
+
+
 def test_distance_equals_dynamic_programming():
     rng = random.Random(8)
     for _ in range(500):

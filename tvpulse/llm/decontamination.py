@@ -2,10 +2,10 @@
 
 An item matched with at most k errors contains at least one of any k + 1 pieces
 of it unchanged. An automaton finds all pieces of all items in one pass over a
-text. A hit is then confirmed outwards: the budget halves with each halving of
-the item, so a match within budget also matches in some half within half the
-budget. Each step is a Myers bit-parallel search in the text around the hit, and
-most false hits end at the first, shortest one.
+text. A hit is then confirmed outwards: any run of p pieces has a budget of p - 1
+errors, so when a run matches within budget, one of its two halves does too. Each
+step is a Myers bit-parallel search in the text around the hit, and most false
+hits end at the first, shortest one.
 
 Texts are compared in lower case with runs of white space as one space. Null or
 empty documents and items match nothing. Items shorter than two pieces match
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PIECE = 12  #: least characters in a piece; the budget follows, 6 to 8 % of an item
+PIECE = 12  #: characters of an item for each piece; the budget is one error less than the pieces
 BLOCK_CHARS = 8_000_000  #: item text searched for in one pass over the documents
 
 
@@ -30,9 +30,20 @@ def normalised(text: str | None) -> str:
     return " ".join(text.lower().split()) if text else ""
 
 
-def levels_of(item: str) -> int:
-    """How often an item is halved: into k + 1 = 2 ** levels pieces of ``PIECE`` characters or more."""
-    return max(len(item) // PIECE, 1).bit_length() - 1
+def pieces_of(item: str) -> int:
+    """Into how many pieces of ``PIECE`` characters or more an item is cut."""
+    return max(len(item) // PIECE, 1)
+
+
+@functools.cache
+def runs_around(part: int, parts: int) -> tuple[tuple[int, int], ...]:
+    """Runs of pieces that hold piece ``part``, by repeated halving: from two or three pieces up to all."""
+    low, high, runs = 0, parts, []
+    while high - low > 1:
+        runs.append((low, high))
+        middle = (low + high) // 2
+        low, high = (low, middle) if part < middle else (middle, high)
+    return tuple(reversed(runs))
 
 
 def best_distance(pattern: str, text: str) -> int:
@@ -66,7 +77,7 @@ class ItemFinder:
         self.items = items
         pieces: dict[str, list[tuple[int, int, int]]] = {}
         for k, (_, item) in enumerate(items):
-            parts = 1 << levels_of(item)
+            parts = pieces_of(item)
             bounds = [len(item) * i // parts for i in range(parts + 1)]
             for i in range(parts):
                 pieces.setdefault(item[bounds[i] : bounds[i + 1]], []).append((k, i, bounds[i]))
@@ -77,11 +88,10 @@ class ItemFinder:
 
     def _confirm(self, text: str, item: str, part: int, at: int, shift: int) -> int | None:
         """Distance of ``item`` around a hit of its piece ``part``; ``shift`` is where its start would lie."""
-        levels, distance = levels_of(item), 0
-        for up in range(1, levels + 1):
-            parts = 1 << (levels - up)
-            block, budget = part >> up, (1 << up) - 1
-            a, b = len(item) * block // parts, len(item) * (block + 1) // parts
+        parts, distance = pieces_of(item), 0
+        for low, high in runs_around(part, parts):
+            budget = high - low - 1
+            a, b = len(item) * low // parts, len(item) * high // parts
             around = text[max(shift + a - budget, 0) : shift + b + budget]
             distance = best_distance(item[a:b], around)
             if distance > budget:
