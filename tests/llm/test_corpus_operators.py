@@ -195,6 +195,18 @@ def test_personal_data_and_revealing_terms(spark):
     assert [clean[i] for i in range(8, 68)] == texts[8:68] and clean[70] == texts[70] and clean[71] is None
 
 
+def test_terms_far_from_the_entity_reveal_it(spark):
+    rng = random.Random(11)
+    plain = lambda n: " ".join(rng.choice(["river", "stone", "window", "garden", "winter"]) for _ in range(n))
+    texts = [f"Kim writes\n{plain(60)}\nContact the example press office: kim@mail.example.com" for _ in range(8)]  # made up for the test
+    texts += [f"{plain(30)} writes contact the example press office" for _ in range(60)]
+    texts += ["Ask Kim", *["once Lee wrote to lee@mail.example.com"] * 8]
+    clean = [r.text for r in sorted(personal_data.redact(table(spark, texts)).collect(), key=lambda r: r.doc_id)]
+    assert clean[0] == texts[0].replace("Kim", "[TERM]").replace("kim@mail.example.com", "[EMAIL]")
+    assert clean[8:69] == [*texts[8:68], "Ask [TERM]"]
+    assert clean[69] == "once Lee wrote to [EMAIL]"  # copies of one text
+
+
 def test_pipeline_stages_keep_clean_documents(spark, small):
     import corpus_pipeline
 

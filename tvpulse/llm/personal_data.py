@@ -1,15 +1,15 @@
 """Finds and removes personal data, and the terms that give it away.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
-pattern. A term beside them may reveal them as well: a name that stands with one
-address only. How strongly is estimated from the whole corpus. With n documents,
-n(e) holding an entity e, n(t) a term t and n(t, e) both, a term discloses
+pattern. A term in the same document may reveal them as well: a name that occurs
+with one address only. How strongly is counted over the whole corpus. With n
+documents, n(e) holding an entity e, n(t) a term t and n(t, e) both, a term discloses
 
     log2(n * n(t, e) / (n(t) * n(e))) / log2(n / n(e))
 
-of the entity's information. Terms above ``DISCLOSURE`` that stand beside the
-entity in at least ``SUPPORT`` different contexts are spans of kind ``term``.
-Copies of a text repeat one context, so copying a document marks nothing.
+of the entity's information. Terms above ``DISCLOSURE`` that occur with the entity
+in at least ``SUPPORT`` different texts are spans of kind ``term``. Copies are one
+text, so copying a document marks nothing.
 
 Null text is empty. Positions are code points, ends exclusive. Rows with equal
 ``doc_id`` and text get equal spans.
@@ -24,7 +24,6 @@ from tvpulse.llm.columns import let, settle
 
 DISCLOSURE = 0.9
 SUPPORT = 3
-CONTEXT = 60  #: characters on either side of an entity where terms are looked for
 MAX_BROADCAST = 100_000
 
 KINDS = ["email", "ip", "card", "phone", "term"]
@@ -38,7 +37,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
-_TERM = r"\p{L}{4,}"
+_TERM = r"\p{L}{2,}"
 
 
 def _digits(match: Column) -> Column:
@@ -88,38 +87,50 @@ def base_spans(text: Column) -> Column:
     return F.when(text.rlike("[@0-9]"), F.sort_array(F.concat(*found))).otherwise(none)
 
 
-def _beside(text: Column, span: Column) -> Column:
-    """The whole words around a span."""
-    before = F.substr(text, F.greatest(span["start"] - CONTEXT, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT)))
-    after = F.substr(text, span["end"] + 1, F.lit(CONTEXT))
-    return F.concat_ws(" ", F.regexp_replace(before, r"\A\S*\s", ""), F.regexp_replace(after, r"\s\S*\z", ""))
+def terms_of(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), F.lit(0)))
+
+
+def _outside(text: Column, spans: Column) -> Column:
+    """The text between the spans."""
+
+    def between(i: Column) -> Column:
+        start = F.coalesce(F.get(spans, i - 1)["end"], F.lit(0))
+        end = F.coalesce(F.get(spans, i)["start"], F.length(text))
+        return F.substr(text, start + 1, F.greatest(end - start, F.lit(0)))
+
+    return F.array_join(F.transform(F.sequence(F.lit(0), F.size(spans)), between), " ")
 
 
 def revealing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
     """Terms of the corpus that disclose some entity."""
-    near = found.select("doc_id", F.explode("near").alias("n")).select("doc_id", "n.entity", F.xxhash64("n.context").alias("context"), F.explode("n.terms").alias("term"))
-    pairs = near.groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"), F.approx_count_distinct("doc_id", 0.02).alias("both"))
-    pairs = settle(pairs.where(F.col("contexts") >= SUPPORT), "personal-data")
-    holding = found.select("doc_id", F.explode(F.array_distinct("near.entity")).alias("entity")).groupBy("entity").agg(F.count("*").alias("with_entity"))
-    terms = pairs.select("term").distinct()
-    small = pairs.count() <= MAX_BROADCAST
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))).alias("term"))
-    with_term = words.join(F.broadcast(terms) if small else terms, "term").groupBy("term").agg(F.count("*").alias("with_term"))
-    n = F.lit(found.count())
-    told = F.log2(n * F.least("both", "with_term", "with_entity") / (F.col("with_term") * F.col("with_entity"))) / F.log2(n / F.col("with_entity"))
-    return pairs.join(with_term, "term").join(holding, "entity").where(told >= DISCLOSURE).select("term").distinct()
+    n = found.count()
+    texts = found.where(F.size("entities") > 0).groupBy("text_hash").agg(F.count("*").alias("copies"), F.first("entities").alias("entities"), F.first("terms").alias("terms"))
+    texts = settle(texts, "personal-data")
+    holding = texts.select("copies", F.explode("entities").alias("entity")).groupBy("entity").agg(F.sum("copies").alias("with_entity"), F.count("*").alias("texts"))
+    holding = holding.where((F.col("texts") >= SUPPORT) & (F.col("with_entity") < n)).drop("texts")
+    entities = texts.select("text_hash", F.explode("entities").alias("entity")).join(holding, "entity")
+    entities = entities.groupBy("text_hash").agg(F.collect_list(F.struct("entity", "with_entity")).alias("known"))  # at most the entities of one text
+    with_term = docs.select(F.explode(terms_of(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term")).where(F.col("with_term") >= SUPPORT)
+    held = texts.drop("entities").join(entities, "text_hash").select("copies", "known", F.explode("terms").alias("term")).join(with_term, "term")
+    # Even a term that occurs in every document of the entity discloses too little when it is this common.
+    rare = lambda e: F.col("with_term") <= n * F.pow(e["with_entity"] / n, F.lit(DISCLOSURE)) * (1 + 1e-9)
+    pairs = held.select("copies", "term", "with_term", F.inline(F.filter("known", rare)))
+    both = pairs.groupBy("entity", "term", "with_entity", "with_term").agg(F.sum("copies").alias("both"), F.count("*").alias("texts"))
+    told = F.log2(n * F.col("both") / (F.col("with_term") * F.col("with_entity"))) / F.log2(n / F.col("with_entity"))
+    return both.where((F.col("texts") >= SUPPORT) & (told >= DISCLOSURE)).select("term").distinct()
 
 
 def find_spans(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text_hash`` and all ``spans`` of every document, in order."""
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
     text = F.col("text")
-    entity = lambda s: F.struct(F.lower(s["value"]).alias("entity"), _beside(text, s).alias("context"))
-    terms = lambda n: F.struct(n["entity"], n["context"], F.array_distinct(F.regexp_extract_all(F.lower(n["context"]), F.lit(_TERM), F.lit(0))).alias("terms"))
     spotted = docs.withColumn("spans", F.explode(F.array(base_spans(text))))  # evaluated once
-    found = settle(spotted.select("doc_id", "text_hash", "spans", F.transform(F.transform("spans", entity), terms).alias("near")), "personal-data")
+    entities = F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))
+    terms = F.when(F.size("spans") > 0, terms_of(_outside(text, F.col("spans"))))
+    found = settle(spotted.select("doc_id", "text_hash", "spans", entities.alias("entities"), terms.alias("terms")), "personal-data")
     revealing = settle(revealing_terms(found, docs), "personal-data")
-    words = docs.select("doc_id", "text_hash", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))).alias("term"))
+    words = docs.select("doc_id", "text_hash", F.explode(terms_of(text)).alias("term"))
     small = revealing.count() <= MAX_BROADCAST
     marked = words.join(F.broadcast(revealing) if small else revealing, "term").groupBy("doc_id", "text_hash").agg(F.collect_set("term").alias("terms"))
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
@@ -127,7 +138,7 @@ def find_spans(docs: DataFrame) -> DataFrame:
     more = more.select("doc_id", "text_hash", spans_of(text, pattern, "term").alias("more"))
     apart = F.filter("more", lambda t: ~F.exists("spans", lambda s: (t["start"] < s["end"]) & (s["start"] < t["end"])))
     spans = F.when(F.col("more").isNull(), F.col("spans")).otherwise(F.sort_array(F.concat("spans", apart)))
-    return found.drop("near").join(more, ["doc_id", "text_hash"], "left").select("doc_id", "text_hash", spans.alias("spans"))
+    return found.drop("entities", "terms").join(more, ["doc_id", "text_hash"], "left").select("doc_id", "text_hash", spans.alias("spans"))
 
 
 def redact(docs: DataFrame) -> DataFrame:
