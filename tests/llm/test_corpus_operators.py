@@ -207,6 +207,15 @@ def test_terms_far_from_the_entity_reveal_it(spark):
     assert clean[69] == "once Lee wrote to [EMAIL]"  # copies of one text
 
 
+def test_pipeline_result_holds_the_tokens(spark, small):
+    import corpus_pipeline
+
+    text = "the river and the stone"
+    packed = corpus_pipeline.sequence_packing(spark, table(spark, [text]), small)
+    ids = Tokenizer.from_file(tokenizer("word_bpe_49k.json")).encode(text, add_special_tokens=False).ids
+    assert [r.ids for r in packing.sequences(packed).collect()] == [[*ids, packing.END]]
+
+
 def test_pipeline_stages_keep_clean_documents(spark, small):
     import corpus_pipeline
 
