@@ -84,6 +84,18 @@ def test_repeated_passages(spark):
     assert rows == {(0, 1, False), (1, 0, True)}
 
 
+def test_passages_repeat_anywhere_in_a_text(spark):
+    rng = random.Random(12)
+    passage = words(rng, 50)
+    own = lambda n: " ".join(words(rng, n))
+    broken = "\n".join(" ".join(passage[i : i + 10]) for i in range(0, 50, 10))
+    texts = [f"{own(20)}\n{own(40)} {' '.join(passage)} {own(40)}", f"{own(7)} {broken} {own(3)}", f"{own(90)} {' '.join(passage[1:])} {own(9)}", "word " * 300]
+    rows = passages.repeated_passages(table(spark, texts)).collect()
+    assert {(r.doc_id, r.line, r.word, r.n_words, r.remove) for r in rows if r.doc_id < 3} == {(0, 1, 60, 50, False), (1, 0, 7, 50, True)}
+    assert len({r.cluster_id for r in rows if r.doc_id < 3}) == 1
+    assert {(r.word, r.n_words) for r in rows if r.doc_id == 3 and r.remove} == {(50, 250)}
+
+
 def tokenizer(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 

@@ -1,14 +1,25 @@
 """Finds passages that repeat across documents and chooses which copies to remove.
 
-Each line of a text is a paragraph, a set of five-word shingles. MinHash values in
-bands bring similar paragraphs together; the bands are tuned so that a pair at the
-threshold is missed less than once in a thousand times. Paragraphs that share a
-band are compared exactly (see ``regions``), and connected paragraphs form a
-cluster. The first occurrence stays, the others are removals.
+Passages repeat in two ways:
+
+* A run of ``RUN`` equal words or more is found wherever it lies, inside a line or
+  across lines. Every window of ``RUN`` words has a seed, the run of ``SEED`` words
+  in it with the smallest hash, so equal windows have equal seeds. Only windows
+  whose seed occurs twice are compared. Windows that follow each other are joined
+  to stretches. The first occurrence of each window stays.
+* A line may also repeat with small edits. Each line is a paragraph, a set of
+  five-word shingles. MinHash values in bands bring similar paragraphs together; the
+  bands are tuned so that a pair at the threshold is missed less than once in a
+  thousand times. Paragraphs that share a band are compared exactly (see
+  ``regions``), and connected paragraphs form a cluster. The first occurrence
+  stays, the others are removals.
+
+Every removal has an earlier original, so what both ways remove together still
+stands somewhere. A line that repeats word for word may be reported by both.
 
 Equal paragraphs are one node, so a line in very many documents costs no more than
-any other. Paragraphs under ``MIN_WORDS`` words are left alone. Null and empty
-texts have no paragraphs. Repeated rows count as repeated passages.
+any other. Paragraphs under ``MIN_WORDS`` words are left alone. Case does not matter.
+Null and empty texts have no passages. Repeated rows count as repeated passages.
 """
 
 from __future__ import annotations
@@ -18,14 +29,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tvpulse.llm.columns import settle
 from tvpulse.llm.components import connected_components
 from tvpulse.llm.regions import join_regions, parity_sketch
 from tvpulse.llm.shingle_join import pair_distances
-from tvpulse.llm.wordhash import find_words, merged, mix, shingles, text_slices
+from tvpulse.llm.wordhash import find_words, merged, mix, run_hashes, shingles, text_slices
 
 WIDTH = 5
 SIMILARITY = 0.8
@@ -33,6 +44,9 @@ MIN_WORDS = 30
 ROWS = 3  #: MinHash values in a band
 MISS = 1e-3
 MAX_BROADCAST = 2_000_000
+RUN = 50  #: equal words that make a passage
+SEED = 25  #: words of a window's seed
+FILTER_LONGS = 1 << 21  #: size of the filter of repeated seeds; more seeds let more windows through, never fewer
 
 
 def bands_for(similarity: float, rows: int = ROWS, miss: float = MISS) -> int:
@@ -40,8 +54,8 @@ def bands_for(similarity: float, rows: int = ROWS, miss: float = MISS) -> int:
     return math.ceil(math.log(miss) / math.log(1 - similarity**rows))
 
 
-def paragraph_shingles(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """(row, line number, words, shingles, first shingle) of all long enough lines."""
+def paragraph_shingles(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """(row, line number, first word, words, shingles, first shingle) of all long enough lines."""
     for row, data, offsets in text_slices(column):
         lines = merged(offsets, np.flatnonzero(data == 10) + 1, len(data))
         if len(lines) < 2:
@@ -51,11 +65,11 @@ def paragraph_shingles(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarra
         hashes, begin = shingles(words.hashes(), words.first, WIDTH)
         long = np.flatnonzero(counts >= MIN_WORDS)
         text = np.searchsorted(offsets, lines[long], "right") - 1
-        number = long - np.searchsorted(lines, offsets[text])
+        top = np.searchsorted(lines, offsets[text])
         sizes = np.diff(begin)[long]
         first = np.concatenate([[0], np.cumsum(sizes)])
         at = np.repeat(begin[long] - first[:-1], sizes) + np.arange(first[-1])
-        yield row + text, number, counts[long], hashes[at], first
+        yield row + text, long - top, words.first[long] - words.first[top], counts[long], hashes[at], first
 
 
 def _identity(members: np.ndarray) -> int:
@@ -70,7 +84,7 @@ def paragraphs(docs: DataFrame) -> DataFrame:
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, number, counts, hashes, first in paragraph_shingles(batch["text"]):
+            for rows, number, word, counts, hashes, first in paragraph_shingles(batch["text"]):
                 if not len(rows):
                     continue
                 least = np.stack([np.minimum.reduceat(hashes * f, first[:-1]) for f in factors], axis=1).reshape(len(rows), bands, ROWS)
@@ -80,16 +94,17 @@ def paragraphs(docs: DataFrame) -> DataFrame:
                     [
                         batch["doc_id"].take(pa.array(rows)),
                         pa.array(number, pa.int64()),
+                        pa.array(word, pa.int64()),
                         pa.array(counts, pa.int64()),
                         pa.array([_identity(s) for s in sets], pa.int64()),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(list(values.view(np.int64)), pa.list_(pa.int64())),
                         pa.array([parity_sketch(s) for s in sets], pa.list_(pa.int64())),
                     ],
-                    ["doc_id", "line", "n_words", "id", "size", "bands", "parity"],
+                    ["doc_id", "line", "word", "n_words", "id", "size", "bands", "parity"],
                 )
 
-    schema = "doc_id long, line long, n_words long, id long, size long, bands array<long>, parity array<long>"
+    schema = "doc_id long, line long, word long, n_words long, id long, size long, bands array<long>, parity array<long>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, schema)
 
 
@@ -101,7 +116,7 @@ def _paragraph_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
     def collect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, _, hashes, first in paragraph_shingles(batch["text"]):
+            for *_, hashes, first in paragraph_shingles(batch["text"]):
                 sets = [np.unique(hashes[a:b]) for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
                 own = np.array([_identity(s) for s in sets], dtype=np.int64)
                 kept = np.flatnonzero(np.isin(own, known.value)) if known else np.arange(len(own))
@@ -110,8 +125,8 @@ def _paragraph_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(collect, "id long, set array<long>").join(ids, "id", "left_semi").dropDuplicates(["id"])
 
 
-def repeated_passages(docs: DataFrame) -> DataFrame:
-    """Paragraphs that occur more than once: ``doc_id``, ``line``, ``n_words``, ``cluster_id``, ``remove``."""
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """Lines that occur more than once, with or without edits."""
     found = settle(paragraphs(docs), "passages")
     nodes = found.groupBy("id").agg(F.first("size").alias("size"), F.first("bands").alias("bands"), F.first("parity").alias("parity"))
     nodes = settle(nodes, "passages")
@@ -122,7 +137,98 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     links = join_regions(nodes.select(F.explode("bands").alias("region"), "id", "size"), nodes, measure, round(1 - SIMILARITY, 9) + 1e-9)
     clusters = connected_components(links).toDF("id", "cluster")
-    grouped = settle(found.select("doc_id", "line", "n_words", "id").join(clusters, "id", "left").withColumn("cluster_id", F.coalesce("cluster", "id")), "passages")
+    grouped = settle(found.select("doc_id", "line", "word", "n_words", "id").join(clusters, "id", "left").withColumn("cluster_id", F.coalesce("cluster", "id")), "passages")
     place = F.struct("doc_id", "line")
     repeated = grouped.groupBy("cluster_id").agg(F.count("*").alias("copies"), F.min(place).alias("first")).where("copies > 1")
-    return grouped.join(repeated, "cluster_id").select("doc_id", "line", "n_words", "cluster_id", (place != F.col("first")).alias("remove"))
+    return grouped.join(repeated, "cluster_id").select("doc_id", "line", "word", "n_words", "cluster_id", (place != F.col("first")).alias("remove"))
+
+
+def _first_least(values: np.ndarray, width: int) -> np.ndarray:
+    """Position of the first smallest value in each window of ``width`` values."""
+    at, have = np.arange(len(values)), 1
+    while have < width:
+        step = min(have, width - have)
+        left, right = at[:-step], at[step:]
+        at = np.where(values[right] < values[left], right, left)
+        have += step
+    return at
+
+
+def _windows(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """(row, line number, first word, hash, seed, position of the seed) of all windows of ``RUN`` words."""
+    for row, data, offsets in text_slices(column):
+        words = find_words(data, offsets, lower=True)
+        text = np.repeat(np.arange(len(offsets) - 1), np.diff(words.first))
+        at = np.flatnonzero(np.arange(len(text)) + RUN <= words.first[text + 1])
+        if not len(at):
+            continue
+        hashes, text = words.hashes(), text[at]
+        seeds = run_hashes(hashes, SEED)
+        seeded = _first_least(seeds, RUN - SEED + 1)[at]
+        breaks = np.flatnonzero(data == 10)
+        line = np.searchsorted(breaks, words.starts[at]) - np.searchsorted(breaks, offsets)[text]
+        yield row + text, line, at - words.first[text], run_hashes(hashes, RUN)[at], seeds[seeded], seeded
+
+
+def _repeated_seeds(docs: DataFrame) -> np.ndarray:
+    """Bits of all seeds that occur at two places or more."""
+
+    def collect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for *_, seeds, seeded in _windows(batch["text"]):
+                once = seeds[np.append(True, seeded[1:] != seeded[:-1])]
+                yield pa.RecordBatch.from_arrays([pa.array(once.view(np.int64))], ["seed"])
+
+    seeds = docs.select("text").mapInArrow(collect, "seed long").groupBy("seed").agg(F.count("*").alias("places")).where("places > 1")
+    slot = F.shiftright("seed", 6).bitwiseAND(F.lit(FILTER_LONGS - 1))
+    held = seeds.groupBy(slot.alias("slot")).agg(F.expr("bit_or(shiftleft(1L, cast(seed & 63 as int)))").alias("bits")).toArrow()  # FILTER_LONGS rows at most
+    bits = np.zeros(FILTER_LONGS, dtype=np.int64)
+    bits[held["slot"].to_numpy()] = held["bits"].to_numpy()
+    return bits.view(np.uint64)
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """Stretches of ``RUN`` words or more that occur more than once, word for word."""
+    known = docs.sparkSession.sparkContext.broadcast(_repeated_seeds(docs))
+
+    def collect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, line, word, run, seeds, _ in _windows(batch["text"]):
+                bits = known.value[(seeds >> np.uint64(6)) & np.uint64(FILTER_LONGS - 1)]
+                held = np.flatnonzero(bits >> (seeds & np.uint64(63)) & np.uint64(1))
+                numbers = [pa.array(x[held].astype(np.int64)) for x in (line, word)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].take(pa.array(rows[held])), *numbers, pa.array(run[held].view(np.int64))], ["doc_id", "line", "word", "run"]
+                )
+
+    windows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(collect, "doc_id long, line long, word long, run long")
+    copies = Window.partitionBy("run").orderBy("doc_id", "word").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ends = {f"{end}_{c}": pick(c).over(copies) for end, pick in (("first", F.first), ("last", F.last)) for c in ("doc_id", "word")}
+    placed = windows.withColumns({**ends, "copies": F.count("*").over(copies)})
+    # Inside one document, a copy counts from where its original ends.
+    overlaps = lambda doc, word: F.col(doc).eqNullSafe(F.col("first_doc_id")) & (F.col(word) - F.col("first_word")).between(1, RUN - 1)
+    placed = placed.where((F.col("copies") > 1) & ~overlaps("last_doc_id", "last_word") & ~overlaps("doc_id", "word"))
+    same = F.col("doc_id").eqNullSafe(F.col("first_doc_id")) & (F.col("word") == F.col("first_word"))
+    placed = placed.select("doc_id", "line", "word", "first_doc_id", "first_word", (~same).alias("remove"))
+
+    source = ["doc_id", "first_doc_id", "remove"]
+    island = F.col("word") - F.dense_rank().over(Window.partitionBy(*source).orderBy("word"))
+    stretches = placed.withColumn("island", island).groupBy(*source, "island")
+    found = settle(
+        stretches.agg(F.min("line").alias("line"), F.min("word").alias("word"), F.max("word").alias("end"), F.min_by("first_word", "word").alias("first_word")),
+        "passages",
+    )
+    kept = found.where("not remove").select(F.col("doc_id").alias("kept_id"), F.col("word").alias("kept_word"), F.col("end").alias("kept_end"))
+    holds = F.col("first_doc_id").eqNullSafe(F.col("kept_id")) & F.col("first_word").between(F.col("kept_word"), F.col("kept_end"))
+    cluster = F.xxhash64("kept_id", "kept_word").alias("cluster_id")
+    return found.join(kept, holds).select("doc_id", "line", "word", (F.col("end") - F.col("word") + RUN).alias("n_words"), cluster, "remove")
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Passages that occur more than once, and the copies to remove.
+
+    A passage starts in ``line`` of ``doc_id``, at ``word`` of the whole text, and has
+    ``n_words``. Passages of one ``cluster_id`` are copies; ``remove`` is false for
+    the first.
+    """
+    return repeated_runs(docs).union(repeated_lines(docs))

@@ -137,3 +137,15 @@ def shingles(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarr
         live = slice(None) if k == 0 else length > k
         out[live] = mix(out[live] * _ODD + words[at[live] + k])
     return out, begin
+
+
+def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of all runs of ``width`` words, for long runs: each step joins two shorter runs."""
+    if len(words) < width:
+        return words[:0]
+    out, have = words, 1
+    while have < width:
+        step = min(have, width - have)
+        out = mix(out[:-step] * _ODD + out[step:])
+        have += step
+    return out
