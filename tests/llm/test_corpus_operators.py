@@ -9,6 +9,7 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 import sentencepiece
@@ -194,6 +195,43 @@ def test_every_notice_is_found_anywhere(spark):
     assert Counter((r.doc_id, r.license) for r in rows) == Counter((i, names[i // 8]) for i in range(len(texts)))
 
 
+def test_usual_licences_are_found_in_other_wordings(spark):
+    fsf = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    wordings = {
+        "Licensed under the MIT License": {"MIT"},
+        "// SPDX-License-Identifier: ISC": {"ISC"},
+        "Text is available under CC BY 4.0.": {"CC-BY-4.0"},
+        "photos under the Creative Commons Attribution-ShareAlike 3.0 licence": {"CC-BY-SA-3.0"},
+        "This work is licensed under the GNU General Public License, version 2.": {"GPL-2.0"},
+        "This work is licensed under the GNU General Public License.": {"GPL"},
+        "it comes under the GNU GPL v3": {"GPL-3.0"},
+        "// SPDX-License-Identifier: GPL-2.0-or-later": {"GPL-2.0"},
+        "see the terms of the Eclipse Public License 2.0": {"EPL-2.0"},
+        "dedicated to all under CC0": {"CC0-1.0"},
+        "This is free and unencumbered software released into the public domain.": {"Unlicense"},
+        fsf.format("General Public License", "3"): {"GPL-3.0"},
+        fsf.format("General Public License", "2"): {"GPL-2.0"},
+        fsf.format("Lesser General Public License", "2.1"): {"LGPL-2.1"},
+        fsf.format("Affero General Public License", "3"): {"AGPL-3.0"},
+        "He studied under MIT professors and later wrote about the public": set(),
+    }
+    found = defaultdict(set)
+    for r in license_scan.find_notices(table(spark, [f"some words {w} and more words" for w in wordings])).collect():
+        found[r.doc_id].add(r.license)
+    assert [found[i] for i in range(len(wordings))] == list(wordings.values())
+
+
+def test_whole_licence_texts_are_told_apart(spark):
+    whole = {f.stem: f.read_text() for f in (Path(license_scan.__file__).parent / "license_texts").iterdir()}
+    rng = random.Random(13)
+    found = defaultdict(set)
+    for r in license_scan.find_notices(table(spark, [" ".join([*words(rng, 700), t, *words(rng, 50)]) for t in whole.values()])).collect():
+        found[r.doc_id].add(r.license)
+    for i, name in enumerate(whole):
+        assert name in found[i]
+        assert not {n for n in found[i] if n != name and n.rsplit("-", 1)[0] == name.rsplit("-", 1)[0]}, name
+
+
 def test_personal_data_and_revealing_terms(spark):
     rng = random.Random(10)
     plain = lambda n: " ".join(rng.choice(["river", "stone", "window", "garden", "winter"]) for _ in range(n))
