@@ -104,7 +104,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, sequence: int = SEQUENCE,
     """Documents as pieces of at most ``sequence`` tokens; ``ids`` are kept on request."""
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())  # one tokenizer file, a few megabytes at most
-    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<long>" * with_ids
+    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(definition.value)
@@ -122,7 +122,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, sequence: int = SEQUENCE,
                 crc = np.fromiter((zlib.crc32(s) for s in spans), dtype=np.int64, count=len(spans))
                 columns = [keys.take(pa.array(row + text)), pa.array(start), pa.array(length), pa.array(crc), pa.array(sizes[text])]
                 if with_ids:
-                    columns.append(pa.array([s.astype(np.int64) for s in spans], pa.list_(pa.int64())))
+                    # Pieces follow each other without gaps, so they share one array.
+                    columns.append(pa.ListArray.from_arrays(pa.array(np.append(begin, len(ids)), pa.int32()), pa.array(ids.view(np.int32))))
                 yield pa.RecordBatch.from_arrays(columns, [part.split()[0] for part in schema.split(", ")])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text")).mapInArrow(cut, schema)
