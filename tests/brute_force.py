@@ -10,7 +10,6 @@ import bisect
 import json
 import re
 from datetime import datetime, timezone
-from decimal import Decimal
 
 NOT_BREAK = r"[^\n\r\u0085\u2028\u2029]"
 LINE = re.compile(
@@ -86,12 +85,30 @@ def form_decode(text: str | None) -> str | None:
 
 def json_object(text: str) -> dict | None:
     try:
-        v = json.loads(text, parse_float=Decimal)
+        v = json.loads(text, parse_float=WrittenFloat, parse_int=WrittenInt)
     except (ValueError, RecursionError):
         return None
     return v if isinstance(v, dict) else None
 
 
+class WrittenFloat(float):
+    """A JSON number that remembers the text it was written as."""
+
+    def __new__(cls, text: str):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
+class WrittenInt(int):
+    """A JSON integer that remembers its text, so -0 stays -0."""
+
+    def __new__(cls, text: str):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
 def as_text(v) -> str | None:
     if v is None:
         return None
@@ -99,19 +116,25 @@ def as_text(v) -> str | None:
         return v
     if isinstance(v, bool):
         return "true" if v else "false"
-    if isinstance(v, (int, Decimal)):
-        return str(v)
-    return json.dumps(v, separators=(",", ":"), ensure_ascii=False, default=float)
-
-
-def time_parts(itime: str) -> tuple[str, str | None, str | None]:
-    dt = itime.split(" ", 1)[0]
-    if " " not in itime:
-        return dt, None, None
-    seg = itime.split(" ", 1)[1].split(" ", 1)[0]
-    hour = seg.split(":", 1)[0]
-    mins = seg.split(":", 1)[1].split(":", 1)[0] if ":" in seg else None
-    return dt, hour, mins
+    if isinstance(v, (WrittenInt, WrittenFloat)):
+        return v.text
+    return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+
+
+def pieces(text: str, separator: str) -> list[str]:
+    """Pieces of ``text`` without the empty ones at the end; text without a separator is one piece."""
+    if separator not in text:
+        return [text]
+    found = text.split(separator)
+    while found and found[-1] == "":
+        found.pop()
+    return found
+
+
+def time_parts(itime: str) -> tuple[str | None, str | None, str | None]:
+    day_and_clock = [*pieces(itime, " "), None, None]
+    clock = [] if day_and_clock[1] is None else pieces(day_and_clock[1], ":")
+    return day_and_clock[0], *[*clock, None, None][:2]
 
 
 def client_micros(itime: str) -> int | None:

@@ -12,6 +12,10 @@ def one(spark, text, column):
     return spark.createDataFrame([(text,)], "t string").select(column(F.col("t"))).first()[0]
 
 
+def entries_of(text):
+    return payload.object_entries(payload.json_members(text))
+
+
 @pytest.mark.parametrize(
     ("query", "valid"),
     [("a=b", True), ("a=b&&&", True), ("a=b=c", True), ("a==c", True), ("a=b=", True), ("a=", False), ("a", False), ("", False), ("&", False), ("a=b&&c=d", False), ("&a=b", False), ("a=b&c", False)],
@@ -46,10 +50,57 @@ def test_escapes(spark, text, decoded):
     ],
 )
 def test_payload_is_one_object(spark, text, entries):
-    assert one(spark, text, payload.json_object_entries) == entries
+    assert one(spark, text, entries_of) == entries
 
 
 @pytest.mark.parametrize(("text", "micros"), [("2027-01-04 00:00:59.9999999", 59_999_999), ("2027-01-04 00:00:01.5", 1_500_000), ("2027-01-04 00:00:60", None)])
 def test_fraction_is_cut(spark, text, micros):
     got = one(spark, text, lambda t: F.unix_micros(payload.client_time(t)))
     assert got == (None if micros is None else 1_799_020_800_000_000 + micros)
+
+
+@pytest.mark.parametrize(
+    ("text", "a"),
+    [
+        ('{"a":1.50}', "1.50"),
+        ('{"a":1e3}', "1e3"),
+        ('{"a":-0}', "-0"),
+        ('{"a":12345678901234567890.10}', "12345678901234567890.10"),
+        ('{"a":"x 1.50","b":2.0}', "x 1.50"),
+        ('{"a":{"ver":2.10,"s":"q \\" 1.50"}}', '{"ver":2.10,"s":"q \\" 1.50"}'),
+        ('{"a":[1.0,-2.50e-3]}', "[1.0,-2.50e-3]"),
+        ('{1:2.5,"a":1}', None),
+        ('{"a":01.5}', None),
+        ('{"a":1.}', None),
+    ],
+)
+def test_numbers_keep_their_text(spark, text, a):
+    assert one(spark, text, lambda t: payload.entry(entries_of(t), "a")) == a
+
+
+def test_number_inside_nested_value(spark):
+    top = entries_of(F.col("t"))
+    nested = entries_of(payload.entry(top, "value"))
+    texts = [('{"value":{"ver":2.10}}',), ('{"value":"{\\"ver\\":2.10}"}',)]
+    df = spark.createDataFrame(texts, "t string").select(payload.field_with_fallback(top, nested, "ver").alias("ver"))
+    assert [r["ver"] for r in df.collect()] == ["2.10", "2.10"]
+
+
+@pytest.mark.parametrize(
+    ("itime", "parts"),
+    [
+        ("2027-1-4 9:4:5", ("2027-1-4", "9", "4")),
+        ("2027-01-04", ("2027-01-04", None, None)),
+        ("1799020800000", ("1799020800000", None, None)),
+        ("2027-01-04 12:", ("2027-01-04", "12", None)),
+        ("2027-01-04 12::5", ("2027-01-04", "12", "")),
+        ("2027-01-04  12:30", ("2027-01-04", "", None)),
+        ("2027-01-04 :", ("2027-01-04", None, None)),
+        ("", ("", None, None)),
+        ("  ", (None, None, None)),
+    ],
+)
+def test_time_parts(spark, itime, parts):
+    df = spark.createDataFrame([(itime,)], "t string")
+    t, clock = F.col("t"), payload.time_clock(F.col("t"))
+    assert tuple(df.select(payload.time_date(t), payload.time_hour(clock), payload.time_minute(clock)).first()) == parts

@@ -54,6 +54,7 @@ def test_shuffled_blank_repeated_lines_give_same_result(spark):
         "Y\tP\tC\tI\t167772400\t167772500",  # overlaps the first range
         "Y\tP\tC\tI\t0\t9999999999",  # holds all others, wider than IPv4
         "Y\tP\tC\tI\t167772400\t9223372036854775807",  # starts inside the first range
+        "Y\tP\tC\tI\t167772160\t167772160",  # starts where the first range starts
         "Y\tP\tC\tI\t300\t200",  # inverted
         "Y\tP\tC\t100\t200",  # five fields
         "Y\tP\tC\tI\tx\t200",  # not a number
@@ -100,7 +101,7 @@ def test_shuffled_join_when_listing_is_large(spark, monkeypatch):
     probes = [rnd.randrange(0, 1 << 32) for _ in range(500)]
     ref = Ranges(lines)
     expected = [None if ref.find(p) is None else ref.find(p)[2] for p in probes]
-    monkeypatch.setattr(ip_ranges, "BROADCAST_MAX_ROWS", 0)
+    monkeypatch.setattr(ip_ranges, "BROADCAST_MAX_BYTES", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         rt = load_ip_ranges(lines_df(spark, lines))

@@ -107,9 +107,15 @@ def with_payload(df: DataFrame) -> DataFrame:
     )
 
 
+def with_entries(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Adds the JSON object entries of column ``text`` as ``name``, parsing each text once."""
+    staged = df.select("*", P.json_members(F.col(text)).alias("__members"))
+    return staged.select(*df.columns, P.object_entries(F.col("__members")).alias(name))
+
+
 def with_json(df: DataFrame) -> DataFrame:
     """Adds ``top`` entries, ``is_object``, ``itime_text`` and ``value_text``."""
-    top = df.select("*", P.json_object_entries(F.col("payload")).alias("top"))
+    top = with_entries(df, "payload", "top")
     return top.select(
         "*",
         F.col("top").isNotNull().alias("is_object"),
@@ -120,12 +126,12 @@ def with_json(df: DataFrame) -> DataFrame:
 
 def with_time(df: DataFrame) -> DataFrame:
     """Adds the ``dt``/``hour``/``mins`` text parts and ``itime_ts``."""
-    t = F.col("itime_text")
-    return df.select(
-        "*",
+    t, clock = F.col("itime_text"), F.col("__clock")
+    return df.select("*", P.time_clock(t).alias("__clock")).select(
+        *df.columns,
         P.time_date(t).alias("dt"),
-        P.time_hour(t).alias("hour"),
-        P.time_minute(t).alias("mins"),
+        P.time_hour(clock).alias("hour"),
+        P.time_minute(clock).alias("mins"),
         P.client_time(t).alias("itime_ts"),
     )
 
@@ -173,29 +179,19 @@ def parse_columns(envelopes: DataFrame, upto: str = "time") -> DataFrame:
     return _barrier(df, BUS_COLUMNS, [c for c in df.columns if c not in BUS_COLUMNS])
 
 
-_PARSED = (
-    "line", "well_formed", "ip", "ip_num", "valid", *["q_" + k for k in L.QUERY_KEYS],
-    "enciphered", "payload", "ltype_dec", "top", "is_object", "itime_text", "value_text",
-)
-
-
-def parse_envelopes(
-    envelopes: DataFrame, fields: Sequence[str] = DEFAULT_FIELDS, sealed: bool = False
-) -> DataFrame:
+def parse_envelopes(envelopes: DataFrame, fields: Sequence[str] = DEFAULT_FIELDS) -> DataFrame:
     """Bus columns, every parse intermediate and ``status`` for ``fields``.
 
-    ``sealed`` ends the frame in a barrier, for callers that filter on
-    ``status`` or the time parts directly; the wide table has its own.
+    The frame has no closing barrier, so columns nobody reads are never carried
+    along. Callers that filter it add one: see :func:`sealed`.
     """
     staged = with_json(with_payload(with_params(log_parts(envelopes))))
-    parsed = _barrier(staged, BUS_COLUMNS, _PARSED)
-    parsed = with_time(parsed).withColumn(
-        "nested", P.json_object_entries(F.col("value_text"))
-    )
-    judged = parsed.withColumn("status", status_column(fields))
-    if not sealed:
-        return judged
-    return _barrier(judged, BUS_COLUMNS, [c for c in judged.columns if c not in BUS_COLUMNS])
+    return with_entries(with_time(staged), "value_text", "nested").withColumn("status", status_column(fields))
+
+
+def sealed(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The bus columns, ``status`` and the parsed columns in ``keep``, safe to filter."""
+    return _barrier(parsed, BUS_COLUMNS, ("status", *keep))
 
 
 def resolve_field(name: str) -> Column:
@@ -314,6 +310,13 @@ def _json_sql(doc: str, key: str) -> str:
     )
 
 
+def _piece_sql(text: str, separator: str, number: int) -> str:
+    """Piece of a text between separators; empty pieces at the end do not exist."""
+    full = f"rtrim({text}, '{separator}')"
+    exists = f"{full} <> '' OR {text} = ''" if number == 1 else f"contains({full}, '{separator}')"
+    return f"CASE WHEN {exists} THEN split_part({full}, '{separator}', {number}) END"
+
+
 def _field_sql(name: str) -> str:
     if name in PLACE_COLUMNS:
         return f"coalesce(q_{name}, r_{name}, '-')"
@@ -385,11 +388,12 @@ WITH range_lines AS (
     CASE WHEN is_object THEN {_json_sql("payload", "itime")} END AS itime_text,
     CASE WHEN is_object THEN {_json_sql("payload", "value")} END AS value_text
   FROM objects
+), clocks AS (
+  SELECT *, {_piece_sql("itime_text", " ", 2)} AS clock FROM texts
 ), timed AS (
-  SELECT *, split_part(itime_text, ' ', 1) AS dt,
-    CASE WHEN contains(itime_text, ' ') THEN split_part(split_part(itime_text, ' ', 2), ':', 1) END AS hour,
-    CASE WHEN contains(split_part(itime_text, ' ', 2), ':')
-         THEN split_part(split_part(split_part(itime_text, ' ', 2), ':', 2), ' ', 1) END AS mins,
+  SELECT *, {_piece_sql("itime_text", " ", 1)} AS dt,
+    {_piece_sql("clock", ":", 1)} AS hour,
+    {_piece_sql("clock", ":", 2)} AS mins,
     CASE WHEN regexp_full_match(itime_text, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}} [0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}(\\.[0-9]+)?')
          AND CAST(string_split(itime_text, ':')[3] AS DOUBLE) < 60
          THEN try(make_timestamptz(
@@ -399,7 +403,7 @@ WITH range_lines AS (
            CAST(split_part(itime_text, ':', 2) AS BIGINT), CAST(split_part(itime_text, ':', 3) AS DOUBLE), 'UTC'))
     END AS itime_ts,
     coalesce(CASE WHEN json_valid(value_text) THEN json_type(value_text) = 'OBJECT' END, false) AS nested_ok
-  FROM texts
+  FROM clocks
 ), judged AS (
   SELECT *,
     CASE WHEN NOT well_formed THEN 'bad_line' WHEN ip_num IS NULL THEN 'bad_ip' WHEN NOT valid THEN 'bad_query'

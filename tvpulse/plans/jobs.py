@@ -8,6 +8,7 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,6 +23,7 @@ from tvpulse.operators.parse import (
     FALLBACK_FIELDS,
     parse_columns,
     parse_envelopes,
+    sealed,
     wide_events as build_wide_events,
 )
 from tvpulse.sinks.landing import land_batch, read_landed, reject_rows, status_counts, write_status_counts
@@ -50,6 +52,11 @@ def ranges(spark: SparkSession, base: str) -> RangeTable:
     return load_ip_ranges(T.read_table(spark, base, T.IP_LINES))
 
 
+def ranges_for(spark: SparkSession, base: str, fields: Sequence[str]) -> RangeTable | None:
+    """The IP ranges when ``fields`` name a place, else None."""
+    return ranges(spark, base) if set(fields) & set(PLACE_COLUMNS) else None
+
+
 def envelopes(spark: SparkSession, base: str) -> DataFrame:
     return T.spread(T.read_envelopes(spark, base))
 
@@ -57,15 +64,17 @@ def envelopes(spark: SparkSession, base: str) -> DataFrame:
 def wide(spark: SparkSession, base: str, fields: tuple[str, ...] = DEFAULT_FIELDS) -> DataFrame:
     """Wide events with ``status`` and ``topic``, resolving only ``fields``.
 
-    Status always follows the main job's field list.
+    Status always follows the main job's field list. The IP ranges are loaded
+    only when a place field is among ``fields``.
     """
     return build_wide_events(
-        envelopes(spark, base), ranges(spark, base), fields, keep_status=True, status_fields=DEFAULT_FIELDS
+        envelopes(spark, base), ranges_for(spark, base, fields), fields, keep_status=True, status_fields=DEFAULT_FIELDS
     )
 
 
-def parsed(spark: SparkSession, base: str) -> DataFrame:
-    return parse_envelopes(envelopes(spark, base), sealed=True)
+def parsed(spark: SparkSession, base: str, *keep: str) -> DataFrame:
+    """Parse status and the parsed columns ``keep`` of every record."""
+    return sealed(parse_envelopes(envelopes(spark, base)), keep)
 
 
 # -- the live job's pieces ---------------------------------------------------
@@ -122,7 +131,7 @@ def payload_json(spark: SparkSession, base: str) -> DataFrame:
 
 
 def json_field_fallback(spark: SparkSession, base: str) -> DataFrame:
-    p = parsed(spark, base).where(F.col("status") == "ok")
+    p = parsed(spark, base, "top", "nested").where(F.col("status") == "ok")
     return p.select(
         "topic", "partition", "offset",
         *[field_with_fallback(F.col("top"), F.col("nested"), k).alias(k) for k in FALLBACK_FIELDS],
@@ -137,7 +146,7 @@ def time_parts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def appkey_gate(spark: SparkSession, base: str) -> DataFrame:
-    p = parsed(spark, base)
+    p = parsed(spark, base, "q_appkey")
     ok = F.col("status") == "ok"
     return p.select(
         "topic", "partition", "offset", "status", (~ok).alias("gated"),
@@ -151,7 +160,7 @@ def parse_rejects(spark: SparkSession, base: str) -> DataFrame:
     Records per status are counted in the same pass and stored beside it.
     """
     counts = Observation()
-    rejects = reject_rows(parsed(spark, base).observe(counts, *status_counts()))
+    rejects = reject_rows(parsed(spark, base, "line").observe(counts, *status_counts()))
     path = new_workdir(spark, "quarantine")
     rejects.write.parquet(f"{path}/rejects")
     write_status_counts(spark, counts, f"{path}/statuses")
@@ -395,7 +404,7 @@ def active_between(spark: SparkSession, base: str, start: str, end: str) -> Data
     """Per-app minute counts from ``start`` to ``end``; only records of that time are read and parsed."""
     time = F.col("timestamp")
     records = T.read_envelopes(spark, base).where((time >= utc_instant(start)) & (time < utc_instant(end)))
-    events = build_wide_events(T.spread(records), ranges(spark, base), ("appkey",), keep_status=True, status_fields=DEFAULT_FIELDS)
+    events = build_wide_events(T.spread(records), None, ("appkey",), keep_status=True, status_fields=DEFAULT_FIELDS)
     return metrics.active_by_app(events)
 
 

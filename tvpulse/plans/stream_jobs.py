@@ -67,7 +67,7 @@ def stream_source(spark: SparkSession, base: str) -> DataFrame:
 def stream_late_data(spark: SparkSession, base: str) -> DataFrame:
     """Rows kept by a one-minute watermark, with the number it dropped."""
     work = new_workdir(spark, "stream_late_data")
-    wide = S.wide_stream(_records(spark, base), ranges(spark, base), ("appkey",))
+    wide = S.wide_stream(_records(spark, base), None, ("appkey",))
     kept = S.kept_rows_stream(wide)
     S.run_available(kept, f"{work}/checkpoint", "update", batch_fn=S.batch_folder_writer(f"{work}/out"))
     last = S.last_emitted(spark, f"{work}/out", ["w", "topic", "partition", "offset", "event_us"], kept)
@@ -82,24 +82,24 @@ def stream_late_data(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_final_counts(spark: SparkSession, base: str) -> DataFrame:
-    wide = S.wide_stream(_records(spark, base), ranges(spark, base), ("appkey",))
+    wide = S.wide_stream(_records(spark, base), None, ("appkey",))
     return _append_job(spark, "stream_final_counts", S.active_counts_stream(wide))
 
 
 def stream_running_counts(spark: SparkSession, base: str) -> DataFrame:
-    wide = S.wide_stream(_records(spark, base), ranges(spark, base), ("appkey",))
+    wide = S.wide_stream(_records(spark, base), None, ("appkey",))
     return _update_job(spark, "stream_running_counts", S.active_counts_stream(wide), ["window_start", "appkey"])
 
 
 def stream_active_users(spark: SparkSession, base: str) -> DataFrame:
-    wide = S.wide_stream(_records(spark, base), ranges(spark, base), ("appkey", "uuid"))
+    wide = S.wide_stream(_records(spark, base), None, ("appkey", "uuid"))
     return _update_job(spark, "stream_active_users", S.active_users_stream(wide), ["window_start", "appkey"])
 
 
 def stream_entrance_ranking(spark: SparkSession, base: str) -> DataFrame:
     """Closed five-minute windows ranked as they leave the stream."""
     work = new_workdir(spark, "stream_entrance_ranking")
-    wide = S.wide_stream(_records(spark, base), ranges(spark, base), ("entrance", "ltype"))
+    wide = S.wide_stream(_records(spark, base), None, ("entrance", "ltype"))
     views = metrics.entrance_views(wide)
 
     def rank(batch: DataFrame, batch_id: int) -> None:
@@ -113,7 +113,7 @@ def stream_entrance_ranking(spark: SparkSession, base: str) -> DataFrame:
 def sink_console(spark: SparkSession, base: str) -> DataFrame:
     """Final per-app minute counts printed per micro-batch (and kept)."""
     work = new_workdir(spark, "sink_console")
-    wide = S.wide_stream(_records(spark, base), ranges(spark, base), ("appkey",))
+    wide = S.wide_stream(_records(spark, base), None, ("appkey",))
     counts = S.active_counts_stream(wide)
     S.run_available(counts, f"{work}/checkpoint", "append", batch_fn=S.batch_folder_writer(f"{work}/out", show=True))
     return S.last_emitted(spark, f"{work}/out", ["window_start", "appkey"], counts)
@@ -154,11 +154,10 @@ def stream_resume(spark: SparkSession, base: str) -> DataFrame:
     work = new_workdir(spark, "stream_resume")
     table = active_store(spark, base)
     halves = stage_halves(spark, T.read_envelopes(spark, base), f"{work}/source")
-    rt = ranges(spark, base)
     for write_half in halves:
         write_half()
         records = S.file_stream(spark, f"{work}/source", min_partitions=_tasks(T.read_envelopes(spark, base)))
-        counts = S.active_counts_stream(S.wide_stream(records, rt, ("appkey",)))
+        counts = S.active_counts_stream(S.wide_stream(records, None, ("appkey",)))
         S.run_available(counts, f"{work}/checkpoint", "update", batch_fn=S.upsert_writer(table))
     return table.read()
 

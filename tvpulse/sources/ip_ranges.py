@@ -29,8 +29,10 @@ RANGE_COLUMNS = (*PLACE_COLUMNS, "ip_start", "ip_end")
 # touches at most MAX_BLOCKS blocks. IPv4 ranges always fit the first.
 BLOCK_BITS = (16, 32, 48)
 MAX_BLOCKS = 1 << 16
-# Largest block listing sent to every task; above it the join shuffles.
-BROADCAST_MAX_ROWS = 4_000_000
+# Largest block listing sent to every task, in bytes; above it the join shuffles.
+BROADCAST_MAX_BYTES = 256 << 20
+# Bytes of a listed row besides its place names: two bounds, the block and row overhead.
+ROW_BYTES = 96
 
 # Reference SQL (DuckDB dialect) over the location file's lines.
 _LINE_FIELDS_SQL = """
@@ -96,19 +98,35 @@ def range_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _list_blocks(ranges: DataFrame, bits: int) -> DataFrame:
-    """One row per block of ``2**bits`` addresses that a range listed by this size touches."""
-    blocks = lambda b: F.shiftright("ip_end", b) - F.shiftright("ip_start", b)
-    listed = blocks(bits) < MAX_BLOCKS
+def _blocks(bits: int) -> Column:
+    """Blocks of ``2**bits`` addresses that a range touches."""
+    return F.shiftright("ip_end", bits) - F.shiftright("ip_start", bits) + 1
+
+
+def _listed_by(bits: int) -> Column:
+    """Whether a range is listed by this block size: the smallest that needs few enough blocks."""
+    listed = _blocks(bits) <= MAX_BLOCKS
     for smaller in BLOCK_BITS[: BLOCK_BITS.index(bits)]:
-        listed &= blocks(smaller) >= MAX_BLOCKS
+        listed &= _blocks(smaller) > MAX_BLOCKS
+    return listed
+
+
+def _list_blocks(ranges: DataFrame, bits: int) -> DataFrame:
+    """One row per block that a range listed by this size touches."""
     touched = F.sequence(F.shiftright("ip_start", bits), F.shiftright("ip_end", bits))
-    return ranges.where(listed).select(F.explode(touched).alias("block"), *RANGE_COLUMNS)
+    return ranges.where(_listed_by(bits)).select(F.explode(touched).alias("block"), *RANGE_COLUMNS)
+
+
+def _overlaps(ranges: DataFrame) -> DataFrame:
+    """Ranges that start where another starts, or inside one that starts earlier."""
+    starts = ranges.groupBy("ip_start").agg(F.count(F.lit(1)).alias("n"), F.max("ip_end").alias("ip_end"))
+    scanned = prior_max(starts, [], "ip_start", "ip_end", "reached", block_bits=24)
+    return scanned.where((F.col("n") > 1) | (F.col("reached") >= F.col("ip_start")))
 
 
 @dataclass(frozen=True)
 class RangeTable:
-    """Validated ranges, and their block listings used for joins: (bits, rows, listing)."""
+    """Validated ranges, and their block listings used for joins: (bits, bytes, listing)."""
 
     ranges: DataFrame
     listings: tuple[tuple[int, int, DataFrame], ...]
@@ -117,37 +135,25 @@ class RangeTable:
 def load_ip_ranges(lines: DataFrame) -> RangeTable:
     """Validate the location file and prepare it for lookups.
 
-    Runs one small aggregation job over the file; raises
-    :class:`InvalidRangeFile` when a line is malformed, a range is inverted or
-    two distinct ranges overlap.
+    Runs two small aggregations over the file; raises :class:`InvalidRangeFile`
+    when a line is malformed, a range is inverted or two distinct ranges overlap.
     """
     parsed = range_lines(lines).where(~F.col("blank"))
-    well_shaped = (
-        (F.col("n_fields") == 6)
-        & F.col("ip_start").isNotNull()
-        & F.col("ip_end").isNotNull()
-        & (F.col("ip_start") >= 0)
-        & (F.col("ip_start") <= F.col("ip_end"))
+    well_shaped = F.coalesce(
+        (F.col("n_fields") == 6) & (F.col("ip_start") >= 0) & (F.col("ip_start") <= F.col("ip_end")), F.lit(False)
     )
     ranges = parsed.where(well_shaped).select(*RANGE_COLUMNS).dropDuplicates()
 
-    # Of two overlapping ranges, one starts inside the other. Looking up every
-    # start finds all overlaps, whatever block sizes the two are listed by.
-    listings = {bits: _list_blocks(ranges, bits) for bits in BLOCK_BITS}
-    metric = lambda df, name: df.select(F.lit(name).alias("metric"))
-    checks = metric(parsed.where(~well_shaped), "bad")
-    for bits, listing in listings.items():
-        other = listing.toDF("block", *[f"other_{c}" for c in RANGE_COLUMNS])
-        inside = (F.shiftright("ip_start", bits) == F.col("block")) & F.col("ip_start").between(F.col("other_ip_start"), F.col("other_ip_end"))
-        same = F.struct(*RANGE_COLUMNS) == F.struct(*[F.col(f"other_{c}").alias(c) for c in RANGE_COLUMNS])
-        checks = checks.union(metric(listing, f"rows {bits}")).union(metric(ranges.join(other, inside & ~same, "left_semi"), "overlaps"))
-    stats = {r["metric"]: r["count"] for r in checks.groupBy("metric").count().collect()}
-    if "bad" in stats:
-        raise InvalidRangeFile(f"{stats['bad']} malformed or inverted range lines")
-    if "overlaps" in stats:
-        raise InvalidRangeFile(f"{stats['overlaps']} ranges start inside another")
-    sized = [(bits, stats.get(f"rows {bits}", 0), listing) for bits, listing in listings.items()]
-    return RangeTable(ranges, tuple(entry for entry in sized if entry[1] or entry[0] == BLOCK_BITS[0]))
+    row_bytes = F.lit(ROW_BYTES) + sum(F.coalesce(F.octet_length(c), F.lit(0)) for c in PLACE_COLUMNS)
+    size = lambda bits: F.sum(F.when(well_shaped & _listed_by(bits), _blocks(bits) * row_bytes)).alias(str(bits))
+    facts = parsed.agg(F.count_if(~well_shaped).alias("bad"), *[size(bits) for bits in BLOCK_BITS]).first()
+    if facts["bad"]:
+        raise InvalidRangeFile(f"{facts['bad']} malformed or inverted range lines")
+    overlaps = _overlaps(ranges).count()
+    if overlaps:
+        raise InvalidRangeFile(f"{overlaps} ranges start inside another")
+    sizes = [(bits, facts[str(bits)] or 0) for bits in BLOCK_BITS]
+    return RangeTable(ranges, tuple((b, n, _list_blocks(ranges, b)) for b, n in sizes if n or b == BLOCK_BITS[0]))
 
 
 def attach_location(df: DataFrame, ip_num: str, table: RangeTable, prefix: str = "geo_") -> DataFrame:
@@ -155,13 +161,13 @@ def attach_location(df: DataFrame, ip_num: str, table: RangeTable, prefix: str =
 
     Rows without a holding range, or with a NULL number, keep NULL place
     columns; exactly one output row per input row since ranges are disjoint.
-    A block listing is broadcast only when its measured row count is under
-    :data:`BROADCAST_MAX_ROWS`; otherwise both sides shuffle on the block.
+    A block listing is broadcast only when its measured size is at most
+    :data:`BROADCAST_MAX_BYTES`; otherwise both sides shuffle on the block.
     """
     places = {}
-    for bits, rows, listing in table.listings:
+    for bits, size, listing in table.listings:
         b = listing.toDF("__block", *[f"__{c}" for c in RANGE_COLUMNS])
-        if rows <= BROADCAST_MAX_ROWS:
+        if size <= BROADCAST_MAX_BYTES:
             b = F.broadcast(b)
         holds = (F.shiftright(df[ip_num], bits) == b["__block"]) & df[ip_num].between(b["__ip_start"], b["__ip_end"])
         df = df.join(b, holds, "left")
