@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tvpulse.llm import (
     decontamination,
+    lexical_search,
     license_scan,
     line_frequency,
     packing,
@@ -18,6 +19,7 @@ from tvpulse.llm import (
     shingle_join,
     token_counts,
     url_rules,
+    vector_search,
 )
 from tvpulse.sources.tables import read_table
 
@@ -98,3 +100,15 @@ def document_personal_data(spark: SparkSession, base: str) -> DataFrame:
 def document_passages(spark: SparkSession, base: str) -> DataFrame:
     """Passages that repeat across documents and the copies to remove."""
     return passages.repeated_passages(read_table(spark, base, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    embeddings = read_table(spark, base, "embeddings")
+    return vector_search.nearest(embeddings, embeddings.where("vec_id % 20 = 0"))
+
+
+def benchmark_search(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    index = lexical_search.build_index(read_table(spark, base, "documents"))
+    return lexical_search.rank(index, read_table(spark, base, "benchmark"))
