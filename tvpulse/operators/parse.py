@@ -278,7 +278,8 @@ def check_fields(fields: Sequence[str]) -> None:
 
 
 # Reference SQL (DuckDB dialect): the main job's wide table, with status, as a
-# WITH prefix ending in the relation ``wide``. Query SQL appends a SELECT.
+# WITH prefix ending in the relation ``wide``. Query SQL appends a SELECT. The payload
+# fields ``dur`` and ``code`` come on top of the job's own.
 # DuckDB reads a repeated JSON key's first value and treats a line holding
 # invalid UTF-8 as malformed; the rules above take the last value and replace
 # invalid bytes, so the SQL states the answer only for payloads without
@@ -416,7 +417,7 @@ WITH range_lines AS (
   SELECT j.*, r.r_country, r.r_province, r.r_city, r.r_isp
   FROM judged j LEFT JOIN ranges r ON j.ip_num BETWEEN r.ip_start AND r.ip_end
 ), wide AS (
-  SELECT {", ".join(f"CASE WHEN status = 'ok' THEN {_field_sql(f)} END AS {f}" for f in DEFAULT_FIELDS)},
+  SELECT {", ".join(f"CASE WHEN status = 'ok' THEN {_field_sql(f)} END AS {f}" for f in (*DEFAULT_FIELDS, "dur", "code"))},
          "partition", "offset", eventtime, status, topic
   FROM located
 )

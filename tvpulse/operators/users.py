@@ -10,7 +10,7 @@ ordering, so a device sending a large share of the feed stays cheap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tvpulse.functions.timecols import utc_date, utc_hour
@@ -114,29 +114,33 @@ def user_activity_summary(wide: DataFrame) -> DataFrame:
     )
 
 
-def user_sessions(wide: DataFrame, gap_us: int = SESSION_GAP_US) -> DataFrame:
-    """Sessions per device, split where activity pauses for more than the gap.
+def session_slots(wide: DataFrame, gap_us: int = SESSION_GAP_US, *more: Column) -> DataFrame:
+    """Each device's activity per time slot, numbered by ``session``.
 
-    Rows are first summarised per device and slot of ``gap_us`` length. Two
-    rows in one slot are less than a gap apart, so a slot never splits; the
-    per-device ordering then runs over at most one row per slot, however
-    many rows a device sends.
+    Rows are first summarised per device and slot of ``gap_us`` length, with
+    ``more`` aggregates. Two rows in one slot are less than a gap apart, so a slot
+    never splits; the per-device ordering then runs over at most one row per
+    slot, however many rows a device sends.
     """
     us = F.unix_micros("eventtime")
     slots = (
         device_rows(wide)
-        .select("uuid", F.floor(us / F.lit(gap_us)).alias("slot"), us.alias("us"))
+        .select("*", F.floor(us / F.lit(gap_us)).alias("slot"), us.alias("us"))
         .groupBy("uuid", "slot")
-        .agg(F.min("us").alias("lo"), F.max("us").alias("hi"), F.count(F.lit(1)).alias("n"))
+        .agg(F.min("us").alias("lo"), F.max("us").alias("hi"), F.count(F.lit(1)).alias("n"), *more)
     )
     by_time = Window.partitionBy("uuid").orderBy("slot")
     starts = slots.withColumn(
         "new", F.coalesce((F.col("lo") - F.lag("hi").over(by_time) > gap_us).cast("int"), F.lit(1))
     )
-    numbered = starts.withColumn(
+    return starts.withColumn(
         "session", F.sum("new").over(by_time.rowsBetween(Window.unboundedPreceding, 0))
     )
-    sessions = numbered.groupBy("uuid", "session").agg(
+
+
+def user_sessions(wide: DataFrame, gap_us: int = SESSION_GAP_US) -> DataFrame:
+    """Sessions per device, split where activity pauses for more than the gap."""
+    sessions = session_slots(wide, gap_us).groupBy("uuid", "session").agg(
         F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("n").alias("events")
     )
     return sessions.select(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tvpulse.functions.timecols import utc_date, utc_instant
-from tvpulse.operators import metrics, quality, users
+from tvpulse.operators import engagement, metrics, quality, registry, users
 from tvpulse.operators.formats import get_format
 from tvpulse.functions.payload import field_with_fallback
 from tvpulse.operators.parse import (
@@ -326,6 +326,36 @@ def approx_heavy_devices(spark: SparkSession, base: str) -> DataFrame:
     return users.approx_heavy_devices(wide(spark, base, ("uuid",)))
 
 
+# -- behaviour ----------------------------------------------------------------
+
+
+def entrance_conversion_daily(spark: SparkSession, base: str) -> DataFrame:
+    return engagement.entrance_conversion_daily(wide(spark, base, ("uuid", "ltype", "entrance", "dur")))
+
+
+def error_impact_daily(spark: SparkSession, base: str) -> DataFrame:
+    return engagement.error_impact_daily(wide(spark, base, ("uuid", "ltype", "ver", "code")))
+
+
+def home_region_users(spark: SparkSession, base: str) -> DataFrame:
+    return engagement.home_region_users(wide(spark, base, ("uuid", *PLACE_COLUMNS[:3])))
+
+
+def session_length_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return engagement.session_length_quantiles(wide(spark, base, ("appkey", "uuid")))
+
+
+def rolling_active_users_job(spark: SparkSession, base: str, root: str | None = None, run: int = 0) -> DataFrame:
+    """Daily, weekly and monthly active users per app, from stored daily sketches alone.
+
+    The records of ``base`` are merged into the sketches of their own days under
+    ``root`` as run number ``run``; older records are never read again.
+    """
+    table = registry.sketch_table(spark, f"{root or new_workdir(spark, 'rolling_active_users_job')}/sketches")
+    table.add(registry.daily_sketches(wide(spark, base, ("appkey", "uuid"))), run)
+    return registry.rolling_active_users(table.read())
+
+
 # -- feed health --------------------------------------------------------------
 
 
@@ -377,15 +407,18 @@ def ip_range_audit(spark: SparkSession, base: str) -> DataFrame:
 # -- serving tables -----------------------------------------------------------
 
 
-def active_store(spark: SparkSession, base: str) -> ServingTable:
-    """A fresh copy of the stored active counts to merge into."""
-    table = ServingTable(spark, new_workdir(spark, "tv_active_counts"), ACTIVE_DIMS)
-    return table.create(T.read_table(spark, base, T.ACTIVE_STORE))
+def _store(spark: SparkSession, path: str | None, base: str, name: str, dims: tuple[str, ...]) -> ServingTable:
+    table = ServingTable(spark, path or new_workdir(spark, name), dims)
+    return table if path and table.exists() else table.create(T.read_table(spark, base, name))
+
+
+def active_store(spark: SparkSession, base: str, path: str | None = None) -> ServingTable:
+    """The stored active counts to merge into: the table at ``path``, or else a fresh copy of them."""
+    return _store(spark, path, base, T.ACTIVE_STORE, ACTIVE_DIMS)
 
 
-def position_store(spark: SparkSession, base: str) -> ServingTable:
-    table = ServingTable(spark, new_workdir(spark, "tv_position_counts"), POSITION_DIMS)
-    return table.create(T.read_table(spark, base, T.POSITION_STORE))
+def position_store(spark: SparkSession, base: str, path: str | None = None) -> ServingTable:
+    return _store(spark, path, base, T.POSITION_STORE, POSITION_DIMS)
 
 
 def sink_upsert_active(spark: SparkSession, base: str) -> DataFrame:

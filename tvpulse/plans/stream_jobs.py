@@ -8,18 +8,24 @@ input in two time-ordered halves and restart from the checkpoint in between.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tvpulse.operators import metrics
+from tvpulse.operators import metrics, registry
 from tvpulse.operators.formats import get_format
-from tvpulse.operators.parse import DEFAULT_FIELDS
+from tvpulse.operators.parse import DEFAULT_FIELDS, wide_events
 from tvpulse.plans.jobs import MAIN_JOB, active_store, position_store, ranges
 from tvpulse.sinks.landing import land_micro_batch, read_landed, reject_rows, status_counts, write_status_counts
+from tvpulse.sinks.merged import MergedTable
 from tvpulse.sinks.workspace import new_workdir
 from tvpulse.sources import tables as T
 from tvpulse.sources.configs import load_config
+from tvpulse.sources.ip_ranges import RangeTable
 from tvpulse.streaming import beacons as S
+from tvpulse.streaming.fleet import run_fleet
+from tvpulse.streaming.health import HealthTable, counted_input, state_health
 from tvpulse.streaming.replay import stage_capped, stage_halves
 
 SOURCE_JOB = "TvBeacon1"
@@ -217,21 +223,24 @@ def stream_replay(spark: SparkSession, base: str) -> DataFrame:
     return out.select("value", "partition", "offset", "eventtime", "batch_id")
 
 
-def configured_job(spark: SparkSession, base: str) -> DataFrame:
+def configured_job(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """One config row drives a shared landing query and two concurrent count queries.
 
-    The wide table is parsed once by the landing query into a file table;
-    the per-app and regional upsert queries both stream from it, each with
-    its own checkpoint, and run side by side.
+    The wide table is parsed once by the landing query into a file table; the
+    per-app and regional upsert queries both stream from it, each with its own
+    checkpoint, and run side by side. Their tables carry the name that the
+    configuration gives. A further run with the same ``root`` goes on where the last
+    one stopped; without it, the job starts from the stored counts in a new folder.
     """
     cfg = load_config(T.read_table(spark, base, T.CONFIGS), MAIN_JOB)
     fmt = get_format(cfg.formator)
-    work = new_workdir(spark, "configured_job")
+    work = root or new_workdir(spark, "configured_job")
     wide = fmt(_records(spark, base, cfg.topics), ranges(spark, base), cfg.fields)
     S.run_available(wide, f"{work}/landing_checkpoint", "append", path=f"{work}/wide")
 
     shared = spark.readStream.schema(wide.schema).parquet(f"{work}/wide").withWatermark("eventtime", S.WATERMARK)
-    active, position = active_store(spark, base), position_store(spark, base)
+    stored = f"{work}/tables/{quote(cfg.table_name or cfg.streaming_key, safe='')}"
+    active, position = active_store(spark, base, f"{stored}_active"), position_store(spark, base, f"{stored}_position")
     queries = []
     try:
         for name, table, count_fn in (("active", active, metrics.active_by_app), ("position", position, metrics.geo_distribution)):
@@ -243,3 +252,54 @@ def configured_job(spark: SparkSession, base: str) -> DataFrame:
         for query in queries:
             query.stop()
     return active.read()
+
+
+def job_fleet(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Per-minute app counts of every startable job of the configuration table, all run side by side.
+
+    A further run with the same ``root`` goes on where the last one stopped.
+    """
+    return run_fleet(
+        spark,
+        T.read_table(spark, base, T.CONFIGS),
+        lambda job: _records(spark, base, job.topics),
+        ranges(spark, base),
+        root or new_workdir(spark, "job_fleet"),
+    )
+
+
+def stream_state_health(spark: SparkSession, base: str) -> DataFrame:
+    """Watermark, input and state of each micro-batch of the live counting stream."""
+    cfg = load_config(T.read_table(spark, base, T.CONFIGS), MAIN_JOB)
+    work = new_workdir(spark, "stream_state_health")
+    records = counted_input(_records(spark, base, cfg.topics))
+    counts = metrics.active_by_app(get_format(cfg.formator)(S.with_watermark(records), ranges(spark, base), cfg.fields))
+    name = f"health {work}"
+    health = HealthTable(spark, name, f"{work}/health")
+    spark.streams.addListener(health)
+    try:
+        query = S.run_available(counts, f"{work}/checkpoint", "append", path=f"{work}/out", query_name=name)
+        health.finish(query)
+    finally:
+        spark.streams.removeListener(health)
+    return state_health(spark, f"{work}/health")
+
+
+def merge_devices(spark: SparkSession, records: DataFrame, rt: RangeTable, work: str) -> MergedTable:
+    """Merge all records available now into the device registry under ``work``, going on from its last run."""
+    table = registry.registry_table(spark, f"{work}/registry")
+    fields = ("appkey", "uuid", *registry.REGISTRY_FIELDS)
+    wide = wide_events(records, rt, fields, keep_status=True, status_fields=DEFAULT_FIELDS)
+    merge = lambda batch, batch_id: table.add(batch, batch_id)
+    S.run_available(registry.registry_rows(wide), f"{work}/checkpoint", "append", batch_fn=merge)
+    return table
+
+
+def device_registry_job(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """First and last contact, client version, network and place of every device per app.
+
+    Each micro-batch is merged into the registry; no record is too late. A further run
+    with the same ``root`` goes on where the last one stopped.
+    """
+    work = root or new_workdir(spark, "device_registry_job")
+    return registry.registered_devices(merge_devices(spark, _records(spark, base), ranges(spark, base), work))

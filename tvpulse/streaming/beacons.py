@@ -163,10 +163,14 @@ def last_emitted(spark: SparkSession, root: str, key: Sequence[str], schema_from
 
 
 def upsert_writer(table: ServingTable) -> Callable[[DataFrame, int], None]:
-    """foreachBatch body merging each batch's running totals into ``table``."""
+    """foreachBatch body merging each batch's running totals into ``table``.
+
+    The stream must be the table's only writer after its creation: writes are
+    numbered by batch, so a repeated batch replaces its earlier try.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch)
+        table.upsert(batch, batch_id + 1)
 
     return merge
 
