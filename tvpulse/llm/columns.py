@@ -13,6 +13,9 @@ from tvpulse.sinks.workspace import new_workdir
 #: Splits text into words: space and the control characters 9 to 13.
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 
+#: Largest table sent to every task; larger ones are joined by a shuffle.
+BROADCAST_BYTES = 64 << 20
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once per row, however often ``body`` uses it."""
@@ -33,6 +36,12 @@ def total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda a, b: a + b)
 
 
+def broadcast_if_small(df: DataFrame, row_bytes: Column) -> DataFrame:
+    """``df`` marked for broadcast when its rows, of ``row_bytes`` each, fit into ``BROADCAST_BYTES``."""
+    size = df.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df
+
+
 def settle(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
@@ -42,3 +51,12 @@ def settle(df: DataFrame, job: str) -> DataFrame:
     path = new_workdir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_text(rows: DataFrame, docs: DataFrame, text: Column, changed: Column) -> DataFrame:
+    """The columns of ``docs`` from the struct ``doc`` of ``rows``, with a new ``text``; ``n_chars`` follows it where ``changed``."""
+    now = {"text": text}
+    if "n_chars" in docs.columns:
+        size = F.length(text).cast(docs.schema["n_chars"].dataType)
+        now["n_chars"] = F.when(changed, size).otherwise(F.col("doc.n_chars"))
+    return rows.select(*[now.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])

@@ -9,7 +9,7 @@ hits end at the first, shortest one.
 
 Texts are compared in lower case with runs of white space as one space. Null or
 empty documents and items match nothing. Items shorter than two pieces match
-only exactly.
+only exactly, and as whole words: "yes" is not found in "yesterday".
 """
 
 from __future__ import annotations
@@ -70,6 +70,12 @@ def best_distance(pattern: str, text: str) -> int:
     return best
 
 
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether a part of ``text`` neither begins nor ends inside a word."""
+    inside = lambda at: 0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum()
+    return not inside(start) and not inside(end)
+
+
 class ItemFinder:
     """All test items of one block and the automaton of their pieces."""
 
@@ -106,6 +112,8 @@ class ItemFinder:
             for k, part, at in places:
                 key, item = self.items[k]
                 if found.get(key) != 0:
+                    if size == len(item) and not stands_alone(text, end + 1 - size, end + 1):
+                        continue
                     distance = self._confirm(text, item, part, at, end + 1 - size - at)
                     if distance is not None:
                         found[key] = min(distance, found.get(key, distance))

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tvpulse.llm.columns import let, settle, total, words
+from tvpulse.llm.columns import broadcast_if_small, let, settle, total, with_text, words
 
 LINE_LIMIT = 100  #: different documents of one host that may share a line
 DEPLETED_SHARE = 0.8  #: share of boilerplate characters above which a document is rejected
@@ -121,18 +121,24 @@ def judge(docs: DataFrame, limit: int = LINE_LIMIT, depleted: float = DEPLETED_S
 
 
 def keep_good(docs: DataFrame, limit: int = LINE_LIMIT, depleted: float = DEPLETED_SHARE) -> DataFrame:
-    """The documents that pass, without their boilerplate lines; ``n_chars`` follows the text."""
-    marked = judge(docs, limit, depleted).where(~F.col("kept") | F.col("common_lines").isNotNull())
-    marked = marked.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text"), F.col("host").alias("_host"), F.col("kept").alias("_kept"), F.col("common_lines").alias("_lines"))
-    marked = settle(marked.dropDuplicates(["_id", "_text", "_host"]), "line-frequency")
-    text = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
-    host = F.coalesce(docs["source"].cast("string"), F.lit(""))
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (text == F.col("_text")) & (host == F.col("_host"))
-    own = F.filter(F.split(docs["text"], "\n", -1), lambda line: ~F.array_contains("_lines", line_hash(line)))
-    text_now = F.when(F.col("_lines").isNull(), docs["text"]).otherwise(F.array_join(own, "\n"))
-    changed = {"text": text_now}
-    if "n_chars" in docs.columns:
-        size = F.length(text_now).cast(docs.schema["n_chars"].dataType)
-        changed["n_chars"] = F.when(F.col("_lines").isNull(), docs["n_chars"]).otherwise(size)
-    joined = docs.join(marked, same, "left").where(F.coalesce("_kept", F.lit(True)))
-    return joined.select(*[changed[c].alias(c) if c in changed else docs[c] for c in docs.columns])
+    """The documents that pass, without their boilerplate lines; ``n_chars`` follows the text.
+
+    Only documents to reject or to change have marks. While these are few, each text is
+    cleaned where it is read instead of being shuffled.
+    """
+    marks = judge(docs, limit, depleted).where(~F.col("kept") | F.col("common_lines").isNotNull())
+    marks = marks.dropDuplicates(["doc_id", "text_hash", "host"]).select(F.struct("doc_id", "text_hash", "host", "kept", "common_lines").alias("mark"))
+    marks = settle(marks, "line-frequency")
+    marks = broadcast_if_small(marks, F.lit(100) + F.octet_length("mark.host") + 8 * F.coalesce(F.array_size("mark.common_lines"), F.lit(0)))
+
+    rows = docs.select(F.struct(*docs.columns).alias("doc"))  # so that no column of the documents can clash
+    text, lines = F.col("doc.text"), F.col("mark.common_lines")
+    same = (
+        F.col("doc.doc_id").eqNullSafe(F.col("mark.doc_id"))
+        & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("mark.text_hash"))
+        & (F.coalesce(F.col("doc.source").cast("string"), F.lit("")) == F.col("mark.host"))
+    )
+    own = F.filter(F.split(text, "\n", -1), lambda line: ~F.array_contains(lines, line_hash(line)))
+    text_now = F.when(lines.isNull(), text).otherwise(F.array_join(own, "\n"))
+    kept = rows.join(marks, same, "left").where(F.coalesce("mark.kept", F.lit(True)))
+    return with_text(kept, docs, text_now, lines.isNotNull())

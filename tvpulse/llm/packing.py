@@ -15,7 +15,6 @@ packed like any others.
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 import zlib
@@ -95,11 +94,6 @@ class WordTokenizer:
         return out, first
 
 
-@functools.lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> WordTokenizer:
-    return WordTokenizer(definition)
-
-
 def token_pieces(docs: DataFrame, tokenizer_path: str, sequence: int = SEQUENCE, with_ids: bool = False) -> DataFrame:
     """Documents as pieces of at most ``sequence`` tokens; ``ids`` are kept on request."""
     with open(tokenizer_path, encoding="utf-8") as file:
@@ -107,7 +101,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, sequence: int = SEQUENCE,
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(definition.value)
+        tokenizer = WordTokenizer(definition.value)  # its memory ends with the task
         for batch in batches:
             keys = batch["doc_id"]
             for row, data, offsets in text_slices(batch["text"]):

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tvpulse.llm.columns import let, settle
+from tvpulse.llm.columns import broadcast_if_small, let, settle, with_text
 
 DISCLOSURE = 0.9
 SUPPORT = 3
@@ -143,9 +143,12 @@ def find_spans(docs: DataFrame) -> DataFrame:
 
 def redact(docs: DataFrame) -> DataFrame:
     """The documents with each span replaced by its kind in brackets; ``n_chars`` follows the text."""
-    marked = find_spans(docs).where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_hash"]).toDF("marked_id", "marked_text", "marked_spans")
-    same = (docs["doc_id"] == F.col("marked_id")) & (F.xxhash64(docs["text"]) == F.col("marked_text"))
-    text = docs["text"]
+    marks = find_spans(docs).where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_hash"])
+    marks = settle(marks.select(F.struct("doc_id", "text_hash", "spans").alias("mark")), "personal-data")
+    marks = broadcast_if_small(marks, F.lit(60) + 80 * F.size("mark.spans") + F.octet_length(F.array_join("mark.spans.value", "")))
+    rows = docs.select(F.struct(*docs.columns).alias("doc"))  # so that no column of the documents can clash
+    text = F.col("doc.text")
+    same = F.col("doc.doc_id").eqNullSafe(F.col("mark.doc_id")) & (F.xxhash64(text) == F.col("mark.text_hash"))
 
     def step(state: Column, span: Column) -> Column:
         skipped = F.substr(text, state["at"] + 1, span["start"] - state["at"])
@@ -154,8 +157,6 @@ def redact(docs: DataFrame) -> DataFrame:
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), out.alias("out"))
 
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate("marked_spans", begin, step, lambda s: F.concat(s["out"], F.substr(text, s["at"] + 1, F.length(text))))
-    text_now = F.when(F.col("marked_spans").isNull(), text).otherwise(clean)
-    joined = docs.join(settle(marked, "personal-data"), same, "left")
-    changed = {"text": text_now} | ({"n_chars": F.length(text_now).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
-    return joined.select(*[changed[c].alias(c) if c in changed else docs[c] for c in docs.columns])
+    found = F.col("mark.spans").isNotNull()
+    clean = F.aggregate("mark.spans", begin, step, lambda s: F.concat(s["out"], F.substr(text, s["at"] + 1, F.length(text))))
+    return with_text(rows.join(marks, same, "left"), docs, F.when(found, clean).otherwise(text), found)

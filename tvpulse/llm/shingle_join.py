@@ -172,6 +172,19 @@ def link_documents(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
-    """The documents without near duplicates: the smallest ``doc_id`` of each group stays."""
-    extra = link_documents(docs, width, similarity).where("component_id != doc_id").select(F.col("doc_id").alias("extra_id")).distinct()
-    return docs.join(extra, docs["doc_id"] == F.col("extra_id"), "left_anti")
+    """The documents without near duplicates: the smallest ``doc_id`` of each group stays.
+
+    Of rows that share id and text, one stays. Texts that share an id cannot be
+    told apart by links, so each of them stays once. Rows without an id all stay.
+    """
+    text = F.xxhash64(F.coalesce("text", F.lit("")))
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"), F.min(text).alias("least"), F.max(text).alias("most"))
+    repeated = settle(repeated.where("rows > 1").select("doc_id", (F.col("least") != F.col("most")).alias("mixed")), "shingle-join")
+    extra = link_documents(docs, width, similarity).where("component_id != doc_id").select("doc_id").distinct()
+    extra = extra.join(repeated.where("mixed"), "doc_id", "left_anti")
+    kept = docs.join(settle(extra, "shingle-join"), "doc_id", "left_anti").select(*docs.columns)
+    if not repeated.limit(1).count():
+        return kept
+    single = kept.join(repeated, "doc_id", "left_anti")
+    again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])  # whole texts, of repeated ids only
+    return single.select(*docs.columns).union(again.select(*docs.columns))
