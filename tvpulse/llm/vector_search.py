@@ -221,7 +221,8 @@ def nearest(
                     ["query_id", "ids", "score"],
                 )
 
-    met = index.crossJoin(blocks).where(F.col("width") == F.col("asked_width"))  # graphs with blocks of queries, not rows with rows
+    graphs = index.repartition(max(1, index.count()))  # one graph a task, however small the files are
+    met = graphs.crossJoin(blocks).where(F.col("width") == F.col("asked_width"))  # graphs with blocks of queries, not rows with rows
     found = met.mapInArrow(search, "query_id long, ids array<long>, score double")
     rows = found.select("query_id", "score", F.explode("ids").alias("vec_id")).where("vec_id != query_id")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
