@@ -29,12 +29,13 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tvpulse.llm.columns import settle
+from tvpulse.llm.columns import broadcast_if_small, settle
 from tvpulse.llm.components import connected_components
-from tvpulse.llm.regions import join_regions, parity_sketch
+from tvpulse.llm.regions import BITS, join_regions
 from tvpulse.llm.shingle_join import pair_distances
 from tvpulse.llm.wordhash import find_words, merged, mix, run_hashes, shingles, text_slices
 
@@ -45,6 +46,7 @@ ROWS = 3  #: MinHash values in a band
 MISS = 1e-3
 MAX_BROADCAST = 2_000_000
 RUN = 50  #: equal words that make a passage
+COMMON = 1000  #: places above which a run is joined by broadcast
 SEED = 25  #: words of a window's seed
 FILTER_LONGS = 1 << 21  #: size of the filter of repeated seeds; more seeds let more windows through, never fewer
 
@@ -54,8 +56,12 @@ def bands_for(similarity: float, rows: int = ROWS, miss: float = MISS) -> int:
     return math.ceil(math.log(miss) / math.log(1 - similarity**rows))
 
 
-def paragraph_shingles(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """(row, line number, first word, words, shingles, first shingle) of all long enough lines."""
+def line_hash(data: np.ndarray) -> int:
+    return xxhash.xxh3_64_intdigest(data) - (1 << 63)
+
+
+def paragraph_shingles(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """(row, line number, first word, words, hash of the bytes, shingles, first shingle) of all long enough lines."""
     for row, data, offsets in text_slices(column):
         lines = merged(offsets, np.flatnonzero(data == 10) + 1, len(data))
         if len(lines) < 2:
@@ -64,76 +70,107 @@ def paragraph_shingles(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarra
         counts = np.diff(words.first)
         hashes, begin = shingles(words.hashes(), words.first, WIDTH)
         long = np.flatnonzero(counts >= MIN_WORDS)
+        if not len(long):
+            continue
         text = np.searchsorted(offsets, lines[long], "right") - 1
         top = np.searchsorted(lines, offsets[text])
         sizes = np.diff(begin)[long]
         first = np.concatenate([[0], np.cumsum(sizes)])
         at = np.repeat(begin[long] - first[:-1], sizes) + np.arange(first[-1])
-        yield row + text, long - top, words.first[long] - words.first[top], counts[long], hashes[at], first
+        own = np.array([line_hash(data[a:b]) for a, b in zip(lines[long].tolist(), lines[long + 1].tolist(), strict=True)], dtype=np.int64)
+        yield row + text, long - top, words.first[long] - words.first[top], counts[long], own, hashes[at], first
+
+
+def distinct_sets(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct members of consecutive sets, where each set starts, and one number for equal sets."""
+    hashes = hashes.copy()
+    for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
+        hashes[a:b].sort()
+    new = np.append(True, hashes[1:] != hashes[:-1])
+    new[first[:-1]] = True
+    first = np.concatenate([[0], np.cumsum(np.add.reduceat(new.astype(np.int64), first[:-1]))])
+    members = hashes[new]
+    ids = mix(np.add.reduceat(mix(members), first[:-1]) ^ np.diff(first).astype(np.uint64))
+    return members, first, ids.view(np.int64)
+
+
+def _parities(members: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The parity sketches (see ``regions``) of consecutive sets, one row each."""
+    residue = (members % np.uint64(BITS)).astype(np.int64)
+    byte = np.repeat(np.arange(len(first) - 1) * (BITS // 8), np.diff(first)) + (residue >> 3)
+    flags = np.zeros((len(first) - 1) * (BITS // 8), dtype=np.uint8)
+    np.bitwise_xor.at(flags, byte, (128 >> (residue & 7)).astype(np.uint8))
+    return flags.view(np.int64).reshape(len(first) - 1, -1)
 
 
-def _identity(members: np.ndarray) -> int:
-    """One number for equal sets of shingles."""
-    return int(mix(np.array([mix(members).sum(dtype=np.uint64) ^ np.uint64(len(members))]))[0].astype(np.int64))
+def _lists(values: np.ndarray) -> pa.Array:
+    """Rows of a matrix as lists."""
+    return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], values.ravel())
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """One row per paragraph with its set's ``id``, ``size``, band values and parity sketch."""
+    """One row per paragraph with its set's ``id``, ``size``, band values and parity sketch, and the hash of its bytes."""
     bands = bands_for(SIMILARITY)
     factors = mix(np.arange(1, bands * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, number, word, counts, hashes, first in paragraph_shingles(batch["text"]):
-                if not len(rows):
-                    continue
-                least = np.stack([np.minimum.reduceat(hashes * f, first[:-1]) for f in factors], axis=1).reshape(len(rows), bands, ROWS)
+            for rows, number, word, counts, own, hashes, first in paragraph_shingles(batch["text"]):
+                members, first, ids = distinct_sets(hashes, first)
+                least = np.stack([np.minimum.reduceat(members * f, first[:-1]) for f in factors], axis=1).reshape(len(rows), bands, ROWS)
                 values = mix(mix(least[:, :, 0] + np.arange(bands, dtype=np.uint64)) + least[:, :, 1]) + least[:, :, 2]
-                sets = [np.unique(hashes[a:b]) for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
+                numbers = [pa.array(x.astype(np.int64)) for x in (number, word, counts, own, ids, np.diff(first))]
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        batch["doc_id"].take(pa.array(rows)),
-                        pa.array(number, pa.int64()),
-                        pa.array(word, pa.int64()),
-                        pa.array(counts, pa.int64()),
-                        pa.array([_identity(s) for s in sets], pa.int64()),
-                        pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array(list(values.view(np.int64)), pa.list_(pa.int64())),
-                        pa.array([parity_sketch(s) for s in sets], pa.list_(pa.int64())),
-                    ],
-                    ["doc_id", "line", "word", "n_words", "id", "size", "bands", "parity"],
+                    [batch["doc_id"].take(pa.array(rows)), *numbers, _lists(values.view(np.int64)), _lists(_parities(members, first))],
+                    ["doc_id", "line", "word", "n_words", "line_hash", "id", "size", "bands", "parity"],
                 )
 
-    schema = "doc_id long, line long, word long, n_words long, id long, size long, bands array<long>, parity array<long>"
+    schema = "doc_id long, line long, word long, n_words long, line_hash long, id long, size long, bands array<long>, parity array<long>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, schema)
 
 
-def _paragraph_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The shingle sets of the paragraphs in ``ids``."""
+def _chosen_lines(column: pa.Array, known: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(shingles, first shingle) of the lines whose hash is in ``known``, or of all long enough lines."""
+    if known is None:
+        yield from (found[-2:] for found in paragraph_shingles(column))
+        return
+    for _, data, offsets in text_slices(column):
+        lines = merged(offsets, np.flatnonzero(data == 10) + 1, len(data))
+        long = np.flatnonzero(np.diff(lines) >= 2 * MIN_WORDS - 1)  # bytes that so many words take at least
+        own = np.array([line_hash(data[a:b]) for a, b in zip(lines[long].tolist(), lines[long + 1].tolist(), strict=True)], dtype=np.int64)
+        kept = long[np.isin(own, known)]
+        if len(kept):
+            ends = np.concatenate([[0], np.cumsum(lines[kept + 1] - lines[kept])])
+            words = find_words(np.concatenate([data[lines[i] : lines[i + 1]] for i in kept.tolist()]), ends, lower=True)
+            yield shingles(words.hashes(), words.first, WIDTH)
+
+
+def _paragraph_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The shingle sets of the paragraphs in ``wanted`` (``id`` and ``line_hash``); other lines are only hashed."""
     known = None
-    if ids.count() <= MAX_BROADCAST:
-        known = docs.sparkSession.sparkContext.broadcast(np.sort(ids.toArrow()["id"].to_numpy()))
+    if wanted.count() <= MAX_BROADCAST:
+        known = docs.sparkSession.sparkContext.broadcast(np.unique(wanted.select("line_hash").toArrow()["line_hash"].to_numpy()))
 
     def collect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for *_, hashes, first in paragraph_shingles(batch["text"]):
-                sets = [np.unique(hashes[a:b]) for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
-                own = np.array([_identity(s) for s in sets], dtype=np.int64)
-                kept = np.flatnonzero(np.isin(own, known.value)) if known else np.arange(len(own))
-                yield pa.RecordBatch.from_arrays([pa.array(own[kept]), pa.array([sets[i].view(np.int64) for i in kept], pa.list_(pa.int64()))], ["id", "set"])
+            for hashes, first in _chosen_lines(batch["text"], known.value if known else None):
+                members, first, ids = distinct_sets(hashes, first)
+                sets = pa.ListArray.from_arrays(first.astype(np.int32), members.view(np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(ids), sets], ["id", "set"])
 
-    return docs.select("text").mapInArrow(collect, "id long, set array<long>").join(ids, "id", "left_semi").dropDuplicates(["id"])
+    return docs.select("text").mapInArrow(collect, "id long, set array<long>").join(wanted, "id", "left_semi").dropDuplicates(["id"])
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines that occur more than once, with or without edits."""
     found = settle(paragraphs(docs), "passages")
-    nodes = found.groupBy("id").agg(F.first("size").alias("size"), F.first("bands").alias("bands"), F.first("parity").alias("parity"))
+    nodes = found.groupBy("id").agg(*[F.first(c).alias(c) for c in ("size", "bands", "parity", "line_hash")])
     nodes = settle(nodes, "passages")
 
     def measure(pairs: DataFrame) -> DataFrame:
-        ids = settle(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "passages")
-        return pair_distances(pairs, settle(_paragraph_sets(docs, ids), "passages"))
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        wanted = settle(nodes.select("id", "line_hash").join(ids, "id"), "passages")
+        return pair_distances(pairs, settle(_paragraph_sets(docs, wanted), "passages"))
 
     links = join_regions(nodes.select(F.explode("bands").alias("region"), "id", "size"), nodes, measure, round(1 - SIMILARITY, 9) + 1e-9)
     clusters = connected_components(links).toDF("id", "cluster")
@@ -187,6 +224,20 @@ def _repeated_seeds(docs: DataFrame) -> np.ndarray:
     return bits.view(np.uint64)
 
 
+def _with_ends(windows: DataFrame) -> DataFrame:
+    """The windows whose run has several places, with its first and last place.
+
+    Runs at very many places are few and reach their windows by broadcast, so no task gathers one.
+    """
+    place = F.struct("doc_id", "word")
+    runs = windows.groupBy("run").agg(F.count("*").alias("copies"), F.min(place).alias("first"), F.max(place).alias("last")).where("copies > 1")
+    runs = runs.select("run", "copies", *[F.col(end)[c].alias(f"{end}_{c}") for end in ("first", "last") for c in ("doc_id", "word")])
+    runs = settle(runs, "passages")
+    common = broadcast_if_small(runs.where(F.col("copies") > COMMON), F.lit(64))
+    rest = windows.join(common, "run", "left_anti").join(runs.where(F.col("copies") <= COMMON), "run")
+    return windows.join(common, "run").union(rest)
+
+
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """Stretches of ``RUN`` words or more that occur more than once, word for word."""
     known = docs.sparkSession.sparkContext.broadcast(_repeated_seeds(docs))
@@ -202,12 +253,10 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
                 )
 
     windows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(collect, "doc_id long, line long, word long, run long")
-    copies = Window.partitionBy("run").orderBy("doc_id", "word").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ends = {f"{end}_{c}": pick(c).over(copies) for end, pick in (("first", F.first), ("last", F.last)) for c in ("doc_id", "word")}
-    placed = windows.withColumns({**ends, "copies": F.count("*").over(copies)})
+    placed = _with_ends(settle(windows, "passages"))
     # Inside one document, a copy counts from where its original ends.
     overlaps = lambda doc, word: F.col(doc).eqNullSafe(F.col("first_doc_id")) & (F.col(word) - F.col("first_word")).between(1, RUN - 1)
-    placed = placed.where((F.col("copies") > 1) & ~overlaps("last_doc_id", "last_word") & ~overlaps("doc_id", "word"))
+    placed = placed.where(~overlaps("last_doc_id", "last_word") & ~overlaps("doc_id", "word"))
     same = F.col("doc_id").eqNullSafe(F.col("first_doc_id")) & (F.col("word") == F.col("first_word"))
     placed = placed.select("doc_id", "line", "word", "first_doc_id", "first_word", (~same).alias("remove"))
 
