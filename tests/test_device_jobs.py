@@ -198,3 +198,70 @@ def test_stream_health(case):
     assert first == {"batch_id": 0, "watermark": None, "input_rows": len(rows), "state_rows": len(groups), "evicted_rows": 0}
     left = len(groups) - len(closed)
     assert second == {"batch_id": 1, "watermark": watermark, "input_rows": 0, "state_rows": left, "evicted_rows": len(closed)}
+
+
+def test_title_ranking(case, devices):
+    spark, base, *_ = case
+    titles = defaultdict(list)
+    for r in once(devices):
+        if r["ltype"] == "play" and r["vid"] != "-":
+            titles[day_of(r["ts"]), r["entrance"], r["vid"]].append(r)
+    groups = defaultdict(list)
+    for (day, entrance, vid), plays in titles.items():
+        time = sum(int(r["dur"]) for r in plays if r["dur"].isascii() and r["dur"].isdigit() and len(r["dur"]) < 10)
+        groups[day, entrance].append((-time, -len(plays), vid, len({r["uuid"] for r in plays})))
+    want = {(*key, rank, vid, -time, -plays, people) for key, rows in groups.items() for rank, (time, plays, vid, people) in enumerate(sorted(rows)[:10], 1)}
+    assert want
+    assert {tuple(r.values()) for r in plain(jobs.title_ranking_daily(spark, base))} == want
+
+
+def in_two_runs(spark, base, publish):
+    """What ``publish`` has published after the earlier half of the records, and after a restart with the rest."""
+    work = tempfile.mkdtemp(prefix="viewing-")
+    counts = []
+    for write_half in stage_halves(spark, T.read_envelopes(spark, base), f"{work}/source"):
+        write_half()
+        found = [tuple(r.values()) for r in plain(publish(spark, S.file_stream(spark, f"{work}/source", max_files=1), work))]
+        counts.append(len(found))
+    return found, counts
+
+
+def closing_time(rows):
+    """Latest time, as the stream's watermark, of what is over when all records are read."""
+    return max(r["ts"] for r in rows if r["ts"] is not None) // 1000 * 1000 - MIN - GAP
+
+
+def test_live_sessions(case, devices):
+    spark, base, rows, _ = case
+    times, want = defaultdict(list), []
+    for r in devices:
+        times[r["uuid"]].append(r["ts"])
+    for uuid, own in times.items():
+        session = []
+        for ts in [*sorted(own), float("inf")]:
+            if session and ts - session[-1] > GAP:
+                if session[-1] <= closing_time(rows):
+                    want.append((uuid, session[0], session[-1], len(session)))
+                session = []
+            session.append(ts)
+    assert want
+    assert sorted(tuple(r.values()) for r in plain(stream_jobs.live_sessions_job(spark, base))) == sorted(want)
+    found, counts = in_two_runs(spark, base, stream_jobs.publish_sessions)
+    assert sorted(found) == sorted(want) and counts[0] < counts[1]
+
+
+def test_live_conversion(case, devices):
+    spark, base, rows, _ = case
+    plays, want = defaultdict(list), []
+    for r in devices:
+        if r["ltype"] == "play":
+            plays[r["uuid"], r["entrance"]].append(r["ts"])
+    for r in once(devices):
+        if r["ltype"] == "view" and r["ts"] <= closing_time(rows):
+            after = [ts for ts in plays[r["uuid"], r["entrance"]] if r["ts"] <= ts <= r["ts"] + GAP]
+            want.append((*r["id"], r["appkey"], r["uuid"], r["entrance"], r["ts"], min(after, default=None)))
+    assert any(row[-1] for row in want)
+    order = lambda found: sorted(found, key=lambda row: row[:3])
+    assert order(tuple(r.values()) for r in plain(stream_jobs.live_conversion_job(spark, base))) == order(want)
+    found, counts = in_two_runs(spark, base, stream_jobs.publish_conversions)
+    assert order(found) == order(want) and counts[0] < counts[1]

@@ -46,6 +46,22 @@ def entrance_conversion_daily(wide: DataFrame) -> DataFrame:
     )
 
 
+def title_ranking_daily(wide: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` titles played longest per day and content entrance; ties go to more plays, then to the smaller ``vid``.
+
+    Spark cuts each group to its first ``k`` titles before the shuffle for the ranking.
+    """
+    rows = device_rows(wide).where((F.col("ltype") == "play") & (F.col("vid") != "-"))
+    rows = rows.select(utc_date(F.col("eventtime")).alias("day"), "entrance", "vid", "uuid", play_seconds(F.col("dur")).alias("dur"), *RECORD)
+    devices = rows.dropDuplicates(RECORD).groupBy("day", "entrance", "vid", "uuid").agg(F.sum("dur").alias("dur"), F.count(F.lit(1)).alias("plays"))
+    titles = devices.groupBy("day", "entrance", "vid").agg(
+        F.sum("dur").alias("play_time"), F.sum("plays").alias("plays"), F.count(F.lit(1)).alias("devices")
+    )
+    order = Window.partitionBy("day", "entrance").orderBy(F.desc("play_time"), F.desc("plays"), "vid")
+    ranked = titles.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("day", "entrance", "rank", "vid", "play_time", "plays", "devices")
+
+
 def error_impact_daily(wide: DataFrame) -> DataFrame:
     """Per day, client version and error code: errors, devices hit, and their share of the version's devices.
 

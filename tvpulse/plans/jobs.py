@@ -333,6 +333,10 @@ def entrance_conversion_daily(spark: SparkSession, base: str) -> DataFrame:
     return engagement.entrance_conversion_daily(wide(spark, base, ("uuid", "ltype", "entrance", "dur")))
 
 
+def title_ranking_daily(spark: SparkSession, base: str) -> DataFrame:
+    return engagement.title_ranking_daily(wide(spark, base, ("uuid", "ltype", "entrance", "vid", "dur")))
+
+
 def error_impact_daily(spark: SparkSession, base: str) -> DataFrame:
     return engagement.error_impact_daily(wide(spark, base, ("uuid", "ltype", "ver", "code")))
 

@@ -27,6 +27,7 @@ from tvpulse.streaming import beacons as S
 from tvpulse.streaming.fleet import run_fleet
 from tvpulse.streaming.health import HealthTable, counted_input, state_health
 from tvpulse.streaming.replay import stage_capped, stage_halves
+from tvpulse.streaming.viewing import finished_sessions, views_with_plays
 
 SOURCE_JOB = "TvBeacon1"
 REPLAY_CAP = 50_000
@@ -47,12 +48,16 @@ def _read(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(path)
 
 
-def _append_job(spark: SparkSession, name: str, result: DataFrame) -> DataFrame:
-    work = new_workdir(spark, name)
+def _published(spark: SparkSession, result: DataFrame, work: str) -> DataFrame:
+    """Append what ``result`` publishes from the records available now to the table under ``work``, and read it."""
     S.run_available(result, f"{work}/checkpoint", "append", path=f"{work}/out")
     return _read(spark, f"{work}/out", result)
 
 
+def _append_job(spark: SparkSession, name: str, result: DataFrame) -> DataFrame:
+    return _published(spark, result, new_workdir(spark, name))
+
+
 def _update_job(spark: SparkSession, name: str, result: DataFrame, key: list[str]) -> DataFrame:
     work = new_workdir(spark, name)
     S.run_available(result, f"{work}/checkpoint", "update", batch_fn=S.batch_folder_writer(f"{work}/out"))
@@ -303,3 +308,30 @@ def device_registry_job(spark: SparkSession, base: str, root: str | None = None)
     """
     work = root or new_workdir(spark, "device_registry_job")
     return registry.registered_devices(merge_devices(spark, _records(spark, base), ranges(spark, base), work))
+
+
+def publish_sessions(spark: SparkSession, records: DataFrame, work: str) -> DataFrame:
+    """Add the sessions that ended by now to the table under ``work``, going on from its last run."""
+    return _published(spark, finished_sessions(S.wide_stream(records, None, ("uuid",))), work)
+
+
+def live_sessions_job(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Viewing sessions of all devices, each published once it is over.
+
+    A further run with the same ``root`` goes on where the last one stopped.
+    """
+    return publish_sessions(spark, _records(spark, base), root or new_workdir(spark, "live_sessions_job"))
+
+
+def publish_conversions(spark: SparkSession, records: DataFrame, work: str) -> DataFrame:
+    """Add the views decided by now to the table under ``work``, going on from its last run."""
+    wide = S.wide_stream(records, None, ("appkey", "uuid", "ltype", "entrance"))
+    return _published(spark, views_with_plays(wide), work)
+
+
+def live_conversion_job(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Every content view and when its device went on to play something from the same entrance.
+
+    A further run with the same ``root`` goes on where the last one stopped.
+    """
+    return publish_conversions(spark, _records(spark, base), root or new_workdir(spark, "live_conversion_job"))
