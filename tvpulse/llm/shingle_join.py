@@ -32,11 +32,12 @@ from tvpulse.llm.wordhash import find_words, mix, shingles, text_slices
 COMMON = 8  #: documents above which a shingle counts as common
 MAX_COMMON = 1_000_000  #: most common shingles kept for ordering; the order never affects the result
 MAX_BROADCAST = 2_000_000
+SLICE_BYTES = 1 << 20  #: text hashed at a time; the arrays for its words and shingles take some 60 times as much
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, list[np.ndarray]]]:
     """(first row, sorted distinct shingles of each text) for runs of rows."""
-    for row, data, offsets in text_slices(column):
+    for row, data, offsets in text_slices(column, SLICE_BYTES):
         words = find_words(data, offsets, lower=True)
         hashes, begin = shingles(words.hashes(), words.first, width)
         sets = []
