@@ -32,6 +32,7 @@ from tvpulse.llm.wordhash import find_words, merged, text_slices
 SEQUENCE = 2048
 END = 1  #: closes every document
 GRAIN = 16  #: lengths are planned in steps of this many tokens
+SLICE_BYTES = 1 << 20  #: text tokenised at a time; the arrays for its words and ids take many times as much
 _BUCKETS = 64
 
 # --- token ids ---------------------------------------------------------------
@@ -104,7 +105,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, sequence: int = SEQUENCE,
         tokenizer = WordTokenizer(definition.value)  # its memory ends with the task
         for batch in batches:
             keys = batch["doc_id"]
-            for row, data, offsets in text_slices(batch["text"]):
+            for row, data, offsets in text_slices(batch["text"], SLICE_BYTES):
                 ids, first = tokenizer.ids(data, offsets)
                 sizes = np.diff(first)
                 pieces = -(-sizes // sequence)
