@@ -182,6 +182,22 @@ def test_source_topics(spark, base):
     assert out.count() == want
 
 
+def test_capped_replay_reads_records_once(spark):
+    """However many chunks there are, one pass counts the records and one deals them out."""
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    spaced = spark.range(60).select((F.col("id") * (1 << 16)).alias("offset"))
+    folder = tempfile.mkdtemp(prefix="replay-") + "/src"
+    assert stage_capped(spark, spaced.mapInArrow(count, "offset long"), folder, 5) == 12
+    assert spark.read.parquet(folder).count() == 60
+    assert read.value <= 3 * 60
+
+
 def test_capped_replay(spark, base):
     env = read_envelopes(spark, base)
     chunks = offset_chunks(env, 100)

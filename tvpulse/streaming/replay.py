@@ -32,16 +32,16 @@ def stage_halves(spark: SparkSession, records: DataFrame, folder: str) -> list[C
     return [writer(h) for h in halves]
 
 
-def offset_chunks(records: DataFrame, cap: int, bits: int = 16) -> list[tuple[int, int]]:
-    """Inclusive offset ranges, in order, each holding at most ``cap`` records.
+def chunked_blocks(records: DataFrame, cap: int, bits: int = 16) -> tuple[int, list[tuple[int, int]]]:
+    """Blocks of ``2**bits`` offsets, in order, with the chunk each belongs to; no chunk exceeds ``cap`` records.
 
-    Offsets are counted per block of ``2**bits`` values; consecutive blocks
-    are packed greedily. Blocks too full for the cap are split by halving
-    the block size.
+    Consecutive blocks are packed greedily. While a block is too full for the cap,
+    the block size is halved; the final ``bits`` are returned first.
     """
     while True:
         hist = (
-            records.groupBy(F.shiftright("offset", bits).alias("b"))
+            records.where("offset is not null")
+            .groupBy(F.shiftright("offset", bits).alias("b"))
             .agg(F.count(F.lit(1)).alias("n"))
             .orderBy("b")
             .collect()
@@ -51,24 +51,40 @@ def offset_chunks(records: DataFrame, cap: int, bits: int = 16) -> list[tuple[in
         if bits == 0:
             raise ValueError(f"more than {cap} records share one offset")
         bits -= 1
-    chunks: list[tuple[int, int]] = []
-    start, size = None, 0
+    blocks: list[tuple[int, int]] = []
+    chunk, size = 0, 0
     for row in hist:
-        if start is not None and size + row["n"] > cap:
-            chunks.append((start << bits, (prev + 1 << bits) - 1))
-            start, size = None, 0
-        if start is None:
-            start = row["b"]
+        if size + row["n"] > cap:
+            chunk, size = chunk + 1, 0
         size += row["n"]
-        prev = row["b"]
-    if start is not None:
-        chunks.append((start << bits, (prev + 1 << bits) - 1))
-    return chunks
+        blocks.append((row["b"], chunk))
+    return bits, blocks
+
+
+def offset_chunks(records: DataFrame, cap: int, bits: int = 16) -> list[tuple[int, int]]:
+    """Inclusive offset ranges, in order, each holding at most ``cap`` records."""
+    bits, blocks = chunked_blocks(records, cap, bits)
+    ranges: dict[int, tuple[int, int]] = {}
+    for block, chunk in blocks:
+        start, _ = ranges.get(chunk, (block << bits, 0))
+        ranges[chunk] = start, (block + 1 << bits) - 1
+    return list(ranges.values())
 
 
 def stage_capped(spark: SparkSession, records: DataFrame, folder: str, cap: int) -> int:
-    """Write ``records`` as one file per offset chunk, oldest chunk first."""
-    chunks = offset_chunks(records, cap)
-    for lo, hi in chunks:
-        records.where(F.col("offset").between(lo, hi)).coalesce(1).write.mode("append").parquet(folder)
-    return len(chunks)
+    """Write ``records`` as one file per offset chunk, oldest chunk first.
+
+    One pass over ``records`` sorts them into chunks beside ``folder``. Each chunk is
+    then copied into ``folder`` in its turn, so no record is read once per chunk.
+    """
+    bits, blocks = chunked_blocks(records, cap)
+    if not blocks:
+        return 0
+    chunk_of = F.broadcast(spark.createDataFrame(blocks, "block long, chunk long"))
+    dealt = records.join(chunk_of, F.shiftright("offset", bits) == F.col("block")).drop("block")
+    dealt.repartition("chunk").write.partitionBy("chunk").parquet(f"{folder}_chunks")
+    count = blocks[-1][1] + 1
+    for chunk in range(count):
+        part = spark.read.schema(records.schema).parquet(f"{folder}_chunks/chunk={chunk}")
+        part.coalesce(1).write.mode("append").parquet(folder)
+    return count
