@@ -35,3 +35,10 @@ def test_parse_not_copied(spark, small, name):
     assert optimized.count("from_json") <= 4
     for slow in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"):
         assert slow not in physical
+
+
+@pytest.mark.parametrize("name", ["wide_events", "custom_formatter", "payload_json", "user_sessions"])
+def test_payload_decoded_once(spark, small, name):
+    """One decoder for the payload and one for the event type, and no regex per query parameter."""
+    optimized = getattr(jobs, name)(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= optimized.count("regexp_extract_all") <= 2
