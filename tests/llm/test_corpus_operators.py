@@ -11,12 +11,14 @@ import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import numpy as np
 import pytest
 import sentencepiece
 from plain_text import WORD
 from tokenizers import Tokenizer
 
 from tvpulse.llm import decontamination, license_scan, packing, passages, personal_data, shingle_join, token_counts
+from tvpulse.llm.vocabulary import UnitTable
 
 ODD = [None, "", " \n", "one", "One", "a b c", "a b c d e f g", "word " * 3000, "<|endoftext|> <s> ▁ ▁x  y ", "it's 4.5% of É"]
 
@@ -71,6 +73,17 @@ def test_links_are_exact(spark):
     assert 20 < len({c for _, _, c in want}) < len(texts) - 100
 
 
+def test_only_shared_shingles_travel(spark):
+    rng = random.Random(7)
+    own = [[rng.randrange(-(2**63), 2**63) for _ in range(50)] for _ in range(200)]
+    both = [rng.randrange(-(2**63), 2**63) for _ in range(30)]
+    rows = [(i, 90, first + [both[i % 30], both[(i + 1) % 30]]) for i, first in enumerate(own)] + [(200, 0, [])]
+    drawn = spark.createDataFrame(rows, "id long, size long, first array<long>").repartition(3)
+    members = [tuple(r) for r in shingle_join.shared_members(drawn).collect()]
+    wanted = {(region, i, size) for i, size, first in rows for region in first if region in both}
+    assert wanted <= set(members) and len(members) < len(wanted) + 20
+
+
 def test_links_of_empty_table(spark):
     assert shingle_join.link_documents(table(spark, [])).count() == 0
 
@@ -276,3 +289,21 @@ def test_pipeline_stages_keep_clean_documents(spark, small):
         docs = stage(spark, docs, small)
         assert docs.columns == columns and before / 2 < docs.count() <= before
     assert corpus_pipeline.STAGES[-1][1](spark, docs, small).count() >= docs.count()
+
+
+def test_vocabulary_encodes_each_unit_once_in_little_memory():
+    asked = []
+
+    def encode(units):
+        asked.extend(units)
+        return [[int(u), 7] for u in units]
+
+    table = UnitTable(encode)
+    for start in (0, 20_000, 10_000, 0):
+        units = [str(n).zfill(8) for n in range(start, start + 30_000)]
+        data = np.frombuffer("".join(units).encode(), np.uint8)
+        at = np.arange(len(units)) * 8
+        found = table.concatenated(table.lookup(data, at, at + 8)).reshape(-1, 2)
+        assert (found[:, 0] == np.arange(start, start + 30_000)).all() and (found[:, 1] == 7).all()
+    assert len(asked) == len(set(asked)) == 50_000
+    assert table.keys.nbytes + table.slots.nbytes == 12 * 50_000
