@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tvpulse.plans import jobs
@@ -42,3 +44,15 @@ def test_payload_decoded_once(spark, small, name):
     """One decoder for the payload and one for the event type, and no regex per query parameter."""
     optimized = getattr(jobs, name)(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert 1 <= optimized.count("regexp_extract_all") <= 2
+
+
+def test_wide_rows_are_compiled(spark, small, capsys):
+    """The JVM interprets methods of 8,000 bytes or more, which takes many times as long."""
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the code is only made when the query runs
+    try:
+        jobs.custom_formatter(spark, small).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
