@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tvpulse.functions import logline, payload
+from tvpulse.operators import parse
 
 
 def one(spark, text, column):
@@ -104,3 +105,40 @@ def test_time_parts(spark, itime, parts):
     df = spark.createDataFrame([(itime,)], "t string")
     t, clock = F.col("t"), payload.time_clock(F.col("t"))
     assert tuple(df.select(payload.time_date(t), payload.time_hour(clock), payload.time_minute(clock)).first()) == parts
+
+
+@pytest.mark.parametrize(
+    ("text", "query"),
+    [
+        ("1.2.3.4 GET /logger.php?a=b c HTTP/1.1 HTTP/1.0", "a=b c"),
+        ("1.2.3.4 GET /logger.php? HTTP", ""),
+        ("1.2.3.4 logger.php?a=b logger.php?c=d HTTP", "a=b logger.php?c=d"),
+        ("1.2.3.4 logger.php?a=b HTT", None),
+        ("1.2.3.4 logger.php?a=b HTTP\n", None),
+        ("1.2.3.4 logger.php?a=b\u2028c HTTP", None),
+    ],
+)
+def test_query_ends_before_protocol(spark, text, query):
+    assert one(spark, text, lambda t: logline.line_query(logline.split_line(t))) == query
+
+
+def test_parameters_are_cut_from_the_last_token(spark):
+    line = '1.2.3.4 logger.php?appkey=a&log=x&ltype=b=c&log=%7B%7D=&appkey==z&xlog=1&enc=1 HTTP'
+    records = spark.createDataFrame([("t", 0, 1, None, line)], "topic string, partition int, offset long, timestamp timestamp, value string")
+    row = parse.parse_columns(records, "params").first()
+    assert (row.q_appkey, row.q_log, row.q_ltype, row.q_enc, row.q_city) == ("", "%7B%7D", "b", "1", None)
+
+
+@pytest.mark.parametrize(
+    ("payload_text", "vid"),
+    [
+        ('{"vid":"top","value":{"vid":"inner"}}', "top"),
+        ('{"vid":null,"value":{"vid":"inner"}}', "inner"),
+        ('{"value":"{\\"v\\\\u0069d\\":\\"escaped\\"}"}', "escaped"),
+        ('{"value":{"other":"vid"}}', None),
+    ],
+)
+def test_value_is_searched_for_missing_fields(spark, payload_text, vid):
+    records = spark.createDataFrame([("t", 0, 1, None, payload_text)], "topic string, partition int, offset long, timestamp timestamp, payload string")
+    found = parse.with_payload_fields(parse.with_json(records), ("vid",))
+    assert found.first().p_vid == vid
