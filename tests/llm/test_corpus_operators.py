@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -15,9 +16,11 @@ import numpy as np
 import pytest
 import sentencepiece
 from plain_text import WORD
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tvpulse.llm import decontamination, license_scan, packing, passages, personal_data, shingle_join, token_counts
+from tvpulse.llm.columns import settle
 from tvpulse.llm.vocabulary import UnitTable
 
 ODD = [None, "", " \n", "one", "One", "a b c", "a b c d e f g", "word " * 3000, "<|endoftext|> <s> ▁ ▁x  y ", "it's 4.5% of É"]
@@ -110,6 +113,18 @@ def test_passages_repeat_anywhere_in_a_text(spark):
     assert {(r.word, r.n_words) for r in rows if r.doc_id == 3 and r.remove} == {(50, 250)}
 
 
+def test_settled_rows_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {name for name in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in name}
+    before = shuffled()
+    counts = settle(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "test")
+    end = time.monotonic() + 5
+    while shuffled() - before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert counts.count() == 7
+
+
 def tokenizer(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 

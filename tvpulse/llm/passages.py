@@ -30,7 +30,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tvpulse.llm.columns import broadcast_if_small, settle
@@ -218,21 +218,28 @@ def _repeated_seeds(docs: DataFrame) -> np.ndarray:
 
     seeds = docs.select("text").mapInArrow(collect, "seed long").groupBy("seed").agg(F.count("*").alias("places")).where("places > 1")
     slot = F.shiftright("seed", 6).bitwiseAND(F.lit(FILTER_LONGS - 1))
-    held = seeds.groupBy(slot.alias("slot")).agg(F.expr("bit_or(shiftleft(1L, cast(seed & 63 as int)))").alias("bits")).toArrow()  # FILTER_LONGS rows at most
+    held = seeds.groupBy(slot.alias("slot")).agg(F.expr("bit_or(shiftleft(1L, cast(seed & 63 as int)))").alias("bits"))
+    held = settle(held, "passages").toArrow()  # FILTER_LONGS rows at most
     bits = np.zeros(FILTER_LONGS, dtype=np.int64)
     bits[held["slot"].to_numpy()] = held["bits"].to_numpy()
     return bits.view(np.uint64)
 
 
-def _with_ends(windows: DataFrame) -> DataFrame:
-    """The windows whose run has several places, with its first and last place.
+def _overlaps(doc: str, word: str) -> Column:
+    """Whether a place lies inside the first copy of its run."""
+    return F.col(doc).eqNullSafe(F.col("first_doc_id")) & (F.col(word) - F.col("first_word")).between(1, RUN - 1)
+
+
+def _with_first(windows: DataFrame) -> DataFrame:
+    """The windows whose run has several places, with its first place.
 
     Runs at very many places are few and reach their windows by broadcast, so no task gathers one.
     """
     place = F.struct("doc_id", "word")
     runs = windows.groupBy("run").agg(F.count("*").alias("copies"), F.min(place).alias("first"), F.max(place).alias("last")).where("copies > 1")
     runs = runs.select("run", "copies", *[F.col(end)[c].alias(f"{end}_{c}") for end in ("first", "last") for c in ("doc_id", "word")])
-    runs = settle(runs, "passages")
+    # Inside one document, a copy counts from where its original ends.
+    runs = settle(runs.where(~_overlaps("last_doc_id", "last_word")).drop("last_doc_id", "last_word"), "passages")
     common = broadcast_if_small(runs.where(F.col("copies") > COMMON), F.lit(64))
     rest = windows.join(common, "run", "left_anti").join(runs.where(F.col("copies") <= COMMON), "run")
     return windows.join(common, "run").union(rest)
@@ -253,10 +260,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
                 )
 
     windows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(collect, "doc_id long, line long, word long, run long")
-    placed = _with_ends(settle(windows, "passages"))
-    # Inside one document, a copy counts from where its original ends.
-    overlaps = lambda doc, word: F.col(doc).eqNullSafe(F.col("first_doc_id")) & (F.col(word) - F.col("first_word")).between(1, RUN - 1)
-    placed = placed.where(~overlaps("last_doc_id", "last_word") & ~overlaps("doc_id", "word"))
+    placed = _with_first(settle(windows, "passages")).where(~_overlaps("doc_id", "word"))
     same = F.col("doc_id").eqNullSafe(F.col("first_doc_id")) & (F.col("word") == F.col("first_word"))
     placed = placed.select("doc_id", "line", "word", "first_doc_id", "first_word", (~same).alias("remove"))
 
