@@ -56,3 +56,8 @@ def test_wide_rows_are_compiled(spark, small, capsys):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000
+
+
+def test_parameters_are_cut_without_regexes(spark, small):
+    plan = jobs.query_params(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract(" not in plan and "substring_index(" in plan
